@@ -1,0 +1,23 @@
+"""Join helpers: broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a side that may be shipped to every executor: a million narrow rows
+# (tens of MB) fit any executor; anything larger is shuffled instead.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most ``max_rows``.
+
+    Used for control tables (progress logs, generator settings, per-partition
+    positions) that are joined against the topic's records: broadcasting them
+    keeps the few topic partitions from becoming few hot join keys. When the
+    count is over the bound, the ordinary shuffle join (with AQE skew handling)
+    is left to run.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
