@@ -121,3 +121,22 @@ __all__ = [
     "append_parquet", "compact_table", "dedup_table", "overwrite_partitions", "register_table",
     "rewrite_table", "table_location", "timestamp_encoding", "with_event_date",
 ]
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def commit_folder(spark: SparkSession, staged: str, final: str) -> bool:
+    """Move a fully written folder into place with one rename (atomic on HDFS and POSIX)."""
+    fs, src = _fs(spark, staged)
+    _, dst = _fs(spark, final)
+    fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst))

@@ -5,10 +5,10 @@ Modes:
 * at least once (default, the original job's behaviour): ``foreachBatch``
   appends each decoded micro-batch to the log folder. A crash between the write
   and the checkpoint commit writes that batch again.
-* exactly once: Spark's file sink, which records each batch's files in the
-  folder's ``_spark_metadata`` log atomically with progress and skips an
-  already committed batch on replay; redelivered copies of a record
-  (same topic, partition, offset) are dropped within a time bound.
+* exactly once: each batch is staged and committed by an atomic folder
+  rename that a replay detects and skips; redelivered copies of a record
+  (same topic, partition, offset) are removed exactly, within the batch and
+  against what is already stored for the batch's offset span.
 * quarantine: malformed messages go to a rejects folder with their raw text
   and position instead of becoming all-null rows.
 * partitioned: rows go to one folder per UTC event date.
@@ -19,19 +19,23 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.decode import decode_logs, payload_text
 from logloom.functions.payload import payload_defect
-from logloom.operators.storage import append_parquet, timestamp_encoding, with_event_date
+from logloom.operators.storage import (
+    append_parquet,
+    commit_folder,
+    path_exists,
+    timestamp_encoding,
+    with_event_date,
+)
 from logloom.schema import LOG_COLUMNS, LOG_TOPIC
 from logloom.sources.topics import RECORD_KEY
 from logloom.streaming.runner import start
 
-# Redelivered copies of a record are recognised this long after the first.
-REDELIVERY_BOUND = "1 day"
-
 REJECT_CLASSES = ("null_payload", "empty_payload", "not_json_object", "bad_event_time")
 
 
@@ -69,23 +73,48 @@ def start_exactly_once_ingest(
     checkpoint: str,
     topic: str = LOG_TOPIC,
     trigger: dict | None = None,
-    redelivery_bound: str = REDELIVERY_BOUND,
 ) -> StreamingQuery:
-    """Exactly-once ingest keeping lineage (topic, partition, offset) on every row."""
-    recs = (
-        envelopes.where(F.col("topic") == topic)
-        .withWatermark("timestamp", redelivery_bound)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
-    )
-    rows = decode_logs(recs, keep=RECORD_KEY).select(*LOG_COLUMNS, *RECORD_KEY)
+    """Exactly-once ingest keeping lineage (topic, partition, offset) on every row.
+
+    Each micro-batch is written to ``_staging/batch=<id>`` and committed by one
+    rename to ``batch=<id>``; a batch replayed after a crash finds its folder
+    committed and writes nothing, and readers never list the staging area.
+    Copies of a record are removed within the batch and against the rows
+    already stored for the same partitions and offset span, which is exact and
+    keeps no state that grows with the topic.
+    """
     spark = envelopes.sparkSession
-    # The session setting is captured when the query starts.
-    with timestamp_encoding(spark):
-        writer = (
-            rows.writeStream.format("parquet").outputMode("append")
-            .option("path", log_path).option("checkpointLocation", checkpoint)
-        )
-        return start(writer, trigger)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        final = f"{log_path}/batch={batch_id}"
+        if path_exists(spark, final):
+            return
+        recs = batch.where(F.col("topic") == topic).dropDuplicates(RECORD_KEY).persist()
+        try:
+            span = recs.groupBy("topic", "partition").agg(
+                F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+            seen = _stored_keys(spark, log_path, span)
+            recs_new = recs if seen is None else recs.join(seen, RECORD_KEY, "left_anti")
+            rows = decode_logs(recs_new, keep=RECORD_KEY).select(*LOG_COLUMNS, *RECORD_KEY)
+            staged = f"{log_path}/_staging/batch={batch_id}"
+            with timestamp_encoding(spark):
+                rows.sortWithinPartitions(*RECORD_KEY).write.mode("overwrite").parquet(staged)
+            commit_folder(spark, staged, final)
+        finally:
+            recs.unpersist()
+
+    writer = envelopes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return start(writer, trigger)
+
+
+def _stored_keys(spark, log_path: str, span: DataFrame) -> DataFrame | None:
+    """Positions already committed in ``log_path`` within each partition's offset span."""
+    try:
+        stored = spark.read.parquet(f"{log_path}/batch=*").select(*RECORD_KEY)
+    except AnalysisException:
+        return None
+    return stored.join(F.broadcast(span), ["topic", "partition"]).where(
+        F.col("offset").between(F.col("lo"), F.col("hi"))).select(*RECORD_KEY)
 
 
 def with_rejection(envelopes: DataFrame) -> DataFrame:
