@@ -13,6 +13,8 @@ from logloom.functions.payload import (
     payload_defect,
     payload_keys,
     string_field,
+    with_defect,
+    with_payload_facts,
 )
 
 __all__ = [
@@ -26,4 +28,6 @@ __all__ = [
     "payload_keys",
     "payload_text",
     "string_field",
+    "with_defect",
+    "with_payload_facts",
 ]

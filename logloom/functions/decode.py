@@ -74,6 +74,18 @@ def epoch_to_timestamp(epoch: str | Column) -> Column:
     return F.timestamp_seconds(F.when(in_range, e.cast("long")))
 
 
+def parse_once(df: DataFrame, parsed: Column, name: str, keep: Iterable[str] = ()) -> DataFrame:
+    """``keep`` columns plus ``parsed`` as column ``name``, computed exactly once per row.
+
+    A filter on a decoded field would otherwise be pushed below the projection
+    by substituting the parse expression into it, so every row would be parsed
+    again for each field the filter reads. A one-element ``explode`` is a
+    boundary the optimizer does not push filters through; it yields exactly
+    one row per input row.
+    """
+    return df.select(*keep, F.explode(F.array(parsed)).alias(name))
+
+
 def flatten_struct(df: DataFrame, struct_col: str, keep: Iterable[str] = ()) -> DataFrame:
     """Lift a struct column's fields to top-level columns, in schema order."""
     return df.select(*keep, f"{struct_col}.*")
@@ -92,6 +104,6 @@ def decode_logs(
     lineage. Works unchanged on streaming frames.
     """
     keep = list(keep)
-    parsed = df.select(*keep, parse_payload(payload_text(value_col), schema).alias("__data"))
+    parsed = parse_once(df, parse_payload(payload_text(value_col), schema), "__data", keep)
     flat = flatten_struct(parsed, "__data", keep)
     return flat.withColumn(time_col, epoch_to_timestamp(time_col))

@@ -175,7 +175,7 @@ def rebuild_partition(envelopes: DataFrame, log_path: str, day: dt.date,
     time falls on ``day``; other partitions are untouched.
     """
     spark = envelopes.sparkSession
-    rows = with_event_date(decode_logs(distinct_records(of_topic(envelopes, topic))))
+    rows = with_event_date(decode_logs(distinct_records(of_topic(envelopes, topic), ["value"])))
     overwrite_partitions(rows.where(F.col("event_date") == F.lit(day)), log_path)
     spark.catalog.refreshByPath(log_path)
     return spark.read.parquet(log_path).where(F.col("event_date") == F.lit(day))

@@ -58,7 +58,7 @@ def locate_batches(records: DataFrame, commits: DataFrame) -> DataFrame:
 
 def batch_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every retained record with the micro-batch(es) that read it, or nulls if none did."""
-    records = distinct_records(read_envelopes(spark, tables_dir)).select(*RECORD_KEY)
+    records = distinct_records(read_envelopes(spark, tables_dir), columns=[])
     located = locate_batches(records, read_commits(spark, tables_dir)).select(
         *RECORD_KEY, "checkpoint", "batch_id", F.col("committed_at").isNotNull().alias("committed")
     )
@@ -87,8 +87,9 @@ WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.topic = r.topic AND m."partition" = r.
 
 def ingest_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch and partition: records read, records that cannot decode, commit latency."""
-    records = distinct_records(read_envelopes(spark, tables_dir)).select(
-        *RECORD_KEY, (~is_single_json_object(payload_text("value"))).alias("bad")
+    env = read_envelopes(spark, tables_dir)
+    records = distinct_records(
+        env.select(*RECORD_KEY, (~is_single_json_object(payload_text("value"))).alias("bad")), ["bad"]
     )
     commits = read_commits(spark, tables_dir)
     located = locate_batches(records, commits)
@@ -106,7 +107,7 @@ def ingest_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_uncommitted_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-read from the topic exactly the ranges of batches that never committed."""
-    records = distinct_records(read_envelopes(spark, tables_dir))
+    records = distinct_records(read_envelopes(spark, tables_dir), columns=["value"])
     pending = read_commits(spark, tables_dir).where(F.col("committed_at").isNull())
     located = locate_batches(records, pending)
     return decode_logs(located, keep=[*RECORD_KEY, "batch_id"]).select(
@@ -136,7 +137,7 @@ def resume_points(commits: DataFrame) -> DataFrame:
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retained records a restarted ingest reads, and the batch carrying each."""
     points = broadcast_if_small(resume_points(read_commits(spark, tables_dir)))
-    records = distinct_records(read_envelopes(spark, tables_dir)).select(*RECORD_KEY)
+    records = distinct_records(read_envelopes(spark, tables_dir), columns=[])
     joined = records.join(points, PART).where(F.col("offset") >= F.col("resume_offset"))
     in_rerun = F.col("rerun") & (F.col("offset") < F.col("rerun_end"))
     return joined.select(

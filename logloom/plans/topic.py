@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.decode import decode_logs, epoch_to_timestamp, parse_payload, payload_text
-from logloom.functions.payload import is_single_json_object, payload_defect, payload_keys, string_field
+from logloom.functions.decode import decode_logs, epoch_to_timestamp, parse_once, parse_payload, payload_text
+from logloom.functions.payload import payload_keys, string_field, with_defect
 from logloom.operators.joins import broadcast_if_small
 from logloom.operators.ordered import offset_bucket, with_previous
 from logloom.operators.quantiles import nearest_rank_percentiles
@@ -23,9 +23,9 @@ def read_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_envelope_files(spark, table_path(tables_dir, "log_envelopes"))
 
 
-def log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct records of the log topic."""
-    return distinct_records(of_topic(read_envelopes(spark, tables_dir)))
+def log_records(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct records of the log topic, with ``columns`` besides the position (default all)."""
+    return distinct_records(of_topic(read_envelopes(spark, tables_dir)), columns)
 
 
 def decode_log_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,21 +78,20 @@ FROM p WHERE "offset" - prev > 1
 # -- event time versus broker time ---------------------------------------------
 
 def _timed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct log records with a decodable event time, and their delay in seconds."""
-    recs = log_records(spark, tables_dir)
-    raw = parse_payload(payload_text("value"))["event_time"]
-    timed = recs.select(
-        *RECORD_KEY,
-        F.col("timestamp").alias("broker_time"),
-        raw.alias("raw_time"),
-        parse_payload(payload_text("value")).alias("d"),
-    )
-    timed = timed.select(
-        *RECORD_KEY, "broker_time", "raw_time",
-        epoch_to_timestamp("raw_time").alias("event_time"),
+    """Distinct log records with a decodable event time, and their delay in seconds.
+
+    The payload is parsed once; copies are removed after decoding, when only
+    narrow columns are left to compare.
+    """
+    env = of_topic(read_envelopes(spark, tables_dir)).withColumnRenamed("timestamp", "broker_time")
+    parsed = parse_once(env, parse_payload(payload_text("value")), "d", [*RECORD_KEY, "broker_time"])
+    timed = parsed.select(
+        *RECORD_KEY, "broker_time",
+        F.col("d.event_time").alias("raw_time"),
+        epoch_to_timestamp(F.col("d.event_time")).alias("event_time"),
         F.col("d.user_id").alias("user_id"), F.col("d.action").alias("action"),
     ).where(F.col("event_time").isNotNull())
-    return timed.withColumn(
+    return distinct_records(timed).withColumn(
         "delay_s", F.unix_micros("broker_time") / F.lit(1e6) - F.col("raw_time")
     )
 
@@ -102,16 +101,13 @@ def event_time_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     timed = _timed_records(spark, tables_dir).withColumn(
         "hour_start", F.date_trunc("hour", "broker_time")
     )
-    counts = timed.groupBy("hour_start").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count(F.when(F.col("delay_s") > 3600, 1)).alias("n_late"),
-        F.count(F.when(F.col("delay_s") < 0, 1)).alias("n_future"),
-    )
-    pct = nearest_rank_percentiles(
-        timed, ["hour_start"], "delay_s", [50, 95, 99], ["p50_delay_s", "p95_delay_s", "p99_delay_s"]
+    prof = nearest_rank_percentiles(
+        timed, ["hour_start"], "delay_s", [50, 95, 99], ["p50_delay_s", "p95_delay_s", "p99_delay_s"],
+        extra_counts={"n_late": F.col("delay_s") > 3600, "n_future": F.col("delay_s") < 0},
     )
-    return counts.join(pct, "hour_start").select(
-        "hour_start", "n_records", "p50_delay_s", "p95_delay_s", "p99_delay_s", "n_late", "n_future"
+    return prof.select(
+        "hour_start", F.col("n_rows").alias("n_records"), "p50_delay_s", "p95_delay_s", "p99_delay_s",
+        "n_late", "n_future",
     )
 
 
@@ -144,15 +140,15 @@ def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_defect_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per broker date by first payload defect (or ``ok``)."""
-    recs = log_records(spark, tables_dir)
-    return recs.groupBy(
-        F.to_date("timestamp").alias("broker_date"), payload_defect(F.col("value")).alias("defect")
+    recs = log_records(spark, tables_dir, ["timestamp", "value"])
+    return with_defect(recs, keep=["timestamp"]).groupBy(
+        F.to_date("timestamp").alias("broker_date"), "defect"
     ).agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def payload_key_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level payload keys and how many records carry each; flags keys outside the schema."""
-    recs = log_records(spark, tables_dir)
+    recs = log_records(spark, tables_dir, ["value"])
     keys = recs.select(F.explode(payload_keys(payload_text("value"))).alias("key_name"))
     return keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("n_records")).withColumn(
         "in_schema", F.col("key_name").isin(*LOG_COLUMNS)
@@ -161,7 +157,7 @@ def payload_key_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def app_version_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per broker date, records per app version of the newer producer, and their share."""
-    recs = log_records(spark, tables_dir)
+    recs = log_records(spark, tables_dir, ["timestamp", "value"])
     per = recs.groupBy(
         F.to_date("timestamp").alias("broker_date"),
         string_field(payload_text("value"), "app_version").alias("app_version"),
@@ -189,7 +185,7 @@ def user_id_form(uid) -> F.Column:
 
 def user_id_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many records, and distinct ids, arrive in each user-id form."""
-    rows = decode_logs(log_records(spark, tables_dir))
+    rows = decode_logs(log_records(spark, tables_dir, ["value"]))
     return rows.groupBy(user_id_form(F.col("user_id")).alias("user_id_form")).agg(
         F.count(F.lit(1)).alias("n_records"), F.countDistinct("user_id").alias("n_distinct")
     )
@@ -207,7 +203,7 @@ def generator_rate_conformance(spark: SparkSession, tables_dir: str) -> DataFram
     configured = _enabled_generators(spark, tables_dir).select(
         F.coalesce(F.sum(F.coalesce("log_rate", F.lit(0.0)) * F.col("replicas")), F.lit(0.0))
     ).scalar()
-    hourly = log_records(spark, tables_dir).groupBy(
+    hourly = log_records(spark, tables_dir, ["timestamp"]).groupBy(
         F.date_trunc("hour", "timestamp").alias("hour_start")
     ).agg(F.count(F.lit(1)).alias("n_records"))
     return hourly.select(
@@ -243,7 +239,7 @@ def unknown_action_values(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.explode("actions").alias("known")
     ).distinct()
     known = broadcast_if_small(known)
-    rows = decode_logs(log_records(spark, tables_dir)).where(F.col("action").isNotNull())
+    rows = decode_logs(log_records(spark, tables_dir, ["value"])).where(F.col("action").isNotNull())
     counts = rows.groupBy("action").agg(F.count(F.lit(1)).alias("n_records"))
     unknown = counts.join(known, counts.action == known.known, "left_anti")
     norm = known.select(F.col("known").alias("norm_known"))

@@ -101,13 +101,19 @@ def of_topic(envelopes: DataFrame, topic: str = LOG_TOPIC) -> DataFrame:
     return envelopes.where(F.col("topic") == topic)
 
 
-def distinct_records(envelopes: DataFrame) -> DataFrame:
+def distinct_records(envelopes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (topic, partition, offset): redelivered copies removed.
 
-    Copies of a record are identical, so which one survives does not matter.
-    A retried payload at a new offset is a different record and stays.
+    A topic position holds exactly one record, so copies are identical rows
+    and a plain ``distinct`` over the position and the wanted ``columns`` (all
+    columns by default) removes them. That runs as a hash aggregation with
+    map-side combining; deduplicating on the key alone would carry the payload
+    through ``first()`` and fall back to a sort-based aggregation. A retried
+    payload at a new offset is a different record and stays.
     """
-    return envelopes.dropDuplicates(RECORD_KEY)
+    if columns is not None:
+        envelopes = envelopes.select(*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY])
+    return envelopes.distinct()
 
 
 def landed_copies(envelopes: DataFrame) -> DataFrame:

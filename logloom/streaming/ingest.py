@@ -18,13 +18,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.functions.decode import decode_logs, payload_text
-from logloom.functions.payload import payload_defect
+from logloom.functions.decode import decode_logs, epoch_to_timestamp, payload_text
+from logloom.functions.payload import with_defect
 from logloom.operators.storage import (
     append_parquet,
     commit_folder,
@@ -121,15 +121,17 @@ def with_rejection(envelopes: DataFrame) -> DataFrame:
     """Decoded rows with lineage, ``rejected``, ``reason`` and the payload's ``raw_text``.
 
     Both the accepted and the rejected folder keep position and raw text, so a
-    stored row can always be traced back to the message it came from.
+    stored row can always be traced back to the message it came from. The
+    payload is parsed once as a key map and once against the schema.
     """
-    flagged = envelopes.withColumn("__defect", payload_defect(F.col("value")))
-    rows = decode_logs(flagged, keep=[*RECORD_KEY, "__defect", "value"])
+    rows = with_defect(envelopes, keep=RECORD_KEY)
     return rows.select(
-        *LOG_COLUMNS, *RECORD_KEY,
-        F.col("__defect").isin(*REJECT_CLASSES).alias("rejected"),
+        epoch_to_timestamp(F.col("wire.event_time")).alias("event_time"),
+        *[F.col(f"wire.{c}").alias(c) for c in LOG_COLUMNS[1:]],
+        *RECORD_KEY,
+        F.col("defect").isin(*REJECT_CLASSES).alias("rejected"),
         payload_text("value").alias("raw_text"),
-        F.col("__defect").alias("reason"),
+        F.col("defect").alias("reason"),
     )
 
 
