@@ -49,7 +49,9 @@ def merge_into(
         except Exception:
             both = new
         merged = combine(both.drop("bucket")).withColumn("bucket", bucket_of(bk))
-        merged = merged.checkpoint(eager=True)
+        # The rewrite reads the folder it replaces, so the merged rows are
+        # materialised first; one task per bucket then writes one file each.
+        merged = merged.repartition(len(touched), "bucket").checkpoint(eager=True)
         old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
