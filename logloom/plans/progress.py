@@ -198,3 +198,44 @@ SELECT c.checkpoint, c.topic, c."partition", c.committed_offset, l.latest_offset
           AND (c.committed_offset IS NULL OR o."offset" >= c.committed_offset)) AS lag_records
 FROM c LEFT JOIN l ON c.topic = l.topic AND c."partition" = l."partition"
 """
+
+
+def ingest_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker hour: how long records waited from broker receipt to being committed.
+
+    Each distinct record is traced to the committed batch of each checkpoint
+    that read it; latency is that batch's commit time minus the record's broker
+    time, in seconds. Exact nearest-rank percentiles per (checkpoint, hour).
+    """
+    from logloom.operators.quantiles import nearest_rank_percentiles
+
+    env = read_envelopes(spark, tables_dir)
+    records = distinct_records(env, columns=["timestamp"])
+    commits = read_commits(spark, tables_dir).where(F.col("committed_at").isNotNull())
+    located = locate_batches(records, commits)
+    lat = located.select(
+        "checkpoint", F.date_trunc("hour", "timestamp").alias("hour_start"),
+        ((F.unix_micros("committed_at") - F.unix_micros("timestamp")) / F.lit(1e6)).alias("latency_s"),
+    )
+    prof = nearest_rank_percentiles(
+        lat, ["checkpoint", "hour_start"], "latency_s", [50, 95, 99],
+        ["p50_latency_s", "p95_latency_s", "p99_latency_s"],
+    )
+    return prof.select("checkpoint", "hour_start", F.col("n_rows").alias("n_records"),
+                       "p50_latency_s", "p95_latency_s", "p99_latency_s")
+
+
+INGEST_LATENCY_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM log_envelopes),
+l AS (SELECT c.checkpoint, timezone('UTC', date_trunc('hour', r."timestamp" AT TIME ZONE 'UTC')) AS hour_start,
+             (epoch_us(c.committed_at) - epoch_us(r."timestamp")) / 1e6 AS latency_s
+      FROM r JOIN ingest_commits c ON c.topic = r.topic AND c."partition" = r."partition"
+       AND c.start_offset <= r."offset" AND r."offset" < c.end_offset AND c.committed_at IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY checkpoint, hour_start ORDER BY latency_s) AS rn,
+             count(*) OVER (PARTITION BY checkpoint, hour_start) AS n FROM l)
+SELECT checkpoint, hour_start, any_value(n) AS n_records,
+       max(latency_s) FILTER (WHERE rn = greatest(1, ceil(n * 0.50))) AS p50_latency_s,
+       max(latency_s) FILTER (WHERE rn = greatest(1, ceil(n * 0.95))) AS p95_latency_s,
+       max(latency_s) FILTER (WHERE rn = greatest(1, ceil(n * 0.99))) AS p99_latency_s
+FROM k GROUP BY 1, 2
+"""

@@ -146,6 +146,8 @@ def stationary_scores(counts: DataFrame, damping: float = DAMPING) -> DataFrame:
     first) it is solved exactly on the driver, else by distributed power iteration.
     """
     spark = counts.sparkSession
+    # One row per action pair: materialised once, then counted and read.
+    counts = cut_lineage(counts)
     actions = counts.select(F.col("from_action").alias("action")).union(
         counts.select(F.col("to_action").alias("action"))
     ).distinct()
