@@ -73,21 +73,26 @@ def overwrite_partitions(df: DataFrame, path: str, int96: bool = True) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
 
 
-def files_for(n_rows: int, target_bytes: int = TARGET_FILE_BYTES,
-              row_bytes: int = STORED_ROW_BYTES) -> int:
-    return max(1, math.ceil(n_rows * row_bytes / target_bytes))
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """Bytes under a folder (or file), from the file system's metadata alone."""
+    fs, p = _fs(spark, location)
+    return int(fs.getContentSummary(p).getLength())
 
 
 def rewrite_table(spark: SparkSession, table: str, rows: DataFrame, new_location: str,
-                  target_bytes: int = TARGET_FILE_BYTES, int96: bool = True) -> DataFrame:
+                  target_bytes: int = TARGET_FILE_BYTES, int96: bool = True,
+                  input_bytes: int | None = None) -> DataFrame:
     """Write ``rows`` as table ``table``'s next version and swap the table onto it.
 
-    Files are sized to about ``target_bytes``: the row count fixes the number of
-    output partitions, and ``maxRecordsPerFile`` caps any that come out larger.
+    Files are sized to about ``target_bytes``: the stored size of the current
+    version (or ``input_bytes``) fixes the number of output partitions without
+    a pass over the rows, and ``maxRecordsPerFile`` caps any that come out larger.
     """
-    n = rows.count()
+    if input_bytes is None:
+        input_bytes = stored_bytes(spark, table_location(spark, table))
+    n_files = max(1, math.ceil(input_bytes / target_bytes))
     per_file = max(1, target_bytes // STORED_ROW_BYTES)
-    writer = rows.repartition(files_for(n, target_bytes)).write.mode("errorifexists").option(
+    writer = rows.repartition(n_files).write.mode("errorifexists").option(
         "maxRecordsPerFile", per_file
     )
     if int96:
