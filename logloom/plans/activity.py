@@ -12,9 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logloom.operators.catalog import create_database, register_table, sql_query
 from logloom.operators.ordered import asof_latest, time_bucket
-from logloom.schema import PURCHASE, VIEW
-from logloom.sources.tables import read_stored_logs
+from logloom.schema import LOG_SCHEMA, PURCHASE, VIEW
+from logloom.session import use_utc
+from logloom.sources.tables import read_stored_logs, table_path
 
 UTC = dt.timezone.utc
 
@@ -33,9 +35,33 @@ def daily_activity(logs: DataFrame) -> DataFrame:
     )
 
 
+# The stored log folder as users query it: an external table in the log database.
+STORED_LOG_TABLE = "applog_db.app_logs_archive"
+
+# The flagship question as users type it against the warehouse.
+DAILY_ACTIVITY_QUERY = """
+SELECT to_date(event_time) AS event_date, action,
+       count(*) AS n_events, count(DISTINCT user_id) AS n_users
+FROM {table}
+GROUP BY to_date(event_time), action
+"""
+
+
+def stored_log_table(spark: SparkSession, tables_dir: str) -> str:
+    """Declare the stored log folder as an external table (no copy) and return its name."""
+    use_utc(spark)
+    create_database(spark, STORED_LOG_TABLE.split(".")[0])
+    register_table(spark, STORED_LOG_TABLE, table_path(tables_dir, "log_archive"), LOG_SCHEMA)
+    return STORED_LOG_TABLE
+
+
 def daily_action_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events and distinct users per UTC day and action over the stored log table."""
-    return daily_activity(read_stored_logs(spark, tables_dir))
+    """Events and distinct users per UTC day and action, as SQL over the registered table.
+
+    The table's file list is refreshed first, since the ingest keeps adding files.
+    """
+    table = stored_log_table(spark, tables_dir)
+    return sql_query(spark, DAILY_ACTIVITY_QUERY.format(table=table), refresh=[table])
 
 
 DAILY_ACTION_ACTIVITY_SQL = """

@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     BooleanType, LongType, StringType, StructField, StructType, _parse_datatype_string,
 )
 
-from logloom.operators.catalog import create_database, quote
+from logloom.operators.catalog import quote
 
 LISTING_SCHEMA = StructType([
     StructField("database", StringType()), StructField("table_name", StringType()),

@@ -8,10 +8,8 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from logloom.plans import merge, models
-from logloom.schema import LOG_SCHEMA
 from logloom.sources.tables import read_stored_logs
 from logloom.streaming.merge import (
     daily_activity_view,

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import glob
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from logloom.operators.catalog import create_database, register_table
 from logloom.operators.storage import append_parquet, compact_table, dedup_table
