@@ -6,6 +6,7 @@ import collections
 import datetime as dt
 import math
 import re
+import tempfile
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -107,3 +108,20 @@ def test_synthetic_logs_follow_settings_and_are_deterministic(spark):
     assert len({r.user_id for r in pooled}) <= 5
     assert generate.synthetic_logs(spark, config(enabled=False), 100, start, seed=9).count() == 0
     assert generate.synthetic_logs(spark, config(log_rate=None), 100, start, seed=9).count() == 0
+
+
+def test_generator_stream_drains_deterministically(spark):
+    from logloom.streaming.runner import run_to_completion, write_append
+
+    outs = []
+    for _ in range(2):
+        work = tempfile.mkdtemp(prefix="genstream-")
+        stream = generate.synthetic_log_stream(spark, config(user_pool=10), seed=4, micro_batch=True,
+                                               batch_seconds=20)
+        run_to_completion(write_append(stream, f"{work}/out", f"{work}/ckpt"))
+        outs.append(spark.read.parquet(f"{work}/out").collect())
+    rows = outs[0]
+    assert len(rows) == int(2.5 * 3 * 20)
+    assert bag(rows) == bag(outs[1])
+    assert all(UUID4.match(r.user_id) and r.action in {"click", "view", "purcharse"} for r in rows)
+    assert len({r.user_id for r in rows}) <= 10

@@ -17,7 +17,7 @@ BASE = dt.datetime(2026, 3, 1, tzinfo=UTC)
 
 
 def make_rows(n=600, seed=3):
-    """A hot user with most rows, a few light users, ties, nulls and repeats."""
+    """Made-up log rows: a hot user with most rows, a few light users, ties, nulls and repeats."""
     rnd = random.Random(seed)
     rows = []
     for _ in range(n):

@@ -64,6 +64,7 @@ def decls(spark, rows):
 
 
 def test_declarations_first_wins_case_insensitive(spark, sf):
+    # Made-up declarations: names differing in case, a trailing space, a managed table.
     cols = [("event_time", "TIMESTAMP"), ("user_id", "STRING")]
     folder = tempfile.mkdtemp(prefix="decl-")
     rows = [
