@@ -16,7 +16,7 @@ from logloom.streaming.merge import (
     upsert_daily_activity,
     upsert_profiles,
 )
-from tests import reference_decoder
+from tests import plain_decoder
 from tests.helpers import bag
 
 UTC = dt.timezone.utc
@@ -25,7 +25,7 @@ UTC = dt.timezone.utc
 def all_rows(spark, sf):
     stored = [tuple(r) for r in read_stored_logs(spark, sf).collect()]
     env = pq.read_table(os.path.join(sf, "log_envelopes.parquet")).to_pylist()
-    decoded = [reference_decoder.decode(r["value"]) for r in env if r["topic"] == "app-logs"]
+    decoded = [plain_decoder.decode(r["value"]) for r in env if r["topic"] == "app-logs"]
     return [tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) and v.tzinfo else v for v in r)
             for r in stored + decoded]
 
@@ -109,6 +109,6 @@ def test_late_rows_report_accounts_for_rows(spark, sf):
     out = live.late_rows_dropped(spark, landing).collect()
     dropped = out[0].n_dropped_late if out else 0
     total = sum(1 for r in pq.read_table(os.path.join(sf, "log_envelopes.parquet")).to_pylist()
-                if r["topic"] == "app-logs" and reference_decoder.decode(r["value"])[0] is not None)
+                if r["topic"] == "app-logs" and plain_decoder.decode(r["value"])[0] is not None)
     assert sum(r.n_events for r in out) + dropped <= total
     assert len({r.n_dropped_late for r in out}) <= 1
