@@ -9,6 +9,8 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from logloom.plans import merge, models
 from logloom.sources.tables import read_stored_logs
 from logloom.streaming.merge import (
@@ -112,3 +114,46 @@ def test_late_rows_report_accounts_for_rows(spark, sf):
                 if r["topic"] == "app-logs" and plain_decoder.decode(r["value"])[0] is not None)
     assert sum(r.n_events for r in out) + dropped <= total
     assert len({r.n_dropped_late for r in out}) <= 1
+
+
+def hourly_series(spark, days, seed, spike_at=None):
+    """Made-up hourly traffic: a daily curve with noise over ``days`` days."""
+    import math
+    import random
+
+    rnd = random.Random(seed)
+    start = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    rows = []
+    for h in range(days * 24):
+        level = 100 + 80 * math.sin(2 * math.pi * (h % 24) / 24)
+        rows.append((start + dt.timedelta(hours=h), int(level * rnd.uniform(0.9, 1.1))))
+    return spark.createDataFrame(rows, "hour_start timestamp, n long")
+
+
+def test_forecast_held_out_day_beats_flat_mean(spark):
+    series = hourly_series(spark, 15, seed=3)
+    cutoff = dt.datetime(2026, 3, 15, tzinfo=UTC)
+    history = series.where(F.col("hour_start") < F.lit(cutoff))
+    held_out = {r.hour_start: r.n for r in series.where(F.col("hour_start") >= F.lit(cutoff)).collect()}
+    pred = {r.hour_start: r.predicted_messages for r in models.forecast_next_day(history).collect()}
+    assert set(pred) == set(held_out)
+    flat = sum(r.n for r in history.collect()) / history.count()
+    err = sum(abs(pred[h] - n) / n for h, n in held_out.items()) / 24
+    flat_err = sum(abs(flat - n) / n for n in held_out.values()) / 24
+    assert err < 0.08 and err < flat_err / 3
+
+
+def test_anomaly_scores_find_injected_spikes_only(spark):
+    import random
+
+    rnd = random.Random(9)
+    start = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    # Made-up per-minute counts around 50, with two injected spikes and one outage.
+    rows = [(start + dt.timedelta(minutes=m), 50 + rnd.randint(-5, 5)) for m in range(3 * 24 * 60)]
+    injected = {600: 400, 2000: 300, 3000: 0}
+    for m, n in injected.items():
+        rows[m] = (rows[m][0], n)
+    per_minute = spark.createDataFrame([r for r in rows if r[1] > 0], "minute_start timestamp, n_messages long")
+    flagged = {r.minute_start for r in models.score_minutes(per_minute).where(
+        F.abs("score") > models.ANOMALY_Z).collect()}
+    assert flagged == {rows[m][0].replace(tzinfo=None) for m in injected}
