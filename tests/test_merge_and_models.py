@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-
 from pyspark.sql import functions as F
 
 from logloom.plans import merge, models
