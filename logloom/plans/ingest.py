@@ -182,8 +182,13 @@ def rebuild_partition(envelopes: DataFrame, log_path: str, day: dt.date,
 
 
 def store_by_date(logs: DataFrame, path: str) -> None:
-    """Write log rows into one folder per UTC event date."""
-    append_parquet(with_event_date(logs), path, partition_by=["event_date"])
+    """Write log rows into one folder per UTC event date.
+
+    Rebalancing by date gives each date folder well-sized files, splitting a
+    busy date over several writers instead of one.
+    """
+    dated = with_event_date(logs).hint("rebalance", "event_date")
+    append_parquet(dated, path, partition_by=["event_date"])
 
 
 def read_time_range(spark: SparkSession, path: str, start: dt.datetime, end: dt.datetime) -> DataFrame:

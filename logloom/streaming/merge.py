@@ -50,8 +50,10 @@ def merge_into(
             both = new
         merged = combine(both.drop("bucket")).withColumn("bucket", bucket_of(bk))
         # The rewrite reads the folder it replaces, so the merged rows are
-        # materialised first; one task per bucket then writes one file each.
-        merged = merged.repartition(len(touched), "bucket").checkpoint(eager=True)
+        # materialised first. Rebalancing by bucket lets adaptive execution
+        # give each bucket few, well-sized files and split a large bucket
+        # over several tasks.
+        merged = merged.hint("rebalance", "bucket").checkpoint(eager=True)
         old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:

@@ -123,3 +123,15 @@ def test_stationary_scores_solve_the_chain(spark):
         flow = sum(exact[a] * p.get((a, b), 0) for a in exact if a != "purcharse")
         flow += exact["purcharse"] / k
         assert abs(exact[b] - ((1 - d) / k + d * flow)) < 1e-12
+
+
+def test_ordered_work_is_partitioned_by_key_and_bucket(spark):
+    """Rows are shuffled by (key, time bucket): a hot key spreads over its buckets.
+
+    Only the per-bucket summary (one row per key and bucket) is partitioned by
+    key alone.
+    """
+    logs = spark.createDataFrame(make_rows(), LOG_SCHEMA)
+    plan = transitions(logs)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line]
+    assert any("__b" in line for line in exchanges)
