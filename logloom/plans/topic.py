@@ -248,3 +248,37 @@ def unknown_action_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).groupBy("action", "n_records").agg(
         (F.count("norm_known") > 0).alias("known_after_normalizing")
     )
+
+
+def producer_retry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker date: records with a payload, and how many repeat an earlier record's payload.
+
+    A producer retry sends the same payload again at a new offset; a repeat
+    is a record whose exact payload bytes already appeared at an earlier
+    position (by broker time, then partition and offset). Records without a
+    payload are not counted. Each record meets only its payload's first
+    position, a one-row-per-payload table, so a very common payload does not
+    turn into pairs; adaptive execution splits such a hot payload's rows.
+    """
+    recs = log_records(spark, tables_dir, ["timestamp", "value"]).where(F.octet_length("value") > 0)
+    keyed = recs.select(
+        F.sha2(F.col("value"), 256).alias("payload"),
+        F.struct("timestamp", "partition", "offset").alias("pos"),
+        F.to_date("timestamp").alias("broker_date"),
+    )
+    first = keyed.groupBy("payload").agg(F.min("pos").alias("first_pos"))
+    marked = keyed.join(first, "payload").withColumn("repeat", F.col("pos") != F.col("first_pos"))
+    return marked.groupBy("broker_date").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count(F.when(F.col("repeat"), 1)).alias("n_repeats"),
+    )
+
+
+PRODUCER_RETRY_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM log_envelopes
+           WHERE topic = 'app-logs' AND octet_length(value) > 0),
+k AS (SELECT *, row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn FROM r)
+SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS broker_date, count(*) AS n_records,
+       count(*) FILTER (WHERE rn > 1) AS n_repeats
+FROM k GROUP BY 1
+"""
