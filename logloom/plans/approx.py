@@ -38,14 +38,18 @@ SAMPLE_SEED = 20260301
 
 
 def sample_logs(logs: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Bernoulli, seeded).
-
-    Independent per-row draws are stratified by construction: every action's
-    kept count is binomial around ``fraction`` of its rows. The draw is seeded
-    per input split, so the same seed over the same stored files gives the same
-    sample.
+    """Each stored row kept independently with probability ``fraction``, reproducibly.
+
+    A row's draw is a hash of (seed, file name, row index within the file), so
+    the same seed gives the same sample whatever the cluster size or split
+    settings, with no shuffle and no Python; repeated rows are separate rows
+    and draw separately. Independent draws are stratified by construction:
+    every action's kept count is binomial around ``fraction`` of its rows.
+    ``logs`` must be a direct scan of the stored files.
     """
-    return logs.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    unit = F.pmod(draw, F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return logs.where(unit < F.lit(fraction))
 
 
 def sample_logs_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:

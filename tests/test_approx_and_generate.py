@@ -61,8 +61,15 @@ def test_heavy_users_query_bounds(spark, sf):
 
 def test_sample_is_reproducible_and_within_bound(spark, sf):
     a = bag(approx.sample_logs_by_action(spark, sf).collect())
-    b = bag(approx.sample_logs_by_action(spark, sf).collect())
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        b = bag(approx.sample_logs_by_action(spark, sf).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert a == b
+    other = bag(approx.sample_logs(read_stored_logs(spark, sf), seed=7).collect())
+    assert other != a
     stored = read_stored_logs(spark, sf)
     full = bag(stored.collect())
     assert all(full[k] >= v for k, v in a.items())
