@@ -132,3 +132,17 @@ def test_generator_stream_drains_deterministically(spark):
     assert bag(rows) == bag(outs[1])
     assert all(UUID4.match(r.user_id) and r.action in {"click", "view", "purcharse"} for r in rows)
     assert len({r.user_id for r in rows}) <= 10
+
+
+def test_location_canonical_counts_match_python(spark, sf):
+    import unicodedata
+
+    agg = {}
+    for r in read_stored_logs(spark, sf).collect():
+        if r.location is None:
+            continue
+        key = unicodedata.normalize("NFC", r.location).strip().lower()
+        n, spellings, users = agg.get(key, (0, set(), set()))
+        agg[key] = (n + 1, spellings | {r.location}, users | ({r.user_id} if r.user_id is not None else set()))
+    want = [(k, n, len(s), len(u)) for k, (n, s, u) in agg.items()]
+    assert bag(approx.location_canonical_counts(spark, sf).collect()) == bag(want)
