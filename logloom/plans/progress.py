@@ -21,6 +21,7 @@ from logloom.operators.joins import broadcast_if_small
 from logloom.operators.ordered import asof_latest, offset_bucket
 from logloom.plans.topic import read_envelopes
 from logloom.sources.tables import read_table
+from logloom.session import cut_lineage
 from logloom.sources.topics import RECORD_KEY, distinct_records
 
 PART = ["topic", "partition"]
@@ -91,6 +92,10 @@ def ingest_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = distinct_records(
         env.select(*RECORD_KEY, (~is_single_json_object(payload_text("value"))).alias("bad")), ["bad"]
     )
+    # The batch search reads the records twice (in-bucket match and bucket
+    # summary); materialising the narrow (position, flag) rows once spares
+    # parsing every payload twice.
+    records = cut_lineage(records)
     commits = read_commits(spark, tables_dir)
     located = locate_batches(records, commits)
     per_batch = located.groupBy("checkpoint", "batch_id", *PART).agg(
@@ -107,8 +112,14 @@ def ingest_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_uncommitted_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-read from the topic exactly the ranges of batches that never committed."""
-    records = distinct_records(read_envelopes(spark, tables_dir), columns=["value"])
     pending = read_commits(spark, tables_dir).where(F.col("committed_at").isNull())
+    # Only records inside some pending range's span can match: filter on the
+    # per-partition span first (one row per partition), then search batches.
+    span = broadcast_if_small(pending.groupBy(*PART).agg(
+        F.min("start_offset").alias("lo"), F.max("end_offset").alias("hi")))
+    env = read_envelopes(spark, tables_dir).join(span, PART).where(
+        (F.col("offset") >= F.col("lo")) & (F.col("offset") < F.col("hi"))).drop("lo", "hi")
+    records = distinct_records(env, columns=["value"])
     located = locate_batches(records, pending)
     return decode_logs(located, keep=[*RECORD_KEY, "batch_id"]).select(
         "event_time", "user_id", "action", "device", "location", *RECORD_KEY, "batch_id"
