@@ -145,3 +145,9 @@ def commit_folder(spark: SparkSession, staged: str, final: str) -> bool:
     _, dst = _fs(spark, final)
     fs.mkdirs(dst.getParent())
     return bool(fs.rename(src, dst))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an (empty) folder so a table can be declared over it before data lands."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)

@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from logloom.functions.decode import decode_logs
 from logloom.operators.catalog import create_database, register_table
 from logloom.operators.joins import broadcast_if_small
-from logloom.operators.storage import append_parquet, overwrite_partitions, with_event_date
+from logloom.operators.storage import append_parquet, make_folder, overwrite_partitions, with_event_date
 from logloom.plans.activity import daily_activity
 from logloom.schema import LOG_COLUMNS, LOG_SCHEMA, LOG_TOPIC
 from logloom.session import use_utc, work_dir
@@ -47,12 +47,9 @@ def envelope_stream(spark: SparkSession, tables_dir: str, max_files: int | None
     )
 
 
-def _empty_folder(spark: SparkSession, path: str, schema: StructType, parts=None) -> None:
-    """Create ``path`` as an empty Parquet table so it can be registered before data lands."""
-    w = spark.createDataFrame([], schema).write.mode("append")
-    if parts:
-        w = w.partitionBy(*parts)
-    w.parquet(path)
+def _empty_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` so it can be registered and read (with a schema) before data lands."""
+    make_folder(spark, path)
 
 
 def ingest_to_table(spark: SparkSession, envelopes_stream: DataFrame, table: str = LOG_TABLE,
@@ -63,7 +60,7 @@ def ingest_to_table(spark: SparkSession, envelopes_stream: DataFrame, table: str
     path, ckpt = f"{work}/logs", f"{work}/checkpoint"
     schema = DATED_SCHEMA if partition_by_date else LOG_SCHEMA
     parts = ["event_date"] if partition_by_date else None
-    _empty_folder(spark, path, schema, parts)
+    _empty_folder(spark, path)
     run_to_completion(start_ingest(envelopes_stream, path, ckpt, partition_by_date=partition_by_date))
     create_database(spark, table.split(".")[0])
     register_table(spark, table, path, schema, partition_by=parts)
@@ -107,13 +104,15 @@ def ingest_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs, rejects = f"{work}/logs", f"{work}/rejects"
     sample = with_rejection(read_envelope_files(spark, table_path(tables_dir, "log_envelopes")).limit(0))
     for p in (logs, rejects):
-        _empty_folder(spark, p, sample.schema)
+        _empty_folder(spark, p)
     run_to_completion(
         start_quarantine_ingest(envelope_stream(spark, tables_dir), logs, rejects, f"{work}/checkpoint")
     )
     cols = [*LOG_COLUMNS, *RECORD_KEY]
-    accepted = spark.read.parquet(logs).select(*cols, F.lit(False).alias("rejected"), "raw_text")
-    rejected = spark.read.parquet(rejects).select(*cols, F.lit(True).alias("rejected"), "raw_text")
+    accepted = spark.read.schema(sample.schema).parquet(logs).select(
+        *cols, F.lit(False).alias("rejected"), "raw_text")
+    rejected = spark.read.schema(sample.schema).parquet(rejects).select(
+        *cols, F.lit(True).alias("rejected"), "raw_text")
     return accepted.unionByName(rejected)
 
 
@@ -140,7 +139,7 @@ def ingest_from_latest(spark: SparkSession, landed: str, stream: DataFrame, work
         F.col("start_after").isNull() | (F.col("offset") > F.col("start_after"))
     ).drop("start_after")
     path = f"{work}/logs"
-    _empty_folder(spark, path, LOG_SCHEMA)
+    _empty_folder(spark, path)
     run_to_completion(start_ingest(after, path, f"{work}/checkpoint"))
     return read_log_table(spark, path)
 
@@ -211,7 +210,7 @@ def ingest_landed_files(spark: SparkSession, landing: str, max_files_per_trigger
     use_utc(spark)
     work = work_dir(spark, "landed-ingest")
     path = f"{work}/logs"
-    _empty_folder(spark, path, LOG_SCHEMA)
+    _empty_folder(spark, path)
     stream = read_envelope_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     run_to_completion(start_ingest(stream, path, f"{work}/checkpoint"))
     return read_log_table(spark, path)

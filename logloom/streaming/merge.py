@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,15 +46,18 @@ def merge_into(
             return
         try:
             stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-            both = stored.unionByName(new)
-        except Exception:
-            both = new
-        merged = combine(both.drop("bucket")).withColumn("bucket", bucket_of(bk))
-        # The rewrite reads the folder it replaces, so the merged rows are
-        # materialised first. Rebalancing by bucket lets adaptive execution
-        # give each bucket few, well-sized files and split a large bucket
-        # over several tasks.
-        merged = merged.hint("rebalance", "bucket").checkpoint(eager=True)
+        except AnalysisException:
+            stored = None
+        if stored is None:
+            # Nothing stored yet: the batch summary already has one row per key.
+            merged = new.hint("rebalance", "bucket")
+        else:
+            merged = combine(stored.unionByName(new).drop("bucket")).withColumn("bucket", bucket_of(bk))
+            # The rewrite reads the folder it replaces, so the merged rows are
+            # materialised first. Rebalancing by bucket lets adaptive execution
+            # give each bucket few, well-sized files and split a large bucket
+            # over several tasks.
+            merged = merged.hint("rebalance", "bucket").checkpoint(eager=True)
         old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
