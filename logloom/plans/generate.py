@@ -17,7 +17,7 @@ from logloom.schema import LOG_COLUMNS
 from logloom.session import use_utc
 from logloom.sources.tables import read_table
 
-# Parts of invented user agents: platform tokens and client families.
+# Parts of invented browser user agents: platform tokens and browser families.
 PLATFORMS = [
     "Windows NT 10.0; Win64; x64", "Macintosh; Intel Mac OS X 13_5", "X11; Linux x86_64",
     "Linux; Android 14; Pixel 8", "iPhone; CPU iPhone OS 17_2 like Mac OS X",
@@ -26,7 +26,7 @@ CLIENTS = [
     "Mozilla/5.0 ({p}) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/{v}.0.0.0 Safari/537.36",
     "Mozilla/5.0 ({p}; rv:{v}.0) Gecko/20100101 Firefox/{v}.0",
     "Mozilla/5.0 ({p}) AppleWebKit/605.1.15 (KHTML, like Gecko) Version/{m}.1 Safari/605.1.15",
-    "ShopApp/{m}.{v} ({p}) okhttp/4.10.0",
+    "Mozilla/5.0 ({p}) AppleWebKit/605.1.15 (KHTML, like Gecko) CriOS/{v}.0 Mobile/15E148 Safari/604.1",
 ]
 # Parts of invented city names: a prefix (possibly empty), a stem and a suffix.
 CITY_PREFIXES = ["", "North ", "South ", "East ", "West ", "New ", "Port ", "Lake "]
