@@ -1,8 +1,7 @@
 """Run one logloom job from the command line.
 
     python -m logloom.cli daily_action_activity --tables /data/applog --show 20
-    spark-submit --py-files logloom.zip logloom/cli.py hourly_event_counts \
-        --tables hdfs:///data/applog --out hdfs:///reports/hourly
+    spark-submit --py-files logloom.zip logloom/cli.py hourly_event_counts --tables DIR --out OUT
 
 ``--tables`` is the folder holding the input tables as ``<name>.parquet``.
 With ``--out`` the result is written as Parquet (the folder must not exist);
