@@ -93,3 +93,12 @@ def test_scan_rejects_a_mismatched_declaration(spark, sf):
     assert bag(warehouse.scan_declared(spark, d[0], folder).collect()) == bag(read_stored_logs(spark, sf).collect())
     with pytest.raises(warehouse.DeclarationMismatch):
         warehouse.scan_declared(spark, d[1], folder)
+
+
+def test_file_report_matches_footers(spark, sf):
+    import os
+
+    got = [tuple(r) for r in storage.stored_file_report(spark, sf).collect()]
+    path = table_path(sf, "log_archive")
+    want = [(os.path.basename(path), pq.ParquetFile(path).metadata.num_rows, os.path.getsize(path))]
+    assert got == want
