@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.session import cut_lineage
+
 # Counters kept per partition by the heavy-hitter summary. Each estimate then
 # undercounts by at most N / (k + 1): 2000 counters bound the error to 0.05% of N.
 HEAVY_HITTER_COUNTERS = 2000
@@ -50,6 +52,9 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, max_error_share: fl
         _misra_gries(counters), "key string, count long, rows long"
     )
     totals = summaries.groupBy("key").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
+    # At most ``counters`` rows per input partition, read twice (threshold and
+    # report): materialised once so the per-partition pass runs once.
+    totals = cut_lineage(totals)
     n = totals.select(F.sum("rows")).scalar()
     threshold = F.lit(min_share - max_error_share) * n
     return totals.where(F.col("key").isNotNull() & (F.col("est") >= threshold)).select(

@@ -172,9 +172,9 @@ def stationary_scores(counts: DataFrame, damping: float = DAMPING) -> DataFrame:
 
 def _stationary_distributed(counts, actions, k, damping, iterations=200, tol=1e-12):
     out = counts.groupBy("from_action").agg(F.sum("n_transitions").alias("n_out"))
-    probs = counts.join(out, "from_action").select(
+    probs = cut_lineage(counts.join(out, "from_action").select(
         "from_action", "to_action", (F.col("n_transitions") / F.col("n_out")).alias("p")
-    ).cache()
+    ))
     sinks = actions.join(out, actions.action == out.from_action, "left_anti")
     score = actions.select("action", F.lit(1.0 / k).alias("score"))
     for i in range(iterations):

@@ -33,7 +33,7 @@ from logloom.operators.storage import (
     with_event_date,
 )
 from logloom.schema import LOG_COLUMNS, LOG_TOPIC
-from logloom.sources.topics import RECORD_KEY
+from logloom.sources.topics import RECORD_KEY, distinct_records
 from logloom.streaming.runner import start
 
 REJECT_CLASSES = ("null_payload", "empty_payload", "not_json_object", "bad_event_time")
@@ -89,7 +89,7 @@ def start_exactly_once_ingest(
         final = f"{log_path}/batch={batch_id}"
         if path_exists(spark, final):
             return
-        recs = batch.where(F.col("topic") == topic).dropDuplicates(RECORD_KEY).persist()
+        recs = distinct_records(batch.where(F.col("topic") == topic)).persist()
         try:
             span = recs.groupBy("topic", "partition").agg(
                 F.min("offset").alias("lo"), F.max("offset").alias("hi"))
