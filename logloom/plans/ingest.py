@@ -214,3 +214,38 @@ def ingest_landed_files(spark: SparkSession, landing: str, max_files_per_trigger
     stream = read_envelope_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     run_to_completion(start_ingest(stream, path, f"{work}/checkpoint"))
     return read_log_table(spark, path)
+
+
+PROGRESS_SCHEMA = (
+    "batch_id long, n_input_rows long, input_rows_per_s double, processed_rows_per_s double, "
+    "trigger_ms long, add_batch_ms long, commit_ms long"
+)
+
+
+def progress_report(spark: SparkSession, query) -> DataFrame:
+    """Per micro-batch of a finished streaming query: rows, rates and where the time went.
+
+    Read from the progress Spark records for the query (its most recent
+    updates, ``spark.sql.streaming.numRecentProgressUpdates`` of them); a
+    long-running ingest would feed the same fields from a query listener.
+    """
+    rows = []
+    for p in query.recentProgress:
+        d = p.get("durationMs", {})
+        rows.append((
+            int(p["batchId"]), int(p.get("numInputRows", 0)),
+            float(p.get("inputRowsPerSecond") or 0.0), float(p.get("processedRowsPerSecond") or 0.0),
+            int(d.get("triggerExecution", 0)), int(d.get("addBatch", 0)),
+            int(d.get("commitOffsets", 0)) + int(d.get("walCommit", 0)),
+        ))
+    return spark.createDataFrame(rows, PROGRESS_SCHEMA)
+
+
+def ingest_progress_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ingest over the landed records and report each micro-batch's progress."""
+    use_utc(spark)
+    work = work_dir(spark, "ingest-progress")
+    path = f"{work}/logs"
+    _empty_folder(spark, path)
+    query = run_to_completion(start_ingest(envelope_stream(spark, tables_dir), path, f"{work}/checkpoint"))
+    return progress_report(spark, query)
