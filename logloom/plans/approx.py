@@ -93,7 +93,8 @@ OS_RULES = [
 ]
 
 
-def _family(col, rules):
+def family_of(col, rules):
+    """The first family whose pattern matches the user-agent text, else ``Other``."""
     expr = None
     for name, pattern in rules:
         expr = (F.when(col.rlike(pattern), name) if expr is None
@@ -111,8 +112,8 @@ def device_family_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_device = logs.groupBy("device", "user_id").agg(F.count(F.lit(1)).alias("n"))
     d = F.col("device")
     fam = per_device.select(
-        F.when(d.isNull(), "Unknown").otherwise(_family(d, BROWSER_RULES)).alias("browser_family"),
-        F.when(d.isNull(), "Unknown").otherwise(_family(d, OS_RULES)).alias("os_family"),
+        F.when(d.isNull(), "Unknown").otherwise(family_of(d, BROWSER_RULES)).alias("browser_family"),
+        F.when(d.isNull(), "Unknown").otherwise(family_of(d, OS_RULES)).alias("os_family"),
         "user_id", "n",
     )
     return fam.groupBy("browser_family", "os_family").agg(

@@ -29,13 +29,12 @@ def journey_rows(logs: DataFrame) -> DataFrame:
 
 # -- sessions ------------------------------------------------------------------
 
-def sessionize(events: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
-    """Per user, sessions split where the gap to the previous event exceeds ``gap``.
+def tag_sessions(events: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
+    """Each event with ``session_start``: per user, a new session starts after more than ``gap``.
 
-    Returns one row per session: user_id, session_start, session_end (last
-    event time), n_events. Each event finds its predecessor (bucketed lag), the
-    events after a long gap start sessions, and every event joins the latest
-    session start at or before it (bucketed as-of join).
+    Each event finds its predecessor (bucketed lag), the events after a long
+    gap start sessions, and every event joins the latest session start at or
+    before it (bucketed as-of join). Extra columns of ``events`` ride along.
     """
     ev = events.select("user_id", "event_time")
     with_prev = with_previous(
@@ -47,10 +46,20 @@ def sessionize(events: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
         | (F.col("event_time") > F.col("prev_event_time") + F.lit(gap))
     ).select("user_id", F.col("event_time").alias("session_start")).distinct()
     tagged = asof_latest(
-        ev, starts, by=["user_id"], left_on="event_time", right_on="session_start",
+        events, starts, by=["user_id"], left_on="event_time", right_on="session_start",
         payload=["session_start"], bucket_of=time_bucket, out="s",
     )
-    return tagged.groupBy("user_id", F.col("s.session_start").alias("session_start")).agg(
+    return tagged.withColumn("session_start", F.col("s.session_start")).drop("s")
+
+
+def sessionize(events: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
+    """Per user, sessions split where the gap to the previous event exceeds ``gap``.
+
+    Returns one row per session: user_id, session_start, session_end (last
+    event time), n_events.
+    """
+    tagged = tag_sessions(events.select("user_id", "event_time"), gap)
+    return tagged.groupBy("user_id", "session_start").agg(
         F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("n_events")
     )
 
@@ -321,3 +330,28 @@ SELECT d AS event_date, count(*) AS n_viewed, count(c) AS n_clicked,
        count(*) FILTER (WHERE p) AS n_purchased
 FROM p GROUP BY d
 """
+
+
+def session_device_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per session: distinct devices and the browser and OS families used.
+
+    A session spanning several devices or families is a shared account, a
+    synced session, or a hijacked one. Family sets are small (a few names),
+    so they are gathered per session.
+    """
+    from logloom.plans.approx import BROWSER_RULES, OS_RULES, family_of
+
+    rows = journey_rows(read_stored_logs(spark, tables_dir)).select("user_id", "event_time", "device")
+    tagged = tag_sessions(rows)
+    d = F.col("device")
+    fam = tagged.select(
+        "user_id", "session_start", "event_time", "device",
+        F.when(d.isNotNull(), family_of(d, BROWSER_RULES)).alias("browser"),
+        F.when(d.isNotNull(), family_of(d, OS_RULES)).alias("os"),
+    )
+    return fam.groupBy("user_id", "session_start").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.countDistinct("device").alias("n_devices"),
+        F.array_sort(F.collect_set("browser")).alias("browser_families"),
+        F.array_sort(F.collect_set("os")).alias("os_families"),
+    ).withColumn("multi_device", F.col("n_devices") > 1)

@@ -135,3 +135,34 @@ def test_ordered_work_is_partitioned_by_key_and_bucket(spark):
     plan = transitions(logs)._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line]
     assert any("__b" in line for line in exchanges)
+
+
+def test_session_device_mix_matches_brute_force(spark, tmp_path):
+    import random
+
+    from logloom.plans.users import session_device_mix
+
+    rnd = random.Random(4)
+    # Made-up user agents and rows; "hot" has most of them, some devices missing.
+    agents = ["Mozilla/5.0 (Windows NT 10.0) Chrome/120.0 Safari/537.36",
+              "Mozilla/5.0 (iPhone; CPU iPhone OS 17_2 like Mac OS X) Version/17.1 Safari/605.1.15", None]
+    rows = []
+    for _ in range(400):
+        user = "hot" if rnd.random() < 0.6 else rnd.choice(["a", "b"])
+        t = BASE + dt.timedelta(minutes=rnd.choice([0, 10, 29, 31, 45, 90, 600]) * rnd.randint(0, 6))
+        rows.append((t, user, "view", rnd.choice(agents), "loc"))
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{folder}/log_archive.parquet")
+    got = {(r.user_id, r.session_start): (r.n_events, r.n_devices, tuple(r.browser_families),
+                                          tuple(r.os_families))
+           for r in session_device_mix(spark, folder).collect()}
+    sessions = brute_sessions(rows)
+    fams = {agents[0]: ("Chrome", "Windows"), agents[1]: ("Safari", "iOS")}
+    want = {}
+    for u, start, end, n in sessions:
+        devs = [d for t, uu, _, d, _ in rows if uu == u and start <= t <= end]
+        present = {d for d in devs if d is not None}
+        want[(u, start.replace(tzinfo=None))] = (
+            n, len(present), tuple(sorted({fams[d][0] for d in present})),
+            tuple(sorted({fams[d][1] for d in present})))
+    assert got == want
