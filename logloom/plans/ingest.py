@@ -18,7 +18,13 @@ from pyspark.sql.types import DateType, StructField, StructType
 from logloom.functions.decode import decode_logs
 from logloom.operators.catalog import create_database, register_table
 from logloom.operators.joins import broadcast_if_small
-from logloom.operators.storage import append_parquet, make_folder, overwrite_partitions, with_event_date
+from logloom.operators.storage import (
+    append_parquet,
+    make_folder,
+    overwrite_partitions,
+    path_exists,
+    with_event_date,
+)
 from logloom.plans.activity import daily_activity
 from logloom.schema import LOG_COLUMNS, LOG_SCHEMA, LOG_TOPIC
 from logloom.session import use_utc, work_dir
@@ -128,12 +134,10 @@ def ingest_from_latest(spark: SparkSession, landed: str, stream: DataFrame, work
     first start and reused by every restart, so a restart never skips or repeats.
     """
     starts_path = f"{work}/start_offsets"
-    try:
-        starts = spark.read.parquet(starts_path)
-    except Exception:
+    if not path_exists(spark, f"{starts_path}/_SUCCESS"):
         start_offsets_at(read_envelope_files(spark, landed), start_time).write.mode(
-            "errorifexists").parquet(starts_path)
-        starts = spark.read.parquet(starts_path)
+            "overwrite").parquet(starts_path)
+    starts = spark.read.parquet(starts_path)
     starts = broadcast_if_small(starts)
     after = stream.join(starts, ["topic", "partition"], "left").where(
         F.col("start_after").isNull() | (F.col("offset") > F.col("start_after"))
