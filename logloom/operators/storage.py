@@ -82,12 +82,14 @@ def stored_bytes(spark: SparkSession, location: str) -> int:
 def rewrite_table(spark: SparkSession, table: str, rows: DataFrame, new_location: str,
                   target_bytes: int = TARGET_FILE_BYTES, int96: bool = True,
                   input_bytes: int | None = None) -> DataFrame:
-    """Write ``rows`` as table ``table``'s next version and swap the table onto it.
+    """Write ``rows`` as (unpartitioned) table ``table``'s next version and swap the table onto it.
 
     Files are sized to about ``target_bytes``: the stored size of the current
     version (or ``input_bytes``) fixes the number of output partitions without
     a pass over the rows, and ``maxRecordsPerFile`` caps any that come out larger.
     """
+    if spark.catalog.getTable(table) and [c for c in spark.catalog.listColumns(table) if c.isPartition]:
+        raise ValueError(f"{table} is partitioned; rewrite its partitions with overwrite_partitions")
     if input_bytes is None:
         input_bytes = stored_bytes(spark, table_location(spark, table))
     n_files = max(1, math.ceil(input_bytes / target_bytes))
