@@ -102,3 +102,13 @@ def test_file_report_matches_footers(spark, sf):
     path = table_path(sf, "log_archive")
     want = [(os.path.basename(path), pq.ParquetFile(path).metadata.num_rows, os.path.getsize(path))]
     assert got == want
+
+
+def test_show_tables_lists_tables_not_temporary_views(spark, sf):
+    from logloom.operators.catalog import show_tables
+
+    create_database(spark, "listing_tests")
+    register_table(spark, "listing_tests.logs", table_path(sf, "log_archive"), LOG_SCHEMA)
+    spark.range(1).createOrReplaceTempView("scratch_view")
+    got = {(r.namespace, r.tableName) for r in show_tables(spark, "listing_tests").collect()}
+    assert got == {("listing_tests", "logs")}
