@@ -20,8 +20,9 @@ from logloom.plans import (
 MODULES = (activity, users, topic, progress, ingest, storage, live, approx, generate, merge, models)
 
 
-# Functions of the job shape that only read an input table.
-READERS = {"log_records", "read_commits", "read_envelopes"}
+# Functions of the job shape that are building blocks, not jobs: readers of an
+# input table or stream, and the stored-table declaration.
+READERS = {"envelope_stream", "log_records", "read_commits", "read_envelopes", "stored_log_table"}
 
 
 def jobs() -> dict:

@@ -10,7 +10,8 @@ def test_registry_lists_the_jobs():
     for name in ["daily_action_activity", "ingest_topic_stream", "event_rate_per_minute_stream",
                  "user_sessions", "batch_lineage", "generate_synthetic_logs"]:
         assert name in names
-    assert "read_envelopes" not in names and "sessionize" not in names
+    for helper in ["read_envelopes", "sessionize", "envelope_stream", "stored_log_table"]:
+        assert helper not in names
 
 
 def test_runs_a_job_to_a_folder(spark, sf, tmp_path):
