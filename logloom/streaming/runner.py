@@ -46,9 +46,18 @@ def write_changes(stream: DataFrame, out: str, checkpoint: str, mode: str = "upd
     return start(writer, trigger)
 
 
-def latest_rows(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
-    """The current result of a :func:`write_changes` table: each key's latest row."""
-    changes = spark.read.parquet(out)
+def latest_rows(spark: SparkSession, out: str, key: list[str], schema=None) -> DataFrame:
+    """The current result of a :func:`write_changes` table: each key's latest row.
+
+    With the stream's ``schema`` the read also works before any batch landed.
+    """
+    if schema is not None:
+        from pyspark.sql.types import LongType, StructField, StructType
+
+        schema = StructType(list(schema.fields) + [StructField("batch", LongType())])
+        changes = spark.read.schema(schema).parquet(out)
+    else:
+        changes = spark.read.parquet(out)
     value_cols = [c for c in changes.columns if c not in key and c != "batch"]
     latest = changes.groupBy(*key).agg(
         F.max_by(F.struct(*value_cols), "batch").alias("__v")
