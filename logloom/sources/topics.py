@@ -117,11 +117,12 @@ def distinct_records(envelopes: DataFrame, columns: list[str] | None = None) ->
 
 
 def landed_copies(envelopes: DataFrame) -> DataFrame:
-    """Each record once, with ``n_copies``, the number of times it landed."""
-    return envelopes.groupBy(*RECORD_KEY).agg(
-        F.any_value("key").alias("key"),
-        F.any_value("value").alias("value"),
-        F.any_value("timestamp").alias("timestamp"),
-        F.any_value("timestampType").alias("timestampType"),
-        F.count(F.lit(1)).alias("n_copies"),
+    """Each record once, with ``n_copies``, the number of times it landed.
+
+    Copies are identical rows, so grouping on every column is grouping on the
+    position; it runs as a hash aggregation (only the count is buffered).
+    """
+    cols = ["key", "value", "timestamp", "timestampType"]
+    return envelopes.groupBy(*RECORD_KEY, *cols).agg(F.count(F.lit(1)).alias("n_copies")).select(
+        *RECORD_KEY, *cols, "n_copies"
     )
