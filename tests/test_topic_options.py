@@ -1,4 +1,7 @@
-"""Broker reads and writes pass the intended options (checked without a broker)."""
+"""Broker reads and writes pass the intended options (checked without a broker).
+
+Broker addresses and offsets below are made up for the test.
+"""
 
 from __future__ import annotations
 
