@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import quality_ledger
+from logloom.llm import quality_ledger, shingle_join
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,3 +21,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base.alias("base_failed"), (~base & ~quality_ledger.rejects(F.col("failures"), "v2")).alias("kept"), "failures",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate component of every document, by 75 % of shared five-word shingles."""
+    return shingle_join.near_duplicates(read_documents(spark, tables_dir))
