@@ -8,7 +8,7 @@ whatever the Arrow batch holds; a longer text is one slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -91,12 +91,16 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, from one running sum over ``data``."""
+def span_hasher(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives a 64-bit hash of the bytes of each span, from one running sum over ``data``."""
     up, down = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up[:-1], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    return lambda starts, ends: mix((total[ends] - total[starts]) * down[starts])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    return span_hasher(data, values)(starts, ends)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
