@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from logloom.schema import WIRE_SCHEMA
 
@@ -54,9 +54,22 @@ def parse_payload(text: str | Column, schema: StructType = WIRE_SCHEMA) -> Colum
     Keys match exactly (case-sensitive), the last of repeated keys wins, unknown
     keys are dropped, a non-string value in a string field keeps its compact JSON
     text, and a value of the wrong type nulls only its own field.
+
+    The JSON reader stops after the first value. So the text is read as the first
+    element of an array whose second marks the end: anything that follows the
+    object breaks the array or makes it longer.
     """
-    t = _col(text)
-    return F.when(ends_as_object(t), F.from_json(t, schema))
+    closed = StructType([*schema.fields, StructField("#end", IntegerType())])
+    text = _col(text)
+    framed = F.when(ends_as_object(text), F.concat(F.lit("["), text, F.lit(',{"#end":1}]')))
+    elements = F.from_json(framed, ArrayType(closed), {"allowSingleQuotes": "false"})
+
+    def only_element(found: Column) -> Column:
+        whole = (F.size(found) == 2) & (found[1]["#end"] == 1) & found[0].isNotNull()
+        return F.when(whole, F.struct(*(found[0][f.name].alias(f.name) for f in schema.fields)))
+
+    # A lambda variable keeps the parsed array from being parsed again for each field.
+    return F.get(F.transform(F.array(elements), only_element), F.lit(0))
 
 
 def epoch_to_timestamp(epoch: str | Column) -> Column:
