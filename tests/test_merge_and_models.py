@@ -109,9 +109,12 @@ def test_late_rows_report_accounts_for_rows(spark, sf):
     env.repartitionByRange(6, "timestamp").write.parquet(landing)
     out = live.late_rows_dropped(spark, landing).collect()
     dropped = out[0].n_dropped_late if out else 0
-    total = sum(1 for r in pq.read_table(os.path.join(sf, "log_envelopes.parquet")).to_pylist()
-                if r["topic"] == "app-logs" and plain_decoder.decode(r["value"])[0] is not None)
-    assert sum(r.n_events for r in out) + dropped <= total
+    times = [plain_decoder.decode(r["value"])[0] for r in pq.read_table(os.path.join(sf, "log_envelopes.parquet")).to_pylist() if r["topic"] == "app-logs"]
+    times = [t.replace(tzinfo=None) for t in times if t is not None]
+    # Windows that end after the latest event less ten minutes are still open.
+    still_open = sum(t - dt.timedelta(minutes=t.minute % 5, seconds=t.second) + dt.timedelta(minutes=5) > max(times) - dt.timedelta(minutes=10) for t in times)
+    assert sum(r.n_events for r in out) + dropped + still_open == len(times)
+    assert dropped > 1
     assert len({r.n_dropped_late for r in out}) <= 1
 
 
