@@ -21,7 +21,7 @@ from logloom.operators.joins import broadcast_if_small
 from logloom.operators.storage import (
     append_parquet,
     make_folder,
-    overwrite_partitions,
+    timestamp_encoding,
     path_exists,
     with_event_date,
 )
@@ -179,7 +179,9 @@ def rebuild_partition(envelopes: DataFrame, log_path: str, day: dt.date,
     """
     spark = envelopes.sparkSession
     rows = with_event_date(decode_logs(distinct_records(of_topic(envelopes, topic), ["value"])))
-    overwrite_partitions(rows.where(F.col("event_date") == F.lit(day)), log_path)
+    # Written to the partition's own folder, so that it is replaced even when no record is left.
+    with timestamp_encoding(spark):
+        rows.where(F.col("event_date") == F.lit(day)).drop("event_date").write.mode("overwrite").parquet(f"{log_path}/event_date={day}")
     spark.catalog.refreshByPath(log_path)
     return spark.read.parquet(log_path).where(F.col("event_date") == F.lit(day))
 

@@ -76,8 +76,9 @@ def start_exactly_once_ingest(
 ) -> StreamingQuery:
     """Exactly-once ingest keeping lineage (topic, partition, offset) on every row.
 
-    Each micro-batch is written to ``_staging/batch=<id>`` and committed by one
-    rename to ``batch=<id>``; a batch replayed after a crash finds its folder
+    Each micro-batch is written to ``_staging`` and committed by one rename to
+    ``batch=<query>-<number>``, where the query's id belongs to its checkpoint, so
+    that a new checkpoint's batches get names of their own; a batch replayed after a crash finds its folder
     committed and writes nothing, and readers never list the staging area.
     Copies of a record are removed within the batch and against the rows
     already stored for the same partitions and offset span, which is exact and
@@ -86,7 +87,8 @@ def start_exactly_once_ingest(
     spark = envelopes.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        final = f"{log_path}/batch={batch_id}"
+        name = f"batch={spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        final = f"{log_path}/{name}"
         if path_exists(spark, final):
             return
         recs = distinct_records(batch.where(F.col("topic") == topic)).persist()
@@ -96,7 +98,7 @@ def start_exactly_once_ingest(
             seen = _stored_keys(spark, log_path, span)
             recs_new = recs if seen is None else recs.join(seen, RECORD_KEY, "left_anti")
             rows = decode_logs(recs_new, keep=RECORD_KEY).select(*LOG_COLUMNS, *RECORD_KEY)
-            staged = f"{log_path}/_staging/batch={batch_id}"
+            staged = f"{log_path}/_staging/{name}"
             with timestamp_encoding(spark):
                 rows.sortWithinPartitions(*RECORD_KEY).write.mode("overwrite").parquet(staged)
             commit_folder(spark, staged, final)
@@ -111,9 +113,11 @@ def _stored_keys(spark, log_path: str, span: DataFrame) -> DataFrame | None:
     """Positions already committed in ``log_path`` within each partition's offset span."""
     try:
         stored = spark.read.parquet(f"{log_path}/batch=*").select(*RECORD_KEY)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return stored.join(F.broadcast(span), ["topic", "partition"]).where(
+    return stored.join(span, ["topic", "partition"]).where(
         F.col("offset").between(F.col("lo"), F.col("hi"))).select(*RECORD_KEY)
 
 
