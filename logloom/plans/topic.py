@@ -171,14 +171,14 @@ UUID_PATTERN = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 
 
 def user_id_form(uid) -> F.Column:
-    ci = f"(?i)^{UUID_PATTERN}$"
+    ci = rf"(?i)\A{UUID_PATTERN}\z"
     return (
         F.when(uid.isNull(), "null")
         .when(F.length(uid) == 0, "empty")
-        .when(uid.rlike(f"^{UUID_PATTERN}$"), "uuid_lower")
+        .when(uid.rlike(rf"\A{UUID_PATTERN}\z"), "uuid_lower")
         .when(uid.rlike(ci), "uuid_other_case")
-        .when(F.regexp_replace(uid, r"^\s+|\s+$", "").rlike(ci), "padded")
-        .when(uid.rlike("^[0-9]+$"), "numeric")
+        .when(F.regexp_replace(uid, r"(?U)\A\s+|\s+\z", "").rlike(ci), "padded")
+        .when(uid.rlike(r"\A[0-9]+\z"), "numeric")
         .otherwise("other")
     )
 
@@ -230,7 +230,7 @@ FROM r, c GROUP BY 1
 
 
 def _normalized(text) -> F.Column:
-    return F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(text, r"(?U)\A\s+|\s+\z", ""))
 
 
 def unknown_action_values(spark: SparkSession, tables_dir: str) -> DataFrame:
