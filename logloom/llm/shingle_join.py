@@ -11,10 +11,11 @@ band's largest set. There the chance that two sets of the least accepted
 similarity share no signature is below 1e-10, which is of the order of hash
 collisions. In bands of very small sets each shingle is a partition of its own.
 
-Every candidate pair is then settled on the whole texts by exact counts. Within
-a signature's members the smallest one is tried first. Members that this leaves
-in different components are compared with all others by a sketch that can't
-exceed the true difference, nearest first, until no candidate is left.
+Every candidate pair is then settled on the whole texts by exact counts, unless
+a sketch of both sets shows that they differ too much. Within a signature's
+members the smallest one is tried first. Members that this leaves in different
+components are compared with all others, nearest sketches first, until no
+candidate is left.
 
 A null or empty text has no shingles and is alone. Copies share one class and
 need no candidates. Other columns are not read.
@@ -37,7 +38,7 @@ SHINGLE_WORDS = 5
 GROUPS = 20
 BAND_ELEMENTS = 96
 SINGLETON_LIMIT = 32
-SKETCH_BITS = 512
+SKETCH_BITS = 2048
 #: Largest differing sets for which the signatures of the whole domain are certain.
 CERTAIN_DIFFERENCE = 2 * GROUPS - 1
 
@@ -65,54 +66,53 @@ def bands(size: int, similarity: float) -> range:
     return range(max(0, math.ceil((place - 3) / 2 - 1e-9)), math.floor(place / 2 + 1e-9) + 1)
 
 
-def band_signatures(shingles: np.ndarray, band: int, similarity: float) -> tuple[np.ndarray, np.ndarray, int]:
-    """Signatures, sketch and number of the shingles that band ``band`` looks at.
-
-    The sketch holds the parity of the shingles falling on each of its bits, so
-    two sketches differ in no more bits than their sets differ in shingles.
-    """
+def band_signatures(shingles: np.ndarray, band: int, similarity: float) -> np.ndarray:
+    """The signatures of a set in size band ``band``."""
     largest = similarity ** -(2 * band + 3)
-    if 2 * largest * (1 - similarity) / (1 + similarity) > CERTAIN_DIFFERENCE:
-        limit = np.uint64(BAND_ELEMENTS / largest * 2.0**64)
-        shingles = shingles[:np.searchsorted(shingles, limit)]
+    if _differences(similarity, 2 * largest) > CERTAIN_DIFFERENCE:
+        shingles = shingles[:np.searchsorted(shingles, np.uint64(BAND_ELEMENTS / largest * 2.0**64))]
     keys = mix(shingles + np.uint64(band + 1))
-    parity = np.bincount((keys >> np.uint64(32)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
-    sketch = np.packbits(parity.astype(np.uint8)).view(np.int64)
     if largest <= SINGLETON_LIMIT:
-        return keys, sketch, len(keys)
+        return keys
     sums = np.zeros(GROUPS * 3, np.uint64)
     np.add.at(sums, ((keys & np.uint64(0xFFFFFFFF)) * np.uint64(GROUPS * 3) >> np.uint64(32)).astype(np.int64), keys)
     sums = sums.reshape(GROUPS, 3)
     other = np.roll(sums, -1, axis=1)
     signatures = mix(sums * _SEEDS[0] + other * _SEEDS[1] + _SEEDS[2] + np.uint64(band))
-    return signatures[(sums != 0) | (other != 0)], sketch, len(keys)
+    return signatures[(sums != 0) | (other != 0)]
+
+
+def _differences(similarity: float, total):
+    """The most by which two similar sets can differ, of ``total`` shingles in both."""
+    return total * (1 - similarity) / (1 + similarity)
 
 
 def describe_sets(docs: DataFrame, similarity: float) -> DataFrame:
-    """For each document: set size, a fingerprint of the set, and its signatures by band."""
+    """For each document: set size, a fingerprint of the set, its signatures in all its bands, and a sketch.
+
+    The sketch holds the parity of the number of shingles that fall on each bit.
+    """
     def run(batches):
         for batch in batches:
-            sizes, prints, entries, bounds = [], [], [], [0]
+            sizes, prints, signatures, sketches = [], [], [], []
             for shingles in shingle_sets(batch.column(1)):
                 sizes.append(len(shingles))
                 prints.append([int(x) for x in (shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64))])
-                for band in bands(len(shingles), similarity) if len(shingles) else ():
-                    entries.append((band, *band_signatures(shingles, band, similarity)))
-                bounds.append(len(entries))
-            lists = lambda parts: pa.ListArray.from_arrays(
-                pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()),
-                pa.array(np.concatenate([np.zeros(0, np.int64), *(p.view(np.int64) for p in parts)])))
-            found = pa.StructArray.from_arrays(
-                [pa.array([e[0] for e in entries], pa.int32()), lists([e[1] for e in entries]), lists([e[2] for e in entries]),
-                 pa.array([e[3] for e in entries], pa.int64())], ["band", "signatures", "sketch", "n_seen"])
+                own = [band_signatures(shingles, band, similarity) for band in (bands(len(shingles), similarity) if len(shingles) else ())]
+                signatures.append(np.concatenate([*own, np.zeros(0, np.uint64)]))
+                parity = np.bincount((mix(shingles) >> np.uint64(53)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                sketches.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
             both = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(both[:, 0]), pa.array(both[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), found)],
-                ["doc_id", "n_shingles", "print1", "print2", "bands"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(both[:, 0]), pa.array(both[:, 1]), _lists(signatures), _lists(sketches)],
+                ["doc_id", "n_shingles", "print1", "print2", "signatures", "sketch"])
+
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, print1 long, print2 long, signatures array<long>, sketch array<long>")
+
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, print1 long, print2 long, "
-                                "bands array<struct<band int, signatures array<long>, sketch array<long>, n_seen long>>")
+def _lists(parts: list[np.ndarray]) -> pa.Array:
+    bounds = pa.array(np.cumsum([0, *map(len, parts)]), pa.int32())
+    return pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0, np.int64), *(p.view(np.int64) for p in parts)])))
 
 
 def confirm_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -132,72 +132,71 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataF
                 keep.append(shared >= similarity * (len(both) - shared) - 1e-9)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-documents")
+    if nodes.isEmpty():
+        return pairs
+    docs = stored(docs.join(nodes, "doc_id", "left_semi"), "paired-texts")
     texts = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     others = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(texts, "a").join(others, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _differences(similarity: float, total):
-    """The most by which two similar sets can differ, of ``total`` shingles in both."""
-    return total * (1 - similarity) / (1 + similarity)
+def allowed_distance(total, similarity: float, power, root, least):
+    """The most sketch bits in which two similar sets of ``total`` shingles in both can differ.
+
+    That is never more than the shingles in which they differ. For large sets,
+    where shingles meet on the same bits, it is also less than 7 standard
+    deviations above the mean. ``power``, ``root`` and ``least`` are those of
+    numpy or of Spark, so that both take the same bound.
+    """
+    most, m = _differences(similarity, total), SKETCH_BITS
+    one, two = power(1 - 2 / m, most), power(1 - 4 / m, most)
+    variance = m / 4 * (1 - one * one) + m * (m - 1) / 4 * (two - one * one)
+    return least(most + 1e-6, m / 2 * (1 - one) + 7 * root(variance + 1e-6))
 
 
-def _allowed(seen, whole, similarity: float):
-    """Sketch bits in which similar sets may differ; a margin of 7 deviations where only a part is seen."""
-    mean = _differences(similarity, seen)
-    return np.where(whole, mean, mean + 7 * np.sqrt(mean) + 4)
+def possible_stars(star: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (node, hub) of ``star`` that sizes and sketches allow, as (a, b)."""
+    one = sketches.select("node", F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a"))
+    two = sketches.select(F.col("node").alias("hub"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))
+    distance = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    most = allowed_distance(F.col("n_a") + F.col("n_b"), similarity, lambda base, x: F.pow(F.lit(base), x), F.sqrt, F.least)
+    sizes = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")
+    return star.join(one, "node").join(two, "hub").where(sizes & (distance <= most)).select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
 
-def nearest_candidates(members: DataFrame, similarity: float, first: int, last: int) -> DataFrame:
-    """Pairs (a, b) of different components under one signature that the sketches allow.
+def nearest_candidates(members: DataFrame, similarity: float, first: int, last: int | None) -> DataFrame:
+    """Pairs (a, b, rank) of different components under one signature that the sketches allow.
 
-    ``members`` has signature, node, component, band, n_shingles, n_seen and
-    sketch. Each node's possible partners are ranked by sketch distance; ranks
-    ``first`` to ``last`` (exclusive) are returned.
+    ``members`` has signature, node, component, n_shingles and sketch. Each
+    node's possible partners are ranked by sketch distance, and those from rank
+    ``first`` to ``last`` (exclusive; to the end if None) are returned. Nodes of
+    a signature's commonest component need not look for partners: the others do.
     """
-    def pairs_of(group: dict) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(group["node"], kind="stable")
-        group = {k: v[order] for k, v in group.items()}
-        left, right = [], []
-        for start in range(0, len(order), 256):
-            rows = slice(start, start + 256)
-            distance = np.bitwise_count(group["sketch"][rows, None] ^ group["sketch"][None]).sum(axis=2, dtype=np.int64)
-            seen = group["n_seen"][rows, None] + group["n_seen"][None]
-            whole = seen == group["n_shingles"][rows, None] + group["n_shingles"][None]
-            sizes = np.minimum(group["n_shingles"][rows, None], group["n_shingles"][None]) >= similarity * np.maximum(group["n_shingles"][rows, None], group["n_shingles"][None])
-            possible = (distance <= _allowed(seen, whole, similarity)) & sizes & (group["node"][rows, None] != group["node"][None])
-            ranks = np.argsort(np.where(possible, distance, 1 << 30), axis=1, kind="stable")[:, first:last]
-            at = np.arange(len(ranks))[:, None]
-            chosen = possible[at, ranks] & (group["component"][rows, None] != group["component"][ranks])
-            i, j = np.nonzero(chosen)
-            left.append(group["node"][rows][i])
-            right.append(group["node"][ranks[i, j]])
-        return np.concatenate(left), np.concatenate(right)
-
     def run(table):
-        group = {k: table.column(k).to_numpy() for k in ("node", "component", "n_shingles", "n_seen")}
-        group["sketch"] = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-        a, b = pairs_of(group)
-        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
-
-    return members.groupBy("signature").applyInArrow(run, "a long, b long").distinct()
-
-
-def _sketch_filter(star: DataFrame, entries: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (node, hub, band) of ``star`` that the sketches of both sets allow, as (a, b)."""
-    columns = ("n_shingles", "n_seen", "sketch")
-    one = entries.select("node", "band", *(F.col(c).alias(f"{c}_a") for c in columns))
-    two = entries.select(F.col("node").alias("hub"), "band", *(F.col(c).alias(f"{c}_b") for c in columns))
-    seen = F.col("n_seen_a") + F.col("n_seen_b")
-    mean = _differences(similarity, seen)
-    margin = F.when(seen == F.col("n_shingles_a") + F.col("n_shingles_b"), 0).otherwise(7 * F.sqrt(mean) + 4)
-    distance = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
-    sizes = F.least("n_shingles_a", "n_shingles_b") >= similarity * F.greatest("n_shingles_a", "n_shingles_b")
-    return (star.join(one, ["node", "band"]).join(two, ["hub", "band"])
-            .where(sizes & (distance <= mean + margin)).select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
-
-
-def _unsettled(members: DataFrame, components: DataFrame, entries: DataFrame) -> DataFrame:
+        table = table.sort_by("node")
+        node, component, n = (table.column(k).to_numpy() for k in ("node", "component", "n_shingles"))
+        sketch = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        names, counts = np.unique(component, return_counts=True)
+        seekers = np.flatnonzero(component != names[counts.argmax()])
+        found = [np.zeros((3, 0), np.int64)]
+        step = max(1, (1 << 22) // sketch.size)
+        for rows in (seekers[i:i + step] for i in range(0, len(seekers), step)):
+            distance = np.bitwise_count(sketch[rows, None] ^ sketch[None]).sum(axis=2, dtype=np.int64)
+            most = allowed_distance(n[rows, None] + n[None], similarity, np.power, np.sqrt, np.minimum)
+            possible = (distance <= most) & (node[rows, None] != node[None])
+            possible &= np.minimum(n[rows, None], n[None]) >= similarity * np.maximum(n[rows, None], n[None])
+            ranked = np.argsort(np.where(possible, distance, SKETCH_BITS + 1), axis=1, kind="stable")[:, first:last]
+            i, rank = np.nonzero(np.take_along_axis(possible, ranked, 1) & (component[rows, None] != component[ranked]))
+            a, b = node[rows[i]], node[ranked[i, rank]]
+            found.append(np.stack([np.maximum(a, b), np.minimum(a, b), rank + first]))
+        a, b, rank = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b, "rank": rank})
+
+    return members.groupBy("signature").applyInArrow(run, "a long, b long, rank long").groupBy("a", "b").agg(F.min("rank").alias("rank"))
+
+
+def _unsettled(members: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
     """Members of the signatures that hold three sets or more in different components.
 
     (Of two sets, one is the hub that the other was compared with.) Signatures
@@ -205,16 +204,16 @@ def _unsettled(members: DataFrame, components: DataFrame, entries: DataFrame) ->
     """
     labelled = stored(
         members.join(components.withColumnRenamed("component", "known"), "node", "left")
-        .select("signature", "node", "band", F.coalesce("known", "node").alias("component")), "labelled-members")
-    open_ = (labelled.groupBy("signature", "band")
+        .select("signature", "node", F.coalesce("known", "node").alias("component")), "labelled-members")
+    open_ = (labelled.groupBy("signature")
              .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
                   F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("all"))
-             .where("n > 2 and low < high").groupBy("band", "n", "all").agg(F.min("signature").alias("signature")))
-    return labelled.join(stored(open_.select("signature", "band"), "open-signatures"), ["signature", "band"]).join(entries, ["node", "band"])
+             .where("n > 2 and low < high").groupBy("n", "all").agg(F.min("signature").alias("signature")))
+    return labelled.join(stored(open_.select("signature"), "open-signatures"), "signature").join(sketches, "node")
 
 
-#: Ranks of possible partners tried in turn; the last range has no end, so that none is left out.
-PARTNER_RANKS = ((0, 8), (8, 128), (128, None))
+#: Possible partners that each set tries before all the others.
+NEAREST = 8
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -231,25 +230,27 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
     usable = sets.where("n_shingles > 0 and doc_id is not null")
     classes = stored(usable.groupBy(*prints).agg(F.min("doc_id").alias("node")), "distinct-sets")
     copies = stored(usable.select("doc_id", *prints).join(classes, prints).where("doc_id <> node").select("doc_id"), "copies")
-    entries = (usable.join(copies, "doc_id", "left_anti")
-               .select(F.col("doc_id").alias("node"), "n_shingles", F.explode("bands").alias("e")))
-    signed = entries.select("node", "e.band", F.explode("e.signatures").alias("signature"))
+    signed = (usable.join(copies, "doc_id", "left_anti")
+              .select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature")))
     hubs = stored(signed.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
                   .where("hub < other").drop("other"), "shared-signatures")
     members = stored(signed.join(hubs, "signature"), "signature-members")
-    nodes = stored(members.select("node").distinct(), "candidates")
-    entries = stored(entries.select("node", "n_shingles", "e.band", "e.n_seen", "e.sketch").join(nodes, "node", "left_semi"), "sketches")
-    texts = stored(docs.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), "candidate-texts")
+    nodes = stored(members.select(F.col("node").alias("doc_id")).distinct(), "candidates")
+    sketches = stored(usable.select("doc_id", "n_shingles", "sketch").join(nodes, "doc_id", "left_semi").withColumnRenamed("doc_id", "node"), "sketches")
 
-    star = members.where("node <> hub").select("node", "hub", "band").distinct()
-    links = stored(confirm_links(_sketch_filter(star, entries, similarity), texts, similarity), "links")
+    star = members.where("node <> hub").select("node", "hub").distinct()
+    stars = stored(possible_stars(star, sketches, similarity), "possible-stars")
+    links = stored(confirm_links(stars, docs, similarity), "links")
     components = stored(connected_components(links), "components")
-    for first, last in PARTNER_RANKS:
-        open_ = _unsettled(members, components, entries)
-        more = stored(confirm_links(nearest_candidates(open_, similarity, first, last), texts, similarity), "links")
+    for first, last in ((0, NEAREST + 1), (NEAREST, None)):
+        open_ = _unsettled(members, components, sketches)
+        pairs = stored(nearest_candidates(open_, similarity, first, last), "candidate-pairs")
+        more = stored(confirm_links(pairs.select("a", "b"), docs, similarity), "links")
         if not more.isEmpty():
             links = links.union(more)
             components = stored(connected_components(links), "components")
+        if pairs.where(F.col("rank") >= NEAREST).isEmpty():
+            break
 
     named = stored(classes.join(components, "node", "left")
                    .select(*prints, F.coalesce("component", "node").alias("component")), "named-sets")
