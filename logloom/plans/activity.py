@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.operators.catalog import create_database, register_table, sql_query
-from logloom.operators.ordered import asof_latest, time_bucket
 from logloom.schema import LOG_SCHEMA, PURCHASE, VIEW
 from logloom.session import use_utc
 from logloom.sources.tables import read_stored_logs, table_path
@@ -47,11 +46,14 @@ GROUP BY to_date(event_time), action
 """
 
 
-def stored_log_table(spark: SparkSession, tables_dir: str) -> str:
-    """Declare the stored log folder as an external table (no copy) and return its name."""
+def stored_log_table(spark: SparkSession, tables_dir: str, reload: bool = False) -> str:
+    """Declare the stored log folder as an external table (no copy) and return its name.
+
+    A version that compaction or dedup wrote stays in place unless ``reload`` is set.
+    """
     use_utc(spark)
     create_database(spark, STORED_LOG_TABLE.split(".")[0])
-    register_table(spark, STORED_LOG_TABLE, table_path(tables_dir, "log_archive"), LOG_SCHEMA)
+    register_table(spark, STORED_LOG_TABLE, table_path(tables_dir, "log_archive"), LOG_SCHEMA, reload=reload)
     return STORED_LOG_TABLE
 
 
@@ -201,22 +203,19 @@ def purchases_after_view(logs: DataFrame, within: dt.timedelta = dt.timedelta(da
     """Purchase rows preceded by a view of the same user within ``within``, ends included.
 
     Rather than pairing every purchase with every view of its user (quadratic
-    for a busy user), each purchase is matched to the latest view at or before
-    it, by an as-of join that is balanced by hour; it qualifies when that view
-    is recent enough. Repeated purchase rows are kept.
+    for a busy user), each purchase looks at the latest view at or before it.
+    Rows are counted per user and second first, so that a busy user's window
+    holds at most one row per second. Repeated purchase rows are kept.
     """
-    base = logs.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    buys = base.where(F.col("action") == PURCHASE).select("user_id", "event_time")
-    views = base.where(F.col("action") == VIEW).select(
-        "user_id", F.col("event_time").alias("view_time")
-    )
-    matched = asof_latest(
-        buys, views, by=["user_id"], left_on="event_time", right_on="view_time",
-        payload=["view_time"], bucket_of=time_bucket, out="last_view",
+    seconds = logs.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & F.col("action").isin(PURCHASE, VIEW)).groupBy(
+        "user_id", "event_time").agg(
+        F.count(F.when(F.col("action") == PURCHASE, 1)).alias("bought"),
+        F.max(F.when(F.col("action") == VIEW, F.col("event_time"))).alias("viewed"),
     )
-    return matched.where(
-        F.col("last_view.view_time") >= F.col("event_time") - F.lit(within)
-    ).select("user_id", "event_time")
+    last_view = F.max("viewed").over(Window.partitionBy("user_id").orderBy("event_time"))
+    matched = seconds.withColumn("last_view", last_view).where(
+        (F.col("bought") > 0) & (F.col("last_view") >= F.col("event_time") - F.lit(within)))
+    return matched.select("user_id", "event_time", F.explode(F.sequence(F.lit(1).cast("long"), "bought"))).drop("col")
 
 
 def view_before_purcharse(spark: SparkSession, tables_dir: str) -> DataFrame:

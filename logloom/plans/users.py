@@ -1,20 +1,18 @@
 """User journeys over the stored log table: sessions, sequences, cohorts, funnels.
 
 Rows with a null user_id or event_time belong to no journey and are ignored.
-Ordered per-user work goes through the bucketed operators of
-``logloom.operators.ordered`` so that one very active user cannot pin a task.
+Ordered per-user work counts equal rows first. Stored times are whole seconds, so
+the window of a very active user grows with the time covered, not with their events.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from logloom.operators.ordered import asof_latest, time_bucket, with_previous
 from logloom.plans.activity import event_date
 from logloom.schema import CLICK, PURCHASE, VIEW
 from logloom.session import cut_lineage
@@ -29,27 +27,17 @@ def journey_rows(logs: DataFrame) -> DataFrame:
 
 # -- sessions ------------------------------------------------------------------
 
-def tag_sessions(events: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
-    """Each event with ``session_start``: per user, a new session starts after more than ``gap``.
+def tag_sessions(rows: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
+    """``rows`` with ``session_start``: per user, a new session starts after more than ``gap``.
 
-    Each event finds its predecessor (bucketed lag), the events after a long
-    gap start sessions, and every event joins the latest session start at or
-    before it (bucketed as-of join). Extra columns of ``events`` ride along.
+    One window per user. Callers group repeated rows first: stored times are whole
+    seconds, so a user then has a few rows per second, however many events they sent.
     """
-    ev = events.select("user_id", "event_time")
-    with_prev = with_previous(
-        ev, key=["user_id"], order=["event_time"], carry=["event_time"],
-        bucket=time_bucket(F.col("event_time")),
-    )
-    starts = with_prev.where(
-        F.col("prev_event_time").isNull()
-        | (F.col("event_time") > F.col("prev_event_time") + F.lit(gap))
-    ).select("user_id", F.col("event_time").alias("session_start")).distinct()
-    tagged = asof_latest(
-        events, starts, by=["user_id"], left_on="event_time", right_on="session_start",
-        payload=["session_start"], bucket_of=time_bucket, out="s",
-    )
-    return tagged.withColumn("session_start", F.col("s.session_start")).drop("s")
+    order = Window.partitionBy("user_id").orderBy("event_time")
+    before = F.lag("event_time").over(order)
+    starts = before.isNull() | (F.col("event_time") > before + F.lit(gap))
+    marked = rows.withColumn("session_start", F.when(starts, F.col("event_time")))
+    return marked.withColumn("session_start", F.max("session_start").over(order))
 
 
 def sessionize(events: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
@@ -58,9 +46,9 @@ def sessionize(events: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
     Returns one row per session: user_id, session_start, session_end (last
     event time), n_events.
     """
-    tagged = tag_sessions(events.select("user_id", "event_time"), gap)
-    return tagged.groupBy("user_id", "session_start").agg(
-        F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("n_events")
+    seconds = events.groupBy("user_id", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    return tag_sessions(seconds, gap).groupBy("user_id", "session_start").agg(
+        F.max("event_time").alias("session_end"), F.sum("n").alias("n_events")
     )
 
 
@@ -109,20 +97,18 @@ def transitions(logs: DataFrame) -> DataFrame:
     """Counts of one action directly following another in each user's sequence.
 
     A user's rows are ordered by event_time, then action in byte order; each
-    consecutive pair is one transition, however long the gap.
+    consecutive pair is one transition, however long the gap. Equal rows are
+    counted first: ``n`` of them follow each other ``n - 1`` times.
     """
-    rows = journey_rows(logs).where(F.col("action").isNotNull()).select(
-        "user_id", "event_time", "action"
-    )
-    paired = with_previous(
-        rows, key=["user_id"], order=["event_time", "action"], carry=["action"],
-        bucket=time_bucket(F.col("event_time")),
-    )
-    return (
-        paired.where(F.col("prev_action").isNotNull())
-        .groupBy(F.col("prev_action").alias("from_action"), F.col("action").alias("to_action"))
-        .agg(F.count(F.lit(1)).alias("n_transitions"))
-    )
+    steps = journey_rows(logs).where(F.col("action").isNotNull()).groupBy(
+        "user_id", "event_time", "action").agg(F.count(F.lit(1)).alias("n"))
+    before = F.lag("action").over(Window.partitionBy("user_id").orderBy("event_time", "action"))
+    moves = steps.select("action", "n", before.alias("before")).select(F.explode(F.array(
+        F.struct(F.col("before").alias("from_action"), F.col("action").alias("to_action"), F.lit(1).cast("long").alias("n")),
+        F.struct(F.col("action").alias("from_action"), F.col("action").alias("to_action"), (F.col("n") - 1).alias("n")),
+    )).alias("move")).select("move.*")
+    return moves.where(F.col("from_action").isNotNull() & (F.col("n") > 0)).groupBy(
+        "from_action", "to_action").agg(F.sum("n").alias("n_transitions"))
 
 
 def action_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,70 +126,37 @@ FROM p WHERE prev IS NOT NULL GROUP BY 1, 2
 
 DAMPING = 0.85
 
-# Largest action vocabulary whose transition matrix is solved on the driver
-# (a dense k x k matrix, 2000^2 doubles = 32 MB); beyond it the chain is
-# iterated as distributed joins.
-MAX_DRIVER_ACTIONS = 2000
+# What the scores may leave out of the chain's infinite sum, relative to the whole.
+TOLERANCE = 1e-13
 
 
 def stationary_scores(counts: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Damped stationary distribution of the chain given by transition counts.
 
     score(b) = (1 - d) / k + d * sum_a score(a) P(a, b), summing to one, where an
-    action without outgoing transitions moves uniformly. The chain has one row
-    per action pair, not per event; when its vocabulary is small enough (checked
-    first) it is solved exactly on the driver, else by distributed power iteration.
+    action without outgoing transitions moves uniformly. Up to its scale, this is
+    the sum over all walks, each weighted by its probability and d per step. A
+    null action that leads to every action and to itself starts the walks, so
+    squaring the table of steps doubles the length of the walks it sums up. The
+    number of passes follows from ``damping`` alone. The table has one row per
+    pair of actions at most, whatever the number of events.
     """
-    spark = counts.sparkSession
-    # One row per action pair: materialised once, then counted and read.
+    # One row per action pair: materialised once, then read several times.
     counts = cut_lineage(counts)
-    actions = counts.select(F.col("from_action").alias("action")).union(
-        counts.select(F.col("to_action").alias("action"))
-    ).distinct()
-    k = actions.count()
-    schema = StructType([StructField("action", StringType()), StructField("score", DoubleType())])
-    if k == 0:
-        return spark.createDataFrame([], schema)
-    if k <= MAX_DRIVER_ACTIONS:
-        names = sorted(r.action for r in actions.collect())
-        index = {a: i for i, a in enumerate(names)}
-        n = np.zeros((k, k))
-        for r in counts.collect():
-            n[index[r.from_action], index[r.to_action]] += r.n_transitions
-        out = n.sum(axis=1, keepdims=True)
-        p = np.where(out > 0, n / np.where(out > 0, out, 1), 1.0 / k)
-        # (I - d P^T) s = (1 - d) / k  has the unique solution summing to one.
-        s = np.linalg.solve(np.eye(k) - damping * p.T, np.full(k, (1 - damping) / k))
-        s = s / s.sum()
-        return spark.createDataFrame([(a, float(s[i])) for a, i in index.items()], schema)
-    return _stationary_distributed(counts, actions, k, damping)
-
-
-def _stationary_distributed(counts, actions, k, damping, iterations=200, tol=1e-12):
     out = counts.groupBy("from_action").agg(F.sum("n_transitions").alias("n_out"))
-    probs = cut_lineage(counts.join(out, "from_action").select(
-        "from_action", "to_action", (F.col("n_transitions") / F.col("n_out")).alias("p")
-    ))
-    sinks = actions.join(out, actions.action == out.from_action, "left_anti")
-    score = actions.select("action", F.lit(1.0 / k).alias("score"))
-    for i in range(iterations):
-        flow = score.join(probs, score.action == probs.from_action).groupBy("to_action").agg(
-            F.sum(F.col("score") * F.col("p")).alias("flow")
-        )
-        sink_mass = score.join(sinks, "action", "left_semi").select(F.sum("score")).scalar()
-        new = actions.join(flow, actions.action == flow.to_action, "left").select(
-            "action",
-            (F.lit((1 - damping) / k) + F.lit(damping) * (F.coalesce("flow", F.lit(0.0))
-             + F.coalesce(sink_mass, F.lit(0.0)) / k)).alias("score"),
-        )
-        new = cut_lineage(new)
-        delta = new.join(score.withColumnRenamed("score", "old"), "action").select(
-            F.max(F.abs(F.col("score") - F.col("old")))
-        ).first()[0]
-        score = new
-        if delta is not None and delta < tol:
-            break
-    return score
+    moves = counts.join(out, "from_action").select(
+        F.col("from_action").alias("a"), F.col("to_action").alias("b"),
+        (F.lit(damping) * F.col("n_transitions") / F.col("n_out")).alias("p"))
+    actions = counts.select(F.explode(F.array("from_action", "to_action", F.lit(None))).alias("b")).distinct()
+    walks = moves.union(actions.select(F.lit(None).cast("string"), "b", F.lit(1.0)))
+    longest = math.log(TOLERANCE * (1 - damping)) / math.log(damping)
+    for _ in range(math.ceil(math.log2(longest))):
+        walks = cut_lineage(walks)
+        then = walks.select(F.col("a").alias("via"), F.col("b").alias("to"), F.col("p").alias("q"))
+        walks = walks.join(then, walks.b.eqNullSafe(then.via)).groupBy("a", F.col("to").alias("b")).agg(
+            F.sum(F.col("p") * F.col("q")).alias("p"))
+    reached = cut_lineage(walks.where("a is null and b is not null"))
+    return reached.select(F.col("b").alias("action"), (F.col("p") / reached.select(F.sum("p")).scalar()).alias("score"))
 
 
 def action_chain_stationary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,16 +294,17 @@ def session_device_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from logloom.plans.approx import BROWSER_RULES, OS_RULES, family_of
 
-    rows = journey_rows(read_stored_logs(spark, tables_dir)).select("user_id", "event_time", "device")
+    rows = journey_rows(read_stored_logs(spark, tables_dir)).groupBy(
+        "user_id", "event_time", "device").agg(F.count(F.lit(1)).alias("n"))
     tagged = tag_sessions(rows)
     d = F.col("device")
     fam = tagged.select(
-        "user_id", "session_start", "event_time", "device",
+        "user_id", "session_start", "n", "device",
         F.when(d.isNotNull(), family_of(d, BROWSER_RULES)).alias("browser"),
         F.when(d.isNotNull(), family_of(d, OS_RULES)).alias("os"),
     )
     return fam.groupBy("user_id", "session_start").agg(
-        F.count(F.lit(1)).alias("n_events"),
+        F.sum("n").alias("n_events"),
         F.countDistinct("device").alias("n_devices"),
         F.array_sort(F.collect_set("browser")).alias("browser_families"),
         F.array_sort(F.collect_set("os")).alias("os_families"),

@@ -102,39 +102,34 @@ def test_transitions_match_brute_force(spark):
 
 
 def test_stationary_scores_solve_the_chain(spark):
-    from logloom.plans.users import _stationary_distributed, stationary_scores
+    import numpy as np
 
+    from logloom.plans.users import stationary_scores
+
+    names = ["click", "purcharse", "view", "error"]
+    # "purcharse" has no outgoing transition, so it moves uniformly; nothing leads to "error".
+    n = np.array([[0, 1, 2, 0], [0, 0, 0, 0], [5, 0, 3, 0], [0, 0, 1, 0]], float)
     counts = spark.createDataFrame(
-        [("view", "click", 5), ("click", "view", 2), ("click", "purcharse", 1), ("view", "view", 3)],
-        "from_action string, to_action string, n_transitions long",
-    )
-    exact = {r.action: r.score for r in stationary_scores(counts).collect()}
-    assert abs(sum(exact.values()) - 1) < 1e-12
-    # "purcharse" has no outgoing transition, so it moves uniformly.
-    actions = counts.select(F.col("from_action").alias("action")).union(
-        counts.select(F.col("to_action").alias("action"))).distinct()
-    iterated = {r.action: r.score for r in _stationary_distributed(counts, actions, 3, 0.85, tol=1e-13).collect()}
-    for a, s in exact.items():
-        assert abs(iterated[a] - s) < 1e-9
-    k, d = 3, 0.85
-    p = {("view", "click"): 5 / 8, ("view", "view"): 3 / 8, ("click", "view"): 2 / 3,
-         ("click", "purcharse"): 1 / 3}
-    for b in exact:
-        flow = sum(exact[a] * p.get((a, b), 0) for a in exact if a != "purcharse")
-        flow += exact["purcharse"] / k
-        assert abs(exact[b] - ((1 - d) / k + d * flow)) < 1e-12
-
-
-def test_ordered_work_is_partitioned_by_key_and_bucket(spark):
-    """Rows are shuffled by (key, time bucket): a hot key spreads over its buckets.
-
-    Only the per-bucket summary (one row per key and bucket) is partitioned by
-    key alone.
-    """
-    logs = spark.createDataFrame(make_rows(), LOG_SCHEMA)
-    plan = transitions(logs)._jdf.queryExecution().executedPlan().toString()
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line]
-    assert any("__b" in line for line in exchanges)
+        [(names[i], names[j], int(n[i, j])) for i, j in zip(*n.nonzero())], "from_action string, to_action string, n_transitions long")
+    sums = n.sum(axis=1, keepdims=True)
+    p = np.where(sums > 0, n / np.maximum(sums, 1), 1 / 4)
+    for damping in (0.85, 0.5):
+        want = np.linalg.solve(np.eye(4) - damping * p.T, np.full(4, (1 - damping) / 4))
+        got = {r.action: r.score for r in stationary_scores(counts, damping).collect()}
+        assert set(got) == set(names) and all(abs(got[a] - w) < 1e-12 for a, w in zip(names, want))
+    assert stationary_scores(counts.limit(0)).count() == 0
+
+
+def test_a_users_window_reads_counted_rows(spark):
+    """Equal rows of a very active user are counted before their window, which sees few rows."""
+    start = dt.datetime(2026, 3, 2)
+    # Made-up events of one user: 5000 rows in 10 seconds.
+    rows = [(start + dt.timedelta(seconds=i % 10), "u", "view" if i % 2 else "click", None, None) for i in range(5000)]
+    logs = spark.createDataFrame(rows, LOG_SCHEMA)
+    assert [(r.n_events, r.session_end - r.session_start) for r in sessionize(logs).collect()] == [(5000, dt.timedelta(seconds=9))]
+    assert sum(r.n_transitions for r in transitions(logs).collect()) == 4999
+    plan = transitions(logs)._jdf.queryExecution().executedPlan().toString().split("Window [", 1)[1]
+    assert "HashAggregate" in plan and plan.count("Exchange hashpartitioning") == 2
 
 
 def test_session_device_mix_matches_brute_force(spark, tmp_path):
