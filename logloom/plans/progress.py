@@ -2,11 +2,7 @@
 
 ``ingest_commits`` holds one row per planned micro-batch and topic partition:
 the offset range [start_offset, end_offset) it reads and when it committed.
-Ranges of one checkpoint and partition follow each other without overlap, as a
-streaming query plans them, so each record falls in at most one batch of a
-checkpoint; finding it is an as-of join on offset (the batch with the greatest
-start at or below the record), balanced by offset range rather than a join on
-the handful of partition numbers.
+A record belongs to every batch whose range holds its offset; ranges may overlap.
 """
 
 from __future__ import annotations
@@ -17,11 +13,9 @@ from pyspark.sql import functions as F
 from logloom.functions.decode import decode_logs
 from logloom.functions.payload import is_single_json_object
 from logloom.functions.decode import payload_text
-from logloom.operators.joins import broadcast_if_small
-from logloom.operators.ordered import asof_latest, offset_bucket
+from logloom.operators.ordered import offset_bucket
 from logloom.plans.topic import read_envelopes
 from logloom.sources.tables import read_table
-from logloom.session import cut_lineage
 from logloom.sources.topics import RECORD_KEY, distinct_records
 
 PART = ["topic", "partition"]
@@ -32,44 +26,31 @@ def read_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ingest_commits")
 
 
-def locate_batches(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """For each record and each checkpoint reading its partition, the batch covering it.
+def locate_batches(records: DataFrame, commits: DataFrame, how: str = "inner") -> DataFrame:
+    """Each record with every batch whose offset range holds it.
 
     Returns the record's columns plus checkpoint, batch_id, committed_at and the
-    batch's range; records outside every batch of a checkpoint are dropped.
+    batch's range; with ``how="left"`` records outside all ranges come back with
+    nulls. A range is listed once per bucket of offsets that it touches, so the
+    join is on (topic, partition, bucket) and not on a handful of partitions.
     """
-    readers = broadcast_if_small(commits.select(*BATCH).distinct())
-    per_reader = records.join(readers, PART)
-    ranges = commits.select(
-        *BATCH, "start_offset", "end_offset", "batch_id", "committed_at", "planned_at"
-    )
-    located = asof_latest(
-        per_reader, ranges, by=BATCH, left_on="offset", right_on="start_offset",
-        payload=["start_offset", "end_offset", "batch_id", "committed_at", "planned_at"],
-        bucket_of=offset_bucket, out="b",
-    )
-    return located.where(F.col("offset") < F.col("b.end_offset")).select(
-        *[c for c in per_reader.columns],
-        F.col("b.batch_id").alias("batch_id"),
-        F.col("b.start_offset").alias("start_offset"),
-        F.col("b.end_offset").alias("end_offset"),
-        F.col("b.committed_at").alias("committed_at"),
+    ranges = commits.where("start_offset < end_offset").select(
+        F.col("topic").alias("of_topic"), F.col("partition").alias("of_partition"),
+        "checkpoint", "batch_id", "start_offset", "end_offset", "committed_at",
+        F.explode(F.sequence(offset_bucket(F.col("start_offset")), offset_bucket(F.col("end_offset") - 1))).alias("bucket"),
     )
+    holds = ((F.col("topic") == F.col("of_topic")) & (F.col("partition") == F.col("of_partition"))
+             & (offset_bucket(F.col("offset")) == F.col("bucket"))
+             & (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset")))
+    return records.join(ranges, holds, how).drop("of_topic", "of_partition", "bucket")
 
 
 def batch_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every retained record with the micro-batch(es) that read it, or nulls if none did."""
     records = distinct_records(read_envelopes(spark, tables_dir), columns=[])
-    located = locate_batches(records, read_commits(spark, tables_dir)).select(
-        *RECORD_KEY, "checkpoint", "batch_id", F.col("committed_at").isNotNull().alias("committed")
-    )
-    orphans = records.join(located.select(*RECORD_KEY), RECORD_KEY, "left_anti").select(
-        *RECORD_KEY,
-        F.lit(None).cast("string").alias("checkpoint"),
-        F.lit(None).cast("long").alias("batch_id"),
-        F.lit(None).cast("boolean").alias("committed"),
-    )
-    return located.unionByName(orphans)
+    located = locate_batches(records, read_commits(spark, tables_dir), how="left")
+    committed = F.when(F.col("checkpoint").isNotNull(), F.col("committed_at").isNotNull())
+    return located.select(*RECORD_KEY, "checkpoint", "batch_id", committed.alias("committed"))
 
 
 BATCH_LINEAGE_SQL = """
@@ -92,10 +73,6 @@ def ingest_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = distinct_records(
         env.select(*RECORD_KEY, (~is_single_json_object(payload_text("value"))).alias("bad")), ["bad"]
     )
-    # The batch search reads the records twice (in-bucket match and bucket
-    # summary); materialising the narrow (position, flag) rows once spares
-    # parsing every payload twice.
-    records = cut_lineage(records)
     commits = read_commits(spark, tables_dir)
     located = locate_batches(records, commits)
     per_batch = located.groupBy("checkpoint", "batch_id", *PART).agg(
@@ -113,14 +90,9 @@ def ingest_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_uncommitted_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-read from the topic exactly the ranges of batches that never committed."""
     pending = read_commits(spark, tables_dir).where(F.col("committed_at").isNull())
-    # Only records inside some pending range's span can match: filter on the
-    # per-partition span first (one row per partition), then search batches.
-    span = broadcast_if_small(pending.groupBy(*PART).agg(
-        F.min("start_offset").alias("lo"), F.max("end_offset").alias("hi")))
-    env = read_envelopes(spark, tables_dir).join(span, PART).where(
-        (F.col("offset") >= F.col("lo")) & (F.col("offset") < F.col("hi"))).drop("lo", "hi")
-    records = distinct_records(env, columns=["value"])
-    located = locate_batches(records, pending)
+    # Few records are pending, so they are found before copies are removed.
+    located = locate_batches(read_envelopes(spark, tables_dir).select(*RECORD_KEY, "value"), pending).select(
+        *RECORD_KEY, "value", "checkpoint", "batch_id").distinct()
     return decode_logs(located, keep=[*RECORD_KEY, "batch_id"]).select(
         "event_time", "user_id", "action", "device", "location", *RECORD_KEY, "batch_id"
     )
@@ -147,7 +119,7 @@ def resume_points(commits: DataFrame) -> DataFrame:
 
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retained records a restarted ingest reads, and the batch carrying each."""
-    points = broadcast_if_small(resume_points(read_commits(spark, tables_dir)))
+    points = resume_points(read_commits(spark, tables_dir))
     records = distinct_records(read_envelopes(spark, tables_dir), columns=[])
     joined = records.join(points, PART).where(F.col("offset") >= F.col("resume_offset"))
     in_rerun = F.col("rerun") & (F.col("offset") < F.col("rerun_end"))
@@ -180,7 +152,6 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max_by(F.when(F.col("committed_at").isNotNull(), F.col("end_offset")),
                  F.when(F.col("committed_at").isNotNull(), F.col("batch_id"))).alias("committed_offset")
     )
-    committed = broadcast_if_small(committed)
     offsets = read_envelopes(spark, tables_dir).select(*RECORD_KEY).distinct()
     latest = offsets.groupBy(*PART).agg((F.max("offset") + 1).alias("latest_offset"))
     behind = offsets.join(committed, PART).where(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from logloom.functions.decode import decode_logs, epoch_to_timestamp, parse_once, parse_payload, payload_text
 from logloom.functions.payload import payload_keys, string_field, with_defect
-from logloom.operators.joins import broadcast_if_small
 from logloom.operators.ordered import offset_bucket, with_previous
 from logloom.operators.quantiles import nearest_rank_percentiles
 from logloom.schema import LOG_COLUMNS, LOG_TOPIC
@@ -238,7 +237,6 @@ def unknown_action_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = _enabled_generators(spark, tables_dir).select(
         F.explode("actions").alias("known")
     ).distinct()
-    known = broadcast_if_small(known)
     rows = decode_logs(log_records(spark, tables_dir, ["value"])).where(F.col("action").isNotNull())
     counts = rows.groupBy("action").agg(F.count(F.lit(1)).alias("n_records"))
     unknown = counts.join(known, counts.action == known.known, "left_anti")
