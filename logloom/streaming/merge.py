@@ -1,71 +1,22 @@
-"""Tables kept current by merging each micro-batch (upserts without a table format).
-
-A merged table is stored in hash buckets of its key (``bucket=<k>`` folders).
-Each batch is aggregated to one summary row per key, combined with the stored
-rows of the buckets it touches, and those buckets alone are rewritten with a
-dynamic partition overwrite. Summaries combine associatively, so the result
-does not depend on how rows were split into batches or in which order they
-came. Replaying a batch after a crash would count it twice (at least once,
-like the ingest); exactly-once needs the batch's rows to be deduplicated first.
+"""Tables kept current from summaries of each micro-batch, merged when they are read.
+
+Each batch is aggregated to one summary row per key and stored under its own
+number. A batch thus costs only its own rows, and one that is replayed after a
+crash replaces its summary. Summaries combine associatively, so the result does
+not depend on how rows were split into batches or in which order they came.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MERGE_BUCKETS = 64
-
-
-def bucket_of(keys: list[str], buckets: int = MERGE_BUCKETS):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def merge_into(
-    batch_summary: DataFrame,
-    path: str,
-    keys: list[str],
-    combine: Callable[[DataFrame], DataFrame],
-    bucket_keys: list[str] | None = None,
-) -> None:
-    """Upsert ``batch_summary`` rows into the bucketed table at ``path``.
-
-    ``combine`` turns the union of stored and new summary rows into one row per
-    key; ``bucket_keys`` (default ``keys``) choose the bucket folders.
-    """
-    spark = batch_summary.sparkSession
-    bk = bucket_keys or keys
-    new = batch_summary.withColumn("bucket", bucket_of(bk))
-    new = new.persist()
-    try:
-        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        try:
-            stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-        except AnalysisException:
-            stored = None
-        if stored is None:
-            # Nothing stored yet: the batch summary already has one row per key.
-            merged = new.hint("rebalance", "bucket")
-        else:
-            merged = combine(stored.unionByName(new).drop("bucket")).withColumn("bucket", bucket_of(bk))
-            # The rewrite reads the folder it replaces, so the merged rows are
-            # materialised first. Rebalancing by bucket lets adaptive execution
-            # give each bucket few, well-sized files and split a large bucket
-            # over several tasks.
-            merged = merged.hint("rebalance", "bucket").checkpoint(eager=True)
-        old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
-    finally:
-        new.unpersist()
+#: Stands for the batch number of rows that were there before the stream began.
+HISTORY = -1
+
+
+def store_summary(summary: DataFrame, path: str, batch_id: int) -> None:
+    summary.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
 # -- per-user profiles -------------------------------------------------------------
@@ -93,10 +44,6 @@ def combine_profiles(rows: DataFrame) -> DataFrame:
     ).select("user_id", "first_seen", "last_seen", "n_events", F.col("last.last_action").alias("last_action"))
 
 
-def upsert_profiles(batch: DataFrame, path: str) -> None:
-    merge_into(profile_summary(batch), path, ["user_id"], combine_profiles)
-
-
 # -- daily activity ------------------------------------------------------------------
 
 def day_user_summary(logs: DataFrame) -> DataFrame:
@@ -107,19 +54,10 @@ def day_user_summary(logs: DataFrame) -> DataFrame:
 
 
 def combine_day_users(rows: DataFrame) -> DataFrame:
+    """Distinct users can't be added across batches, so the users are kept."""
     return rows.groupBy("event_date", "action", "user_id").agg(F.sum("n").cast("long").alias("n"))
 
 
-def upsert_daily_activity(batch: DataFrame, path: str) -> None:
-    """Merge a batch into the (date, action, user) table, bucketed by date and action.
-
-    Distinct users cannot be added across batches, so the stored grain keeps
-    the users; late rows land in their own (past) date's bucket.
-    """
-    merge_into(day_user_summary(batch), path, ["event_date", "action", "user_id"],
-               combine_day_users, bucket_keys=["event_date", "action"])
-
-
 def daily_activity_view(day_users: DataFrame) -> DataFrame:
     """The daily activity table read from the merged (date, action, user) grain."""
     return day_users.groupBy("event_date", "action").agg(

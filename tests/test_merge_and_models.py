@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import itertools
 import os
 import tempfile
 
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 from logloom.plans import merge, models
 from logloom.sources.tables import read_stored_logs
 from logloom.streaming.merge import (
+    combine_day_users,
+    combine_profiles,
     daily_activity_view,
-    upsert_daily_activity,
-    upsert_profiles,
+    day_user_summary,
+    profile_summary,
+    store_summary,
 )
 from tests import plain_decoder
 from tests.helpers import bag
@@ -70,14 +74,15 @@ def test_merges_do_not_depend_on_batch_boundaries(spark, sf):
     rows = read_stored_logs(spark, sf)
     want_p = bag(brute_profiles([tuple(r) for r in rows.collect()]))
     want_d = bag(brute_daily([tuple(r) for r in rows.collect()]))
+    batch = itertools.count()
     for seed in (1, 2):
         p_path = tempfile.mkdtemp(prefix="prof-") + "/t"
         d_path = tempfile.mkdtemp(prefix="daily-") + "/t"
         for part in reversed(rows.randomSplit([1.0, 2.0, 0.5], seed=seed)):
-            upsert_profiles(part, p_path)
-            upsert_daily_activity(part, d_path)
-        assert bag(spark.read.parquet(p_path).drop("bucket").collect()) == want_p
-        assert bag(daily_activity_view(spark.read.parquet(d_path).drop("bucket")).collect()) == want_d
+            store_summary(profile_summary(part), p_path, next(batch))
+            store_summary(day_user_summary(part), d_path, next(batch))
+        assert bag(combine_profiles(spark.read.parquet(p_path)).collect()) == want_p
+        assert bag(daily_activity_view(combine_day_users(spark.read.parquet(d_path))).collect()) == want_d
 
 
 def test_forecast_covers_the_next_day(spark, sf):
