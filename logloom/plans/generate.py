@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.schema import LOG_COLUMNS
-from logloom.session import use_utc
+from logloom.session import use_utc, work_dir
 from logloom.sources.tables import read_table
+from logloom.streaming.runner import run_to_completion, write_append
 
 # Parts of invented browser user agents: platform tokens and browser families.
 PLATFORMS = [
@@ -46,7 +47,7 @@ def _draw(seed: int, field: str, ident: Column, n: int | Column) -> Column:
 
 
 def _pick(options: list[str], index: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(o) for o in options]), (index + 1).cast("int"))
+    return F.get(F.array(*[F.lit(o) for o in options]), index.cast("int"))
 
 
 def uuid4_text(seed: int, ident: Column) -> Column:
@@ -59,17 +60,10 @@ def uuid4_text(seed: int, ident: Column) -> Column:
     )
 
 
-def synthetic_columns(ids: DataFrame, id_col: str, seed: int, actions: list[str],
-                      user_pool: int | None, generator_id: str,
-                      time_col: Column | None = None, start: dt.datetime | None = None,
-                      duration_s: int | None = None) -> DataFrame:
-    """Project log columns from a column of row ids (batch ``range`` or a rate stream)."""
-    i = F.col(id_col)
-    if time_col is None:
-        time_col = F.timestamp_seconds(
-            F.lit(int(start.timestamp())) + _draw(seed, "time", i, duration_s)
-        )
-    user_key = i if user_pool is None else _draw(seed, "pool", i, user_pool)
+def synthetic_columns(ids: DataFrame, i: Column, seed: int, actions: Column, user_pool: Column,
+                      generator_id: Column, time: Column) -> DataFrame:
+    """Project log columns from a key ``i`` of each row; without a ``user_pool`` each row has its own user."""
+    user_key = F.coalesce(_draw(seed, "pool", i, user_pool).cast("string"), i.cast("string"))
     platform = _pick(PLATFORMS, _draw(seed, "platform", i, len(PLATFORMS)))
     client = _pick(CLIENTS, _draw(seed, "client", i, len(CLIENTS)))
     version = (_draw(seed, "version", i, 40) + 90).cast("string")
@@ -82,12 +76,12 @@ def synthetic_columns(ids: DataFrame, id_col: str, seed: int, actions: list[str]
         _pick(CITY_SUFFIXES, _draw(seed, "suffix", i, len(CITY_SUFFIXES))),
     )
     return ids.select(
-        time_col.alias("event_time"),
+        time.alias("event_time"),
         uuid4_text(seed, user_key).alias("user_id"),
-        _pick(actions, _draw(seed, "action", i, len(actions))).alias("action"),
+        F.get(actions, _draw(seed, "action", i, F.size(actions)).cast("int")).alias("action"),
         device.alias("device"),
         location.alias("location"),
-        F.lit(generator_id).alias("generator_id"),
+        generator_id.alias("generator_id"),
     )
 
 
@@ -106,8 +100,10 @@ def synthetic_logs(spark: SparkSession, config, duration_s: int, start: dt.datet
     else:
         n = int(replicas) * int(rate * duration_s)
     ids = spark.range(0, n, numPartitions=max(1, -(-n // rows_per_partition)))
-    return synthetic_columns(ids, "id", seed, list(config.actions), config.user_pool,
-                             config.generator_id, start=start, duration_s=duration_s)
+    i = F.col("id")
+    return synthetic_columns(
+        ids, i, seed, F.lit(list(config.actions or [])).cast("array<string>"), F.lit(config.user_pool).cast("long"), F.lit(config.generator_id),
+        F.timestamp_seconds(F.lit(int(start.timestamp())) + _draw(seed, "time", i, duration_s)))
 
 
 def generate_synthetic_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,45 +114,40 @@ def generate_synthetic_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return synthetic_logs(spark, config, DEFAULT_DURATION_S, DEFAULT_START, DEFAULT_SEED)
 
 
-def synthetic_log_stream(spark: SparkSession, config, seed: int, micro_batch: bool = False,
-                         start: dt.datetime = DEFAULT_START, batch_seconds: int = 60) -> DataFrame:
-    """One generator's events as an endless stream at its rate, one partition per replica.
+def synthetic_log_stream(spark: SparkSession, configs: list, seed: int, start: dt.datetime | None = None,
+                         batch_seconds: int = 60) -> DataFrame:
+    """The events of all generators in ``configs`` as one endless stream at their rates.
 
-    ``micro_batch`` uses the deterministic rate source (one batch of
-    ``batch_seconds`` worth of rows per trigger, with event times advancing by
-    the batch length) instead of wall-clock pacing.
+    A cycle of ``batch_seconds`` holds every generator's share of rows. With
+    ``start`` each micro-batch is one cycle whose event times begin there and
+    spread evenly over it; without, rows come by the wall clock.
     """
-    rate = float(config.log_rate or 0) * int(config.replicas or 0)
-    parts = max(1, int(config.replicas or 1))
-    if micro_batch:
-        src = (spark.readStream.format("rate-micro-batch")
-               .option("rowsPerBatch", max(1, int(rate * batch_seconds)))
-               .option("numPartitions", parts)
-               .option("startTimestamp", int(start.timestamp() * 1000))
-               .option("advanceMillisPerBatch", batch_seconds * 1000).load())
+    shares = [round(c.log_rate * c.replicas * batch_seconds) for c in configs]
+    cycle, parts = sum(shares), sum(int(c.replicas) for c in configs)
+    if start is None:
+        rows = spark.readStream.format("rate").option("rowsPerSecond", max(1, round(cycle / batch_seconds))).option("numPartitions", parts).load()
     else:
-        src = (spark.readStream.format("rate").option("rowsPerSecond", max(1, int(rate)))
-               .option("numPartitions", parts).load())
-    gen = f"{config.generator_id}"
-    return synthetic_columns(
-        src, "value", seed, list(config.actions), config.user_pool, gen,
-        time_col=F.col("timestamp"),
-    )
+        rows = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", cycle).option("numPartitions", parts)
+                .option("startTimestamp", int(start.timestamp() * 1000)).option("advanceMillisPerBatch", batch_seconds * 1000).load())
+    generators = F.array(*(F.struct(
+        F.lit(sum(shares[:n])).cast("long").alias("first"), F.lit(shares[n]).cast("long").alias("rows"), F.lit(c.generator_id).alias("id"),
+        F.lit(list(c.actions)).cast("array<string>").alias("actions"), F.lit(c.user_pool).cast("long").alias("pool")) for n, c in enumerate(configs)))
+    place = F.pmod("value", F.lit(cycle))
+    rows = rows.select("value", "timestamp", place.alias("place"), F.get(F.filter(
+        generators, lambda g: (place >= g["first"]) & (place < g["first"] + g["rows"])), F.lit(0)).alias("g"))
+    within = (F.col("place") - F.col("g.first")) / F.col("g.rows") * batch_seconds
+    time = F.col("timestamp") if start is None else F.timestamp_micros(F.unix_micros("timestamp") + (within * 1_000_000).cast("long"))
+    return synthetic_columns(rows, F.concat_ws(":", "g.id", "value"), seed, F.col("g.actions"), F.col("g.pool"), F.col("g.id"), time)
 
 
 def generate_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One minute of every enabled generator's stream, drained and read back."""
-    from logloom.session import work_dir
-    from logloom.streaming.runner import run_to_completion, write_append
-
+    """One minute of all enabled generators' events as one stream, drained and read back."""
     use_utc(spark)
     configs = read_table(spark, tables_dir, "generator_configs").where(
-        F.col("enabled") & (F.coalesce(F.col("log_rate"), F.lit(0.0)) > 0)
+        F.col("enabled") & (F.coalesce(F.col("log_rate"), F.lit(0.0)) > 0) & (F.col("replicas") > 0)
         & ~F.isnan(F.col("log_rate")) & (F.size("actions") > 0)
     ).orderBy("generator_id").collect()
     work = work_dir(spark, "generated-stream")
-    for c in configs:
-        stream = synthetic_log_stream(spark, c, DEFAULT_SEED, micro_batch=True)
-        run_to_completion(write_append(stream, f"{work}/logs/{c.generator_id}", f"{work}/ckpt/{c.generator_id}"))
-    return spark.read.parquet(*[f"{work}/logs/{c.generator_id}" for c in configs]).select(
-        *LOG_COLUMNS, "generator_id")
+    stream = synthetic_log_stream(spark, configs, DEFAULT_SEED, start=DEFAULT_START)
+    run_to_completion(write_append(stream, f"{work}/logs", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/logs").select(*LOG_COLUMNS, "generator_id")

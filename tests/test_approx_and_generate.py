@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators.sketches import heavy_hitters
 from logloom.plans import approx, generate
+from logloom.schema import LOG_SCHEMA
 from logloom.sources.tables import read_stored_logs
 from tests.helpers import bag
 
@@ -123,7 +124,7 @@ def test_generator_stream_drains_deterministically(spark):
     outs = []
     for _ in range(2):
         work = tempfile.mkdtemp(prefix="genstream-")
-        stream = generate.synthetic_log_stream(spark, config(user_pool=10), seed=4, micro_batch=True,
+        stream = generate.synthetic_log_stream(spark, [config(user_pool=10)], seed=4, start=generate.DEFAULT_START,
                                                batch_seconds=20)
         run_to_completion(write_append(stream, f"{work}/out", f"{work}/ckpt"))
         outs.append(spark.read.parquet(f"{work}/out").collect())
@@ -134,6 +135,18 @@ def test_generator_stream_drains_deterministically(spark):
     assert len({r.user_id for r in rows}) <= 10
 
 
+def test_one_stream_serves_all_generators(spark, tmp_path):
+    configs = [config(generator_id="a", replicas=1), config(generator_id="b", replicas=1, log_rate=0.25), config(generator_id="c", user_pool=3)]
+    spark.createDataFrame([*configs, config(generator_id="off", enabled=False), config(generator_id="none", log_rate=None)]).write.parquet(
+        f"{tmp_path}/generator_configs.parquet")
+    rows = generate.generate_log_stream(spark, str(tmp_path)).collect()
+    assert {g: sum(r.generator_id == g for r in rows) for g in {r.generator_id for r in rows}} == {"a": 150, "b": 15, "c": 450}
+    assert len({r.user_id for r in rows if r.generator_id != "c"}) == 165
+    assert len({r.user_id for r in rows if r.generator_id == "c"}) == 3
+    times = sorted(r.event_time for r in rows if r.generator_id == "b")
+    assert all(b - a == dt.timedelta(seconds=4) for a, b in zip(times, times[1:]))
+
+
 def test_location_canonical_counts_match_python(spark, sf):
     import unicodedata
 
@@ -146,3 +159,14 @@ def test_location_canonical_counts_match_python(spark, sf):
         agg[key] = (n + 1, spellings | {r.location}, users | ({r.user_id} if r.user_id is not None else set()))
     want = [(k, n, len(s), len(u)) for k, (n, s, u) in agg.items()]
     assert bag(approx.location_canonical_counts(spark, sf).collect()) == bag(want)
+
+
+def test_device_families(spark, tmp_path):
+    """Families of invented user agents whose browser and system are known."""
+    phone = "Mozilla/5.0 (iPhone; CPU iPhone OS 17_2 like Mac OS X) AppleWebKit/605.1.15 (KHTML, like Gecko) CriOS/120.0 Mobile/15E148 Safari/604.1"
+    edge = "Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/120.0 Safari/537.36 Edg/120.0"
+    rows = [(None, u, "view", d, None) for u, d in
+            [("a", phone), ("a", phone), ("b", phone.replace("17_2", "16_1")), ("a", edge), (None, None), ("c", "curl/8.0"), ("c", "")]]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{tmp_path}/log_archive.parquet")
+    assert bag(approx.device_family_breakdown(spark, str(tmp_path)).collect()) == bag(
+        [("Chrome", "iOS", 3, 2), ("Edge", "Windows", 1, 1), ("Unknown", "Unknown", 1, 0), ("Other", "Other", 2, 1)])
