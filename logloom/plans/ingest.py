@@ -3,8 +3,9 @@
 Each job reads the landed envelope files as a file stream (the broker form
 reads the topic with ``logloom.sources.topics.read_topic_stream`` and runs the
 same transforms), drains what is available, registers the resulting folder in
-the catalog and returns the stored table. Output folders and checkpoints live
-under the session's shared checkpoint root.
+the catalog and returns the stored table. Output and checkpoint live in the
+folder ``work``. A job that is run again with the same one continues where it
+stopped; without one, a new folder under the session's checkpoint root is used.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from logloom.functions.decode import decode_logs
 from logloom.operators.catalog import create_database, register_table
-from logloom.operators.joins import broadcast_if_small
 from logloom.operators.storage import (
     append_parquet,
     make_folder,
@@ -41,7 +41,8 @@ from logloom.streaming.runner import run_to_completion
 
 DATABASE = "applog_db"
 LOG_TABLE = f"{DATABASE}.app_logs"
-ENVELOPE_FILE = "log_envelopes.parquet"
+#: Landed records: one file, or several that share the prefix.
+ENVELOPE_FILES = "log_envelopes*.parquet"
 
 DATED_SCHEMA = StructType(LOG_SCHEMA.fields + [StructField("event_date", DateType())])
 
@@ -49,7 +50,7 @@ DATED_SCHEMA = StructType(LOG_SCHEMA.fields + [StructField("event_date", DateTyp
 def envelope_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """The landed envelope table of ``tables_dir`` read as a file stream."""
     return read_envelope_file_stream(
-        spark, tables_dir, file_glob=ENVELOPE_FILE, max_files_per_trigger=max_files
+        spark, tables_dir, file_glob=ENVELOPE_FILES, max_files_per_trigger=max_files
     )
 
 
@@ -59,10 +60,10 @@ def _empty_folder(spark: SparkSession, path: str) -> None:
 
 
 def ingest_to_table(spark: SparkSession, envelopes_stream: DataFrame, table: str = LOG_TABLE,
-                    partition_by_date: bool = False) -> DataFrame:
+                    partition_by_date: bool = False, work: str | None = None) -> DataFrame:
     """Run the at-least-once ingest to completion and return the registered table."""
     use_utc(spark)
-    work = work_dir(spark, "ingest")
+    work = work or work_dir(spark, "ingest")
     path, ckpt = f"{work}/logs", f"{work}/checkpoint"
     schema = DATED_SCHEMA if partition_by_date else LOG_SCHEMA
     parts = ["event_date"] if partition_by_date else None
@@ -73,29 +74,29 @@ def ingest_to_table(spark: SparkSession, envelopes_stream: DataFrame, table: str
     return spark.table(table)
 
 
-def ingest_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_topic_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The streaming ingest: app-logs records decoded and appended, table registered."""
-    return ingest_to_table(spark, envelope_stream(spark, tables_dir))
+    return ingest_to_table(spark, envelope_stream(spark, tables_dir), work=work)
 
 
-def daily_activity_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_activity_end_to_end(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Ingest the topic, register the table, then count events and users per day and action."""
-    ingest_to_table(spark, envelope_stream(spark, tables_dir))
+    ingest_to_table(spark, envelope_stream(spark, tables_dir), work=work)
     spark.catalog.refreshTable(LOG_TABLE)
     return daily_activity(spark.table(LOG_TABLE))
 
 
-def ingest_partitioned_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_partitioned_by_date(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Ingest into a table partitioned by UTC event date (null dates in the default partition)."""
     return ingest_to_table(
-        spark, envelope_stream(spark, tables_dir), f"{DATABASE}.app_logs_by_day", partition_by_date=True
+        spark, envelope_stream(spark, tables_dir), f"{DATABASE}.app_logs_by_day", partition_by_date=True, work=work
     ).select(*LOG_COLUMNS, "event_date")
 
 
-def ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each record stored once, with its position, through the committed-file sink."""
+def ingest_exactly_once(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Each record stored once, with its position, by one committed folder per micro-batch."""
     use_utc(spark)
-    work = work_dir(spark, "exactly-once")
+    work = work or work_dir(spark, "exactly-once")
     path = f"{work}/logs"
     run_to_completion(
         start_exactly_once_ingest(envelope_stream(spark, tables_dir), path, f"{work}/checkpoint")
@@ -103,10 +104,10 @@ def ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*LOG_COLUMNS, *RECORD_KEY)
 
 
-def ingest_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_with_quarantine(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Ingest splitting malformed messages into a rejects table; both read back."""
     use_utc(spark)
-    work = work_dir(spark, "quarantine")
+    work = work or work_dir(spark, "quarantine")
     logs, rejects = f"{work}/logs", f"{work}/rejects"
     sample = with_rejection(read_envelope_files(spark, table_path(tables_dir, "log_envelopes")).limit(0))
     for p in (logs, rejects):
@@ -138,7 +139,6 @@ def ingest_from_latest(spark: SparkSession, landed: str, stream: DataFrame, work
         start_offsets_at(read_envelope_files(spark, landed), start_time).write.mode(
             "overwrite").parquet(starts_path)
     starts = spark.read.parquet(starts_path)
-    starts = broadcast_if_small(starts)
     after = stream.join(starts, ["topic", "partition"], "left").where(
         F.col("start_after").isNull() | (F.col("offset") > F.col("start_after"))
     ).drop("start_after")
@@ -148,12 +148,12 @@ def ingest_from_latest(spark: SparkSession, landed: str, stream: DataFrame, work
     return read_log_table(spark, path)
 
 
-def start_from_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def start_from_latest(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Records stored by a first start at 2026-03-25 00:00 UTC that skips the backlog."""
     use_utc(spark)
     return ingest_from_latest(
         spark, table_path(tables_dir, "log_envelopes"), envelope_stream(spark, tables_dir),
-        work_dir(spark, "from-latest"), LATEST_START,
+        work or work_dir(spark, "from-latest"), LATEST_START,
     )
 
 
@@ -211,10 +211,10 @@ def read_time_range(spark: SparkSession, path: str, start: dt.datetime, end: dt.
     ).select(*LOG_COLUMNS)
 
 
-def ingest_landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def ingest_landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int = 1, work: str | None = None) -> DataFrame:
     """Ingest envelope files landing in a folder, at most ``max_files_per_trigger`` per batch."""
     use_utc(spark)
-    work = work_dir(spark, "landed-ingest")
+    work = work or work_dir(spark, "landed-ingest")
     path = f"{work}/logs"
     _empty_folder(spark, path)
     stream = read_envelope_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
@@ -228,15 +228,23 @@ PROGRESS_SCHEMA = (
 )
 
 
-def progress_report(spark: SparkSession, query) -> DataFrame:
-    """Per micro-batch of a finished streaming query: rows, rates and where the time went.
+def gather_progress(query) -> list[dict]:
+    """The progress of each micro-batch of ``query``, in order, once it has ended.
 
-    Read from the progress Spark records for the query (its most recent
-    updates, ``spark.sql.streaming.numRecentProgressUpdates`` of them); a
-    long-running ingest would feed the same fields from a query listener.
+    Spark keeps only the latest updates, so they are gathered every second while
+    the query runs.
     """
+    found, ended = {}, False
+    while not ended:
+        ended = query.awaitTermination(1)
+        found |= {p["batchId"]: p for p in query.recentProgress}
+    return [found[batch] for batch in sorted(found)]
+
+
+def progress_report(spark: SparkSession, progress: list[dict]) -> DataFrame:
+    """Per micro-batch: rows, rates and where the time went, from its recorded progress."""
     rows = []
-    for p in query.recentProgress:
+    for p in progress:
         d = p.get("durationMs", {})
         rows.append((
             int(p["batchId"]), int(p.get("numInputRows", 0)),
@@ -253,5 +261,5 @@ def ingest_progress_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "ingest-progress")
     path = f"{work}/logs"
     _empty_folder(spark, path)
-    query = run_to_completion(start_ingest(envelope_stream(spark, tables_dir), path, f"{work}/checkpoint"))
-    return progress_report(spark, query)
+    query = start_ingest(envelope_stream(spark, tables_dir), path, f"{work}/checkpoint")
+    return progress_report(spark, gather_progress(query))
