@@ -5,8 +5,12 @@ Broker addresses and offsets below are made up for the test.
 
 from __future__ import annotations
 
-from logloom.plans.storage import publish
-from logloom.sources.topics import read_topic_stream, replay_topic
+import datetime as dt
+
+from logloom import topic_ingest
+from logloom.plans.storage import publish, publish_stream
+from logloom.schema import ENVELOPE_SCHEMA
+from logloom.sources.topics import read_envelope_file_stream, read_topic_stream, replay_topic
 
 
 class Recorder:
@@ -26,6 +30,9 @@ class Recorder:
     def load(self):
         return self.calls
 
+    def start(self):
+        return self.calls
+
     def save(self):
         self.calls["saved"] = True
 
@@ -71,3 +78,27 @@ def test_publish_to_broker_names_the_servers():
     msgs = Messages()
     publish(msgs, bootstrap_servers="bus-2:9092")
     assert msgs.write.calls == {"format": "kafka", "kafka.bootstrap.servers": "bus-2:9092", "saved": True}
+
+
+def test_publish_stream_names_servers_and_checkpoint():
+    class Messages:
+        writeStream = Recorder()
+
+    assert publish_stream(Messages(), "/made-up/checkpoint", bootstrap_servers="bus-2:9092") == {
+        "format": "kafka", "kafka.bootstrap.servers": "bus-2:9092", "checkpointLocation": "/made-up/checkpoint"}
+
+
+def test_the_ingest_command_continues_from_its_checkpoint(spark, tmp_path, monkeypatch):
+    asked = []
+
+    def landed(spark, servers, topic):
+        asked.append((servers, topic))
+        return read_envelope_file_stream(spark, f"{tmp_path}/in")
+
+    monkeypatch.setattr(topic_ingest, "read_topic_stream", landed)
+    for n in (1, 2):
+        record = (None, b'{"user_id":"u%d"}' % n, "clicks", 0, n, dt.datetime(2026, 3, 25), 0)
+        spark.createDataFrame([record], ENVELOPE_SCHEMA).write.mode("append").parquet(f"{tmp_path}/in")
+        assert topic_ingest.main(["--servers", "bus-1:9092", "--topic", "clicks", "--out", f"{tmp_path}/logs", "--checkpoint", f"{tmp_path}/checkpoint"]) == 0
+    assert asked == [("bus-1:9092", "clicks")] * 2
+    assert sorted(r.user_id for r in spark.read.parquet(f"{tmp_path}/logs").collect()) == ["u1", "u2"]
