@@ -182,6 +182,42 @@ FROM c LEFT JOIN l ON c.topic = l.topic AND c."partition" = l."partition"
 """
 
 
+def consumer_group_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each of the broker's consumer groups trails the topic per partition, in offsets, records and time.
+
+    A group's position is its newest commit, which may lie before earlier ones.
+    """
+    groups = read_table(spark, tables_dir, "consumer_offsets").groupBy("group_id", *PART).agg(
+        F.max_by("committed_offset", "commit_id").alias("committed_offset"))
+    records = read_envelopes(spark, tables_dir).groupBy(*RECORD_KEY).agg(F.min("timestamp").alias("at"))
+    latest = records.groupBy(*PART).agg((F.max("offset") + 1).alias("latest_offset"))
+    unread = records.join(groups, PART).where(
+        F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
+    ).groupBy(F.col("group_id").alias("reader"), *PART).agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("oldest_unread_at"))
+    behind = unread.withColumnsRenamed({"topic": "of_topic", "partition": "of_partition"})
+    same = (F.col("group_id").eqNullSafe(F.col("reader")) & (F.col("topic") == F.col("of_topic"))
+            & (F.col("partition") == F.col("of_partition")))
+    return groups.join(latest, PART, "left").join(behind, same, "left").select(
+        "group_id", *PART, "committed_offset", "latest_offset",
+        (F.col("latest_offset") - F.col("committed_offset")).alias("lag_offsets"),
+        F.coalesce("n", F.lit(0)).alias("lag_records"), "oldest_unread_at")
+
+
+CONSUMER_GROUP_LAG_SQL = """
+WITH g AS (SELECT group_id, topic, "partition", arg_max_null(committed_offset, commit_id) AS committed_offset
+           FROM consumer_offsets GROUP BY 1, 2, 3)
+SELECT g.*, l.latest_offset, l.latest_offset - g.committed_offset AS lag_offsets,
+       coalesce(u.n, 0) AS lag_records, u.oldest AS oldest_unread_at
+FROM g
+LEFT JOIN (SELECT topic, "partition", max("offset") + 1 AS latest_offset FROM log_envelopes GROUP BY 1, 2) AS l
+  ON l.topic = g.topic AND l."partition" = g."partition"
+LEFT JOIN (SELECT g.group_id, g.topic, g."partition", count(DISTINCT e."offset") AS n, min(e."timestamp") AS oldest
+           FROM g JOIN log_envelopes AS e ON e.topic = g.topic AND e."partition" = g."partition"
+            AND (g.committed_offset IS NULL OR e."offset" >= g.committed_offset) GROUP BY 1, 2, 3) AS u
+  ON u.group_id IS NOT DISTINCT FROM g.group_id AND u.topic = g.topic AND u."partition" = g."partition"
+"""
+
+
 def ingest_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per broker hour: how long records waited from broker receipt to being committed.
 
