@@ -165,13 +165,15 @@ def possible_stars(star: DataFrame, sketches: DataFrame, similarity: float) -> D
     return star.join(one, "node").join(two, "hub").where(sizes & (distance <= most)).select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
 
-def nearest_candidates(members: DataFrame, similarity: float, first: int, last: int | None) -> DataFrame:
+def nearest_candidates(members: DataFrame, similarity: float, last: int | None) -> DataFrame:
     """Pairs (a, b, rank) of different components under one signature that the sketches allow.
 
     ``members`` has signature, node, component, n_shingles and sketch. Each
-    node's possible partners are ranked by sketch distance, and those from rank
-    ``first`` to ``last`` (exclusive; to the end if None) are returned. Nodes of
-    a signature's commonest component need not look for partners: the others do.
+    node's possible partners in other components are ranked by sketch distance,
+    and those below rank ``last`` (all if None) are returned. A pair found more
+    than once has its highest rank, so a node with partners left always shows
+    a pair of rank ``last`` - 1. Nodes of a signature's commonest component need
+    not look for partners: the others do.
     """
     def run(table):
         table = table.sort_by("node")
@@ -184,16 +186,16 @@ def nearest_candidates(members: DataFrame, similarity: float, first: int, last:
         for rows in (seekers[i:i + step] for i in range(0, len(seekers), step)):
             distance = np.bitwise_count(sketch[rows, None] ^ sketch[None]).sum(axis=2, dtype=np.int64)
             most = allowed_distance(n[rows, None] + n[None], similarity, np.power, np.sqrt, np.minimum)
-            possible = (distance <= most) & (node[rows, None] != node[None])
+            possible = (distance <= most) & (component[rows, None] != component[None])
             possible &= np.minimum(n[rows, None], n[None]) >= similarity * np.maximum(n[rows, None], n[None])
-            ranked = np.argsort(np.where(possible, distance, SKETCH_BITS + 1), axis=1, kind="stable")[:, first:last]
-            i, rank = np.nonzero(np.take_along_axis(possible, ranked, 1) & (component[rows, None] != component[ranked]))
+            ranked = np.argsort(np.where(possible, distance, SKETCH_BITS + 1), axis=1, kind="stable")[:, :last]
+            i, rank = np.nonzero(np.take_along_axis(possible, ranked, 1))
             a, b = node[rows[i]], node[ranked[i, rank]]
-            found.append(np.stack([np.maximum(a, b), np.minimum(a, b), rank + first]))
+            found.append(np.stack([np.maximum(a, b), np.minimum(a, b), rank]))
         a, b, rank = np.concatenate(found, axis=1)
         return pa.table({"a": a, "b": b, "rank": rank})
 
-    return members.groupBy("signature").applyInArrow(run, "a long, b long, rank long").groupBy("a", "b").agg(F.min("rank").alias("rank"))
+    return members.groupBy("signature").applyInArrow(run, "a long, b long, rank long").groupBy("a", "b").agg(F.max("rank").alias("rank"))
 
 
 def _unsettled(members: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -242,10 +244,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
     stars = stored(possible_stars(star, sketches, similarity), "possible-stars")
     links = stored(confirm_links(stars, docs, similarity), "links")
     components = stored(connected_components(links), "components")
-    for first, last in ((0, NEAREST + 1), (NEAREST, None)):
+    tried = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    for last in (NEAREST + 1, None):
         open_ = _unsettled(members, components, sketches)
-        pairs = stored(nearest_candidates(open_, similarity, first, last), "candidate-pairs")
-        more = stored(confirm_links(pairs.select("a", "b"), docs, similarity), "links")
+        pairs = stored(nearest_candidates(open_, similarity, last), "candidate-pairs")
+        more = stored(confirm_links(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"), docs, similarity), "links")
+        tried = tried.union(pairs.select("a", "b"))
         if not more.isEmpty():
             links = links.union(more)
             components = stored(connected_components(links), "components")

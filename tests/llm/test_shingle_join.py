@@ -61,6 +61,24 @@ def test_edited_copies_around_the_threshold(spark, passage):
     assert components_of(shingle_join.near_duplicates(frame)) == plain_components(texts)
 
 
+def test_families_linked_only_by_their_templates(spark):
+    """Made-up texts: two similar templates, each with many closer copies that are too far from the other family."""
+    rng = random.Random(3)
+    one = [f"w{i}" for i in range(400)]
+    two = one[:350] + [f"v{i}" for i in range(50)]
+    texts = {100: " ".join(one), 101: " ".join(two)}
+    for i in range(40):
+        words = list((one, two)[i % 2])
+        for place in rng.sample(range(0, 340, 5), 4):
+            words[place] = f"new{rng.randrange(10**6)}"
+        texts[i] = " ".join(words)
+    want = plain_components(texts)
+    assert {component for _, component in want.values()} == {0}
+    assert len({component for _, component in plain_components({i: t for i, t in texts.items() if i < 100}).values()}) == 2
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert components_of(shingle_join.near_duplicates(frame)) == want
+
+
 def test_odd_rows(spark):
     rows = [(5, None, 1), (4, "", 1), (9, " \n", 1), (8, "One two", 1), (7, "one\ttwo", 1), (None, "one two", 1), (3, "two one", 1), (2, "ONE TWO É", 1), (1, "one two é", 1)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, node int")
