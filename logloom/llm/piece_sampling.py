@@ -1,7 +1,7 @@
 """Sampled segmentations of texts into the pieces of a SentencePiece model.
 
-A text is seen as units: a space with the characters up to the next one. The
-first unit gets a space of its own, as the model's own encoder does. Over each
+A text is seen as units: a run of spaces with the characters up to the next one.
+The text gets one more space in front, as the model's own encoder does. Over each
 unit's lattice of pieces a forward pass sums up the probability of all ways to
 reach each byte. Then pieces are drawn from the end backwards, each in
 proportion to the ways that lead to it. Draws depend only on the row's key, the
@@ -10,8 +10,8 @@ unit's place and the seed, so every rerun gives the same segmentation.
 A piece's probability falls with its rank in the vocabulary. Any byte is also a
 piece of its own, so each text can be encoded and comes back byte for byte,
 including line breaks, runs of spaces and the character that the model's files
-write for a space. Pieces of several spaces, or longer than 16 bytes, are not
-drawn.
+write for a space. Every piece of the vocabulary can be drawn, but for control
+pieces.
 
 A null text has null pieces and decodes to null; an empty one has none.
 """
@@ -27,7 +27,6 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from logloom.llm.textbytes import mix, slices, span_hasher, span_hashes
 
-MOST_BYTES = 16
 TABLE_BITS = 20
 SEED = 17
 #: Bytes of text that share one lattice of distinct units.
@@ -37,13 +36,31 @@ _BYTES = mix(np.arange(1001, 1257, dtype=np.uint64))
 
 
 class Pieces(NamedTuple):
-    """The vocabulary: bytes of each id, a hash table of drawable pieces, and their log probabilities."""
+    """The vocabulary: bytes of each id, a hash table of drawable pieces, and their log probabilities.
+
+    A piece whose slot is taken stands in the next free one, at most ``probes``
+    slots on; ``longest`` is the most bytes of a piece.
+    """
 
     texts: list[bytes]
     keys: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
     single: np.ndarray
+    probes: int
+    longest: int
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The piece of each hash, or -1."""
+        slot = (hashes >> np.uint64(64 - TABLE_BITS)).view(np.int64)
+        found = np.where(self.keys[slot] == hashes, self.ids[slot], -1)
+        left = np.flatnonzero((found < 0) & (self.ids[slot] >= 0))
+        for step in range(1, self.probes + 1):
+            here = slot[left] + step
+            same = self.keys[here] == hashes[left]
+            found[left[same]] = self.ids[here[same]]
+            left = left[~same & (self.ids[here] >= 0)]
+        return found
 
 
 def load_pieces(path: str) -> Pieces:
@@ -60,19 +77,25 @@ def load_pieces(path: str) -> Pieces:
             continue
         special = model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
         texts.append(b"" if special else piece.replace("▁", " ").encode())
-        if texts[-1] and len(texts[-1]) <= MOST_BYTES and b" " not in texts[-1][1:]:
+        if texts[-1]:
             drawable.append(i)
     if (single < 0).any():
         raise ValueError(f"{path} has no piece for some bytes, so texts might not come back whole")
+    if any(b" " in texts[i].lstrip(b" ") for i in drawable):
+        raise ValueError(f"{path} has pieces that go on after a space, which no unit of a text holds")
     data = np.frombuffer(b"".join(texts[i] for i in drawable), np.uint8)
     ends = np.cumsum([len(texts[i]) for i in drawable])
     hashes = span_hashes(data, ends - [len(texts[i]) for i in drawable], ends, _BYTES)
-    keys, ids = np.zeros(1 << TABLE_BITS, np.uint64), np.full(1 << TABLE_BITS, -1, np.int32)
-    # Drawn by rank, so that of two pieces on one slot the commoner one stays.
-    for piece, key in zip(reversed(drawable), reversed(hashes.tolist())):
-        keys[key >> (64 - TABLE_BITS)], ids[key >> (64 - TABLE_BITS)] = key, piece
+    # Pieces pushed on from the last slots have room behind them.
+    size, probes = (1 << TABLE_BITS) + len(drawable) + 1, 0
+    keys, ids = np.zeros(size, np.uint64), np.full(size, -1, np.int32)
+    for piece, key in zip(drawable, hashes.tolist()):
+        slot = first = key >> (64 - TABLE_BITS)
+        while ids[slot] >= 0:
+            slot += 1
+        keys[slot], ids[slot], probes = key, piece, max(probes, slot - first)
     scores = -np.log(np.arange(len(texts)) + 10.0)
-    return Pieces(texts, keys, ids, scores.astype(np.float32), single)
+    return Pieces(texts, keys, ids, scores.astype(np.float32), single, probes, max(map(len, texts)))
 
 
 class Lattice(NamedTuple):
@@ -96,16 +119,15 @@ def _lattice(data: np.ndarray, hashes, starts: np.ndarray, length: np.ndarray, p
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     ends, ids, sizes, here = [], [], [], np.arange(len(at))
-    for size in range(1, min(MOST_BYTES, length.max(initial=0)) + 1):
+    for size in range(1, min(pieces.longest, length.max(initial=0)) + 1):
         here = here[inside[here] >= size - 1]
-        keys = hashes(at[here] + 1 - size, at[here] + 1)
-        slot = (keys >> np.uint64(64 - TABLE_BITS)).view(np.int64)
-        known = pieces.keys[slot] == keys
+        found = pieces.find(hashes(at[here] + 1 - size, at[here] + 1))
+        known = found >= 0
         if size == 1:
-            ids.append(np.where(known, pieces.ids[slot], pieces.single[data[at]]))
+            ids.append(np.where(known, found, pieces.single[data[at]]))
             ends.append(place[here])
         else:
-            ids.append(pieces.ids[slot[known]])
+            ids.append(found[known])
             ends.append(place[here[known]])
         sizes.append(np.full(len(ids[-1]), size))
     inside = inside[order]
@@ -136,7 +158,10 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, pieces: Pieces, seed: int =
         data = np.full(len(part.data) + extra[-1], _SPACE, np.uint8)
         data[np.arange(len(part.data)) + np.repeat(extra, width)] = part.data
         bounds = part.bounds + np.concatenate([[0], extra])
-        starts = np.flatnonzero(data == _SPACE)
+        begins = data == _SPACE
+        begins[1:] &= ~begins[:-1]
+        begins[bounds[:-1][filled]] = True
+        starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))
         rows = np.searchsorted(starts, bounds)
         own = np.repeat(np.arange(n), np.diff(rows))

@@ -54,6 +54,18 @@ def test_frequencies_follow_the_lattice(pieces):
         assert abs(drawn[way] / n - share) < 5 * math.sqrt(share * (1 - share) / n) + 1e-3
 
 
+def test_every_piece_is_in_the_lattice(pieces):
+    """Each piece of the vocabulary is an edge over its own bytes, of several spaces and the longest ones too."""
+    drawable = [i for i, text in enumerate(pieces.texts) if text and i not in pieces.single]
+    data = np.frombuffer(b"".join(pieces.texts[i] for i in drawable), np.uint8)
+    length = np.array([len(pieces.texts[i]) for i in drawable])
+    starts = np.cumsum(length) - length
+    lattice = piece_sampling._lattice(data, piece_sampling.span_hasher(data, piece_sampling._BYTES), starts, length, pieces)
+    assert set(drawable) <= set(lattice.ids.tolist())
+    drawn = piece_sampling.sample_pieces(pa.array(["x" + " " * 8 + "y"] * 2000), np.arange(2000), pieces)
+    assert {pieces.texts.index(b" " * n) for n in (2, 4, 8)} <= set(drawn.flatten().to_pylist())
+
+
 def test_whole_table(spark, odd):
     rows = queries.document_pieces(spark, odd)
     assert rows.where("not lossless").count() == 0
