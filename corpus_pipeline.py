@@ -31,7 +31,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials masked that few owners have."""
+    """All documents, with credentials masked that few owners have in few places."""
     return secret_scan.mask_secrets(docs)
 
 

@@ -3,8 +3,8 @@
 Patterns find credentials by their form. What a pattern can't tell is whether a
 value is live or an example that everybody copies. So the hash of every found
 value is counted over the whole corpus, by distinct repositories and owners.
-A value that few owners have is taken as live; then its bare occurrences, with
-no keyword beside them, are secrets as well.
+A value that few owners have, in few repositories, is taken as live; then its
+bare occurrences, with no keyword beside them, are secrets as well.
 
 Only Spark expressions are used. Positions are code points, the end exclusive.
 A null text is treated as empty. Repeated rows are scanned each by itself.
@@ -30,6 +30,8 @@ BARE = ("bare", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,
 KINDS = tuple(kind for kind, *_ in PATTERNS) + ("bare",)
 #: A value found with more owners than this is a copied example.
 MOST_OWNERS = 2
+#: So is one found in more repositories than this, even if they all have one owner.
+MOST_REPOSITORIES = 20
 
 _SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
 
@@ -86,7 +88,7 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str
     known = each.where(F.col("s.rank") < KINDS.index("bare")).select("value_hash").distinct()
     owners = stored(value_owners(each.select("value_hash", "repository", "owner")).join(known, "value_hash"), "secret-owners")
     judged = (each.join(owners, "value_hash", "left")
-              .withColumn("live", F.coalesce(F.col("n_owners") <= MOST_OWNERS, F.lit(False)))
+              .withColumn("live", F.coalesce((F.col("n_owners") <= MOST_OWNERS) & (F.col("n_repositories") <= MOST_REPOSITORIES), F.lit(False)))
               .where(F.col("live") | (F.col("s.rank") < KINDS.index("bare"))))
     spans = judged.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("s.start", "s.rank", "s.end", "live"))).alias("spans"))
     return (found.select("row", "doc_id", "base").join(spans, "row", "left")

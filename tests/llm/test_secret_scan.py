@@ -60,3 +60,11 @@ def test_masking_leaves_copied_examples_and_other_columns(spark):
     want = {r[0]: r[1] for r in rows} | {1: "é [secret], then [secret].", 4: '[secret]" x'}
     assert {r.doc_id: r.text for r in masked.collect()} == want
     assert secret_scan.mask_secrets(docs.limit(0)).count() == 0
+
+
+def test_example_copied_all_over_one_owner(spark):
+    """A value in very many documents of one source is an example; one in a few of them is live."""
+    rows = [*((i, f"password={COPIED}", "hot") for i in range(60)), (100, f"just {COPIED}", "hot"), *((200 + i, f"password={LIVE}", "hot") for i in range(3)), (300, f"just {LIVE}", "hot")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
+    assert masked == {i: text.replace(f"password={LIVE}", "[secret]").replace(LIVE, "[secret]") for i, text, _ in rows}
