@@ -188,8 +188,8 @@ def main_language(docs: DataFrame, model: Model) -> DataFrame:
             for first, last, probabilities, rows in label_words(texts, model) if model.languages else ():
                 shares = segment_sums(probabilities, rows) / np.maximum(1, np.diff(rows))[:, None]
                 for i, (best, share) in enumerate(zip(shares.argmax(axis=1), shares.max(axis=1))):
-                    # Short runs can be symbols beyond ASCII, which are no letters.
-                    known = rows[i + 1] - rows[i] > 50 or any(c.isalpha() for c in texts[first + i].as_py() or "")
+                    # Words can be symbols beyond ASCII, which are no letters.
+                    known = any(map(str.isalpha, texts[first + i].as_py() or ""))
                     names.append(model.languages[best] if known else UNKNOWN)
                     scores.append(min(1.0, float(share)) if known else 0.0)
             if not model.languages:

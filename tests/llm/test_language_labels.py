@@ -38,9 +38,10 @@ def test_switching_text_and_texts_without_letters(spark):
     model = language_labels.train(sample)
     (_, _, probabilities, _), = language_labels.label_words(pa.array([text("ung", 30) + " " + text("eau", 20)]), model)
     assert (probabilities.argmax(axis=1) == [0] * 30 + [1] * 20).mean() > 0.95
-    docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "12 3! …", 0), (4, text("eau", 5), 0)], "doc_id long, text string, score int")
-    assert {r.doc_id: r.lang_pred for r in language_labels.main_language(docs, model).collect()} == {1: "und", 2: "und", 3: "und", 4: "y"}
-    assert language_labels.main_language(docs, language_labels.train(sample.slice(0, 0))).where("lang_pred = 'und'").count() == 4
+    docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "12 3! …", 0), (4, text("eau", 5), 0),
+                                  (5, "😀 — ٣٤ " * 100, 0), (6, "😀 — ٣٤ " * 100 + text("eau", 200), 0)], "doc_id long, text string, score int")
+    assert {r.doc_id: r.lang_pred for r in language_labels.main_language(docs, model).collect()} == {1: "und", 2: "und", 3: "und", 4: "y", 5: "und", 6: "y"}
+    assert language_labels.main_language(docs, language_labels.train(sample.slice(0, 0))).where("lang_pred = 'und'").count() == 6
 
 
 def test_whole_table(spark, sf):
