@@ -9,13 +9,16 @@ that is certain up to 39 differing shingles. In bands of larger sets the same
 is done on a hashed part of the domain, holding about 96 shingles of the
 band's largest set. There the chance that two sets of the least accepted
 similarity share no signature is below 1e-10, which is of the order of hash
-collisions. In bands of very small sets each shingle is a partition of its own.
+collisions. In bands of very small sets each shingle is a partition of its own,
+and a set is signed only by its rarest ones: two similar sets have so many in
+common that the rarest of these is among the rarest of both.
 
 Every candidate pair is then settled on the whole texts by exact counts, unless
 a sketch of both sets shows that they differ too much. Within a signature's
 members the smallest one is tried first. Members that this leaves in different
 components are compared with all others, nearest sketches first, until no
-candidate is left.
+candidate is left. Members are dealt into blocks for that, so a passage that
+very many texts have in common makes many tasks and not one large one.
 
 A null or empty text has no shingles and is alone. Copies share one class and
 need no candidates. Other columns are not read.
@@ -27,7 +30,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.components import connected_components
@@ -68,12 +71,12 @@ def bands(size: int, similarity: float) -> range:
 
 def band_signatures(shingles: np.ndarray, band: int, similarity: float) -> np.ndarray:
     """The signatures of a set in size band ``band``."""
-    largest = similarity ** -(2 * band + 3)
+    largest = _largest(band, similarity)
+    if largest <= SINGLETON_LIMIT:
+        return mix(shingles + np.uint64(band + 1))
     if _differences(similarity, 2 * largest) > CERTAIN_DIFFERENCE:
         shingles = shingles[:np.searchsorted(shingles, np.uint64(BAND_ELEMENTS / largest * 2.0**64))]
     keys = mix(shingles + np.uint64(band + 1))
-    if largest <= SINGLETON_LIMIT:
-        return keys
     sums = np.zeros(GROUPS * 3, np.uint64)
     np.add.at(sums, ((keys & np.uint64(0xFFFFFFFF)) * np.uint64(GROUPS * 3) >> np.uint64(32)).astype(np.int64), keys)
     sums = sums.reshape(GROUPS, 3)
@@ -82,6 +85,10 @@ def band_signatures(shingles: np.ndarray, band: int, similarity: float) -> np.nd
     return signatures[(sums != 0) | (other != 0)]
 
 
+def _largest(band: int, similarity: float) -> float:
+    return similarity ** -(2 * band + 3)
+
+
 def _differences(similarity: float, total):
     """The most by which two similar sets can differ, of ``total`` shingles in both."""
     return total * (1 - similarity) / (1 + similarity)
@@ -90,24 +97,27 @@ def _differences(similarity: float, total):
 def describe_sets(docs: DataFrame, similarity: float) -> DataFrame:
     """For each document: set size, a fingerprint of the set, its signatures in all its bands, and a sketch.
 
-    The sketch holds the parity of the number of shingles that fall on each bit.
+    The first ``n_single`` signatures are single shingles, all those of one band
+    after those of another. The sketch holds the parity of the number of shingles that fall on each bit.
     """
     def run(batches):
         for batch in batches:
-            sizes, prints, signatures, sketches = [], [], [], []
+            sizes, prints, singles, signatures, sketches = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1)):
                 sizes.append(len(shingles))
                 prints.append([int(x) for x in (shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64))])
-                own = [band_signatures(shingles, band, similarity) for band in (bands(len(shingles), similarity) if len(shingles) else ())]
+                places = bands(len(shingles), similarity) if len(shingles) else ()
+                own = [band_signatures(shingles, band, similarity) for band in places]
+                singles.append(len(shingles) * sum(_largest(band, similarity) <= SINGLETON_LIMIT for band in places))
                 signatures.append(np.concatenate([*own, np.zeros(0, np.uint64)]))
                 parity = np.bincount((mix(shingles) >> np.uint64(53)).astype(np.int64), minlength=SKETCH_BITS) & 1
                 sketches.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
             both = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(both[:, 0]), pa.array(both[:, 1]), _lists(signatures), _lists(sketches)],
-                ["doc_id", "n_shingles", "print1", "print2", "signatures", "sketch"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(singles, pa.int64()), _lists(signatures), _lists(sketches)],
+                ["doc_id", "n_shingles", "print1", "print2", "n_single", "signatures", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, print1 long, print2 long, signatures array<long>, sketch array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, print1 long, print2 long, n_single long, signatures array<long>, sketch array<long>")
 
 
 def _lists(parts: list[np.ndarray]) -> pa.Array:
@@ -115,6 +125,22 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0, np.int64), *(p.view(np.int64) for p in parts)])))
 
 
+def sign_sets(sets: DataFrame, similarity: float) -> DataFrame:
+    """(node, signature) of ``sets``, of single shingles only the rarest of each set and band.
+
+    Similar sets share at least ``similarity`` of the shingles of either. So the
+    first shared one, in any order that is the same for all sets, is among so
+    many of the first in both that only the others could be shared without it.
+    """
+    each = sets.select(F.col("doc_id").alias("node"), "n_shingles", "n_single", F.posexplode("signatures").alias("place", "signature"))
+    single = stored(each.where("place < n_single").select("node", "signature", "n_shingles", F.expr("place div n_shingles").alias("band")), "single-shingles")
+    counts = single.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
+    order = Window.partitionBy("node", "band").orderBy(F.coalesce("n", F.lit(1)), "signature")
+    most = F.col("n_shingles") - F.ceil(similarity * F.col("n_shingles") - 1e-9) + 1
+    rare = single.join(counts, "signature", "left").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return each.where("place >= n_single").select("node", "signature").union(stored(rare.select("node", "signature"), "rarest-shingles"))
+
+
 def confirm_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of ``pairs`` whose whole shingle sets are similar enough."""
     def run(batches):
@@ -165,11 +191,36 @@ def possible_stars(star: DataFrame, sketches: DataFrame, similarity: float) -> D
     return star.join(one, "node").join(two, "hub").where(sizes & (distance <= most)).select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
 
+#: Members of a signature that one task compares with as many others, about.
+BLOCK_SETS = 2048
+
+
+def deal_blocks(members: DataFrame) -> DataFrame:
+    """``members`` (signature, node, component) as groups (signature, block, seek_block) of bounded size.
+
+    All members are dealt into blocks, and so are the seekers, which are those
+    outside the signature's commonest component. Each block meets each block of
+    seekers in one group; ``seeks`` tells the two apart.
+    """
+    counts = members.groupBy("signature", "component").agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("signature").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("most"))
+    blocks = lambda n: F.ceil(n / BLOCK_SETS).cast("long")
+    sizes = stored(sizes.select("signature", F.col("most.component").alias("commonest"), blocks(F.col("all")).alias("blocks"),
+                                blocks(F.col("all") - F.col("most.n")).alias("seek_blocks")), "block-counts")
+    sized = members.join(sizes, "signature")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    held = sized.select("signature", own("blocks").alias("block"), every("seek_blocks").alias("seek_block"), F.lit(False).alias("seeks"), "node", "component")
+    seekers = sized.where("component <> commonest").select(
+        "signature", every("blocks").alias("block"), own("seek_blocks").alias("seek_block"), F.lit(True).alias("seeks"), "node", "component")
+    return held.union(seekers)
+
+
 def nearest_candidates(members: DataFrame, similarity: float, last: int | None) -> DataFrame:
     """Pairs (a, b, rank) of different components under one signature that the sketches allow.
 
-    ``members`` has signature, node, component, n_shingles and sketch. Each
-    node's possible partners in other components are ranked by sketch distance,
+    ``members`` are dealt blocks with n_shingles and sketch. In each block, a
+    seeker's possible partners in other components are ranked by sketch distance,
     and those below rank ``last`` (all if None) are returned. A pair found more
     than once has its highest rank, so a node with partners left always shows
     a pair of rank ``last`` - 1. Nodes of a signature's commonest component need
@@ -177,29 +228,29 @@ def nearest_candidates(members: DataFrame, similarity: float, last: int | None)
     """
     def run(table):
         table = table.sort_by("node")
-        node, component, n = (table.column(k).to_numpy() for k in ("node", "component", "n_shingles"))
+        node, component, n, seeks = (table.column(k).to_numpy() for k in ("node", "component", "n_shingles", "seeks"))
         sketch = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
-        names, counts = np.unique(component, return_counts=True)
-        seekers = np.flatnonzero(component != names[counts.argmax()])
+        seekers, held = np.flatnonzero(seeks), np.flatnonzero(~seeks)
+        others, sizes, names = sketch[held], n[held], component[held]
         found = [np.zeros((3, 0), np.int64)]
-        step = max(1, (1 << 22) // sketch.size)
+        step = max(1, (1 << 22) // max(1, others.size))
         for rows in (seekers[i:i + step] for i in range(0, len(seekers), step)):
-            distance = np.bitwise_count(sketch[rows, None] ^ sketch[None]).sum(axis=2, dtype=np.int64)
-            most = allowed_distance(n[rows, None] + n[None], similarity, np.power, np.sqrt, np.minimum)
-            possible = (distance <= most) & (component[rows, None] != component[None])
-            possible &= np.minimum(n[rows, None], n[None]) >= similarity * np.maximum(n[rows, None], n[None])
+            distance = np.bitwise_count(sketch[rows, None] ^ others[None]).sum(axis=2, dtype=np.int64)
+            most = allowed_distance(n[rows, None] + sizes[None], similarity, np.power, np.sqrt, np.minimum)
+            possible = (distance <= most) & (component[rows, None] != names[None])
+            possible &= np.minimum(n[rows, None], sizes[None]) >= similarity * np.maximum(n[rows, None], sizes[None])
             ranked = np.argsort(np.where(possible, distance, SKETCH_BITS + 1), axis=1, kind="stable")[:, :last]
             i, rank = np.nonzero(np.take_along_axis(possible, ranked, 1))
-            a, b = node[rows[i]], node[ranked[i, rank]]
+            a, b = node[rows[i]], node[held[ranked[i, rank]]]
             found.append(np.stack([np.maximum(a, b), np.minimum(a, b), rank]))
         a, b, rank = np.concatenate(found, axis=1)
         return pa.table({"a": a, "b": b, "rank": rank})
 
-    return members.groupBy("signature").applyInArrow(run, "a long, b long, rank long").groupBy("a", "b").agg(F.max("rank").alias("rank"))
+    return members.groupBy("signature", "block", "seek_block").applyInArrow(run, "a long, b long, rank long").groupBy("a", "b").agg(F.max("rank").alias("rank"))
 
 
 def _unsettled(members: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Members of the signatures that hold three sets or more in different components.
+    """Dealt members, with sketches, of the signatures that hold three sets or more in different components.
 
     (Of two sets, one is the hub that the other was compared with.) Signatures
     with the same members are looked at once.
@@ -211,7 +262,8 @@ def _unsettled(members: DataFrame, components: DataFrame, sketches: DataFrame) -
              .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
                   F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("all"))
              .where("n > 2 and low < high").groupBy("n", "all").agg(F.min("signature").alias("signature")))
-    return labelled.join(stored(open_.select("signature"), "open-signatures"), "signature").join(sketches, "node")
+    unsettled = stored(labelled.join(stored(open_.select("signature"), "open-signatures"), "signature"), "open-members")
+    return deal_blocks(unsettled).join(sketches, "node")
 
 
 #: Possible partners that each set tries before all the others.
@@ -232,8 +284,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
     usable = sets.where("n_shingles > 0 and doc_id is not null")
     classes = stored(usable.groupBy(*prints).agg(F.min("doc_id").alias("node")), "distinct-sets")
     copies = stored(usable.select("doc_id", *prints).join(classes, prints).where("doc_id <> node").select("doc_id"), "copies")
-    signed = (usable.join(copies, "doc_id", "left_anti")
-              .select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature")))
+    signed = sign_sets(usable.join(copies, "doc_id", "left_anti"), similarity)
     hubs = stored(signed.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
                   .where("hub < other").drop("other"), "shared-signatures")
     members = stored(signed.join(hubs, "signature"), "signature-members")

@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.llm import queries, shingle_join
 from logloom.llm.components import connected_components
@@ -79,6 +80,33 @@ def test_families_linked_only_by_their_templates(spark):
     assert components_of(shingle_join.near_duplicates(frame)) == want
 
 
+def test_common_passage_makes_no_large_group(spark, monkeypatch):
+    """Made-up texts with one passage in common: short ones aren't signed by it, longer ones meet in small blocks."""
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 10)
+    groups, signed, nearest, sign = [], [], shingle_join.nearest_candidates, shingle_join.sign_sets
+
+    def watch_groups(members, *rest):
+        groups.extend(r["count"] for r in members.groupBy("signature", "block", "seek_block").count().collect())
+        return nearest(members, *rest)
+
+    def watch_signatures(sets, similarity):
+        out = sign(sets, similarity)
+        signed.append(out.join(sets.where("n_shingles < 18").select("doc_id"), F.col("node") == F.col("doc_id")).groupBy("signature").count().agg(F.max("count")).first()[0])
+        return out
+
+    monkeypatch.setattr(shingle_join, "nearest_candidates", watch_groups)
+    monkeypatch.setattr(shingle_join, "sign_sets", watch_signatures)
+    rng = random.Random(5)
+    common = [f"common{i}" for i in range(60)]
+    texts = {i: " ".join(common[:10] + [f"w{rng.randrange(10**6)}" for _ in range(10)]) for i in range(60)}
+    texts |= {100 + i: " ".join(common + [f"w{rng.randrange(10**6)}" for _ in range(40)]) for i in range(120)}
+    texts |= {300 + i: " ".join(edited(texts[i * 10].split(), 1, rng)) for i in range(6)}
+    texts |= {400 + i: " ".join(edited(texts[100 + i * 5].split(), 2, rng)) for i in range(20)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert components_of(shingle_join.near_duplicates(frame)) == plain_components(texts)
+    assert signed[0] < 10 and 10 < max(groups) < 50
+
+
 def test_odd_rows(spark):
     rows = [(5, None, 1), (4, "", 1), (9, " \n", 1), (8, "One two", 1), (7, "one\ttwo", 1), (None, "one two", 1), (3, "two one", 1), (2, "ONE TWO É", 1), (1, "one two é", 1)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, node int")
