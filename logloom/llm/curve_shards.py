@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.storage import stored
@@ -48,11 +48,6 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def text_rank(column: Column) -> Column:
-    """A number that orders strings by their first six bytes."""
-    return F.conv(F.rpad(F.substring(F.hex(F.encode(column, "UTF-8")), 1, 12), 12, "0"), 16, 10).cast("double")
-
-
 def place_on_curve(rows: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
     """``rows`` with a long column ``curve``, from numeric columns that are cut at their quantiles."""
     steps = [i / 2**bits for i in range(1, 2**bits)]
@@ -82,6 +77,12 @@ def number_rows(rows: DataFrame, order: list[str]) -> DataFrame:
             .withColumn("place", F.col("begin") + F.col("n").bitwiseAND(F.lit((1 << 33) - 1))).drop("part", "begin", "n"))
 
 
+def rank_texts(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """``rows`` with the text ``column`` replaced by ``name``, its place among the distinct texts; null stays null."""
+    ranks = number_rows(rows.where(F.col(column).isNotNull()).select(column).distinct(), [column])
+    return rows.join(ranks.select(column, F.col("place").alias(name)), column, "left").drop(column)
+
+
 def shard_documents(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "text", source: str = "source", lang: str = "lang") -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot): equal runs of the curve through source, language and size.
 
@@ -92,8 +93,9 @@ def shard_documents(docs: DataFrame, shards: int, doc_id: str = "doc_id", text:
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), (F.octet_length(body) + 16).cast("long").alias("size"), F.crc32(F.encode(body, "UTF-8")).alias("text_crc32"),
-        text_rank(F.col(source)).alias("by_source"), text_rank(F.col(lang)).alias("by_lang"))
-    placed = number_rows(place_on_curve(stored(rows, "document-metadata"), ["by_source", "by_lang", "size"]), ["curve", "text_crc32", "doc_id"])
+        F.col(source).cast("string").alias("source"), F.col(lang).cast("string").alias("lang"))
+    ranked = rank_texts(rank_texts(stored(rows, "document-metadata"), "source", "by_source"), "lang", "by_lang")
+    placed = number_rows(place_on_curve(ranked, ["by_source", "by_lang", "size"]), ["curve", "text_crc32", "doc_id"])
     shard = F.expr(f"({shards} * (place + 1) - 1) div total")
     return (placed.withColumn("shard", shard.cast("int"))
             .select("doc_id", "size", "text_crc32", "shard", (F.col("place") - F.expr(f"(shard * total) div {shards}")).alias("slot")))

@@ -44,6 +44,15 @@ def test_equal_rows_nulls_and_few_rows(spark):
     assert curve_shards.shard_documents(docs.limit(0), 10).count() == 0
 
 
+def test_sources_with_a_long_common_prefix(spark):
+    """Only the order of names counts, not where they begin to differ."""
+    def shards(prefix):
+        docs = spark.createDataFrame([(i, "x" * (i * 37 % 101), f"{prefix}{i % 8}", "en") for i in range(400)], "doc_id long, text string, source string, lang string")
+        return sorted(map(tuple, curve_shards.shard_documents(docs, 16).collect()))
+
+    assert shards("https://example.org/") == shards("")
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     docs = spark.createDataFrame([(i, f"t{i}", f"s{i % 3}", "en") for i in range(30)], "doc_id long, text string, source string, lang string")
     curve_shards.write_shards(docs, 4, f"{tmp_path}/shards")
