@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.storage import stored
+from logloom.llm.textbytes import mix
 
 #: Vectors drawn as pivots; they are held by the driver and every task.
 PIVOTS = 128
@@ -34,6 +35,11 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
+def deal_queries(ids: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of each query, evenly whatever pattern the ids follow."""
+    return (mix(ids.astype(np.uint64)) % np.uint64(max(1, blocks))).astype(np.int64)
+
+
 def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of the ``k`` highest scores of each row, ties to the first columns."""
     n = scores.shape[1]
@@ -91,15 +97,16 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIV
             for start in range(0, len(query), BLOCK_ROWS):
                 part = slice(start, start + BLOCK_ROWS)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(block[part]), pa.array(ids[query[part]] // 1 % max(1, query_blocks)), pa.array(ids[query[part]]), batch.column(1).take(pa.array(query[part])), pa.array(floor[query[part]])],
+                    [pa.array(block[part]), pa.array(deal_queries(ids[query[part]], query_blocks)), pa.array(ids[query[part]]), batch.column(1).take(pa.array(query[part])), pa.array(floor[query[part]])],
                     ["block", "query_block", "query_id", "vector", "floor"])
 
     queries = cells.where("is_query").select("vec_id", "vector").mapInArrow(send, "block long, query_block long, query_id long, vector array<double>, floor double")
+    met = stored(queries.select("block", "query_block").distinct(), "block-pairs")
     starts = F.array(*(F.lit(int(x)) for x in first_block))
     counts = F.array(*(F.lit(int(x)) for x in blocks), F.lit(1))
     data = cells.select(
         (F.get(starts, "cell") + F.pmod(F.xxhash64("vec_id"), F.get(counts, "cell"))).cast("long").alias("block"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(0, query_blocks - 1)).cast("long"))).alias("query_block"), "vec_id", "vector")
+        "vec_id", "vector").join(met, "block")
 
     def solve(left, right):
         right = right.sort_by("vec_id")

@@ -30,6 +30,11 @@ def test_equal_vectors_ties_and_clusters(spark, pivots, monkeypatch):
     assert vector_join.top_products(frame.limit(0), F.col("vec_id") == 0, 5, pivots).count() == 0
 
 
+def test_queries_of_regular_ids_are_dealt_evenly():
+    counts = np.bincount(vector_join.deal_queries(np.arange(0, 1_600_000, 20), 20), minlength=20)
+    assert counts.min() > 3500 and counts.max() < 4500
+
+
 def test_whole_table(spark, odd):
     rows = spark.read.parquet(f"{odd}/embeddings.parquet").collect()
     usable = {r.vec_id: np.floor(64 * np.array(r.embedding, float)) for r in rows if r.embedding is not None and None not in r.embedding and np.isfinite(np.array(r.embedding, float)).all()}
