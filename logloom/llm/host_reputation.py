@@ -23,6 +23,19 @@ LEAST_GOOD = 0.5
 DEVIATIONS = 1.645
 
 
+#: Suffixes of several labels under which domains are registered; any other suffix is the last label.
+SUFFIXES = tuple(f"{second}.{top}" for top, seconds in {
+    "uk": "ac co gov ltd me net nhs org plc police sch", "au": "asn com edu gov id net org", "nz": "ac co geek gen govt iwi maori net org school",
+    "jp": "ac ad co ed go gr lg ne or", "kr": "ac co go ne or pe re", "cn": "ac com edu gov net org", "tw": "com edu gov idv net org",
+    "hk": "com edu gov idv net org", "sg": "com edu gov net org", "my": "com edu gov net org", "th": "ac co go in net or", "id": "ac co go my or sch web",
+    "in": "ac co edu firm gen gov ind net org res", "pk": "com edu gov net org", "br": "com edu gov net org", "ar": "com edu gob gov net org",
+    "mx": "com edu gob net org", "co": "com edu gov net org", "pe": "com edu gob net org", "tr": "com edu gov net org", "il": "ac co gov net org",
+    "za": "ac co gov net org web", "ke": "ac co go ne or", "ng": "com edu gov net org", "eg": "com edu gov net org", "sa": "com edu gov net org",
+    "ua": "com edu gov net org", "pl": "com edu gov net org", "pt": "com edu gov org", "es": "com edu gob nom org", "gr": "com edu gov net org",
+    "at": "ac co gv or", "hu": "co org", "vn": "com edu gov net org", "ph": "com edu gov net org",
+}.items() for second in seconds.split())
+
+
 class Rule(NamedTuple):
     host: str
     path: str
@@ -62,18 +75,26 @@ def _shrink(members: DataFrame) -> DataFrame:
     return members.withColumn("share", mean).withColumn("upper", mean + DEVIATIONS * F.sqrt(mean * (1 - mean) / (good + bad + 1)))
 
 
-def host_shares(pages: DataFrame) -> DataFrame:
-    """(host, n, n_good, share, upper) for every host of ``pages`` (host, good); ``good`` is null where unlabelled."""
+def host_shares(pages: DataFrame, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
+    """(host, n, n_good, share, upper) for every host of ``pages`` (host, good); ``good`` is null where unlabelled.
+
+    A registered domain is the host's longest suffix, from ``suffixes`` or its
+    last label, with one label more.
+    """
     labels = F.split("host", r"\.")
+    last = lambda n: F.array_join(F.slice(labels, -F.least(F.size(labels), n), n), ".")
+    size = F.lit(1)
+    for n in sorted({suffix.count(".") + 1 for suffix in suffixes}):
+        size = F.when(last(F.lit(n)).isin([s for s in suffixes if s.count(".") + 1 == n]), n).otherwise(size)
     hosts = stored(
         pages.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum(F.col("good").cast("long")), F.lit(0)).alias("n_good"))
-        .withColumn("suffix", F.element_at(labels, -1)).withColumn("domain", F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2), ".")), "hosts")
+        .withColumn("suffix", last(size)).withColumn("domain", last(size + 1)), "hosts")
     level = lambda *keys: hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("n_good").alias("n_good"))
     # One page more of each outcome keeps the overall share away from 0 and 1.
     overall = (F.sum("n_good") + 1) / (F.sum("n") + 2)
     share = hosts.agg(F.coalesce(overall, F.lit(0.5))).first()[0]
-    suffixes = _shrink(level("suffix").withColumn("prior", F.lit(share)))
-    domains = _shrink(level("suffix", "domain").join(suffixes.select("suffix", F.col("share").alias("prior")), "suffix"))
+    tops = _shrink(level("suffix").withColumn("prior", F.lit(share)))
+    domains = _shrink(level("suffix", "domain").join(tops.select("suffix", F.col("share").alias("prior")), "suffix"))
     return _shrink(hosts.join(domains.select("domain", F.col("share").alias("prior")), "domain")).select("host", "n", "n_good", "share", "upper")
 
 
