@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm import (
     curve_shards, host_reputation, language_labels, piece_sampling, quality_ledger,
-    secret_scan, shingle_join, source_mix, toxicity, vector_join,
+    secret_scan, shingle_join, source_mix, toxicity, vector_codes, vector_join,
 )
 from logloom.llm.storage import stored
 
@@ -81,13 +81,28 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every twentieth vector, the 20 others of highest inner product."""
+def whole_vectors(spark: SparkSession, tables_dir: str, scale: int) -> DataFrame:
+    """The vectors without null or non-finite components, times ``scale`` and rounded down."""
     vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
-    scaled = vectors.select("vec_id", F.transform("embedding", lambda x: x.cast("double") * 64).alias("vector"))
+    scaled = vectors.select("vec_id", "label", F.transform("embedding", lambda x: x.cast("double") * scale).alias("vector"))
     usable = scaled.where(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
-    whole = usable.select("vec_id", F.transform("vector", lambda x: F.floor(x).cast("double")).alias("vector"))
-    return vector_join.top_products(whole, F.col("vec_id") % 20 == 0, 20)
+    return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x).cast("double")))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others of highest inner product."""
+    return vector_join.top_products(whole_vectors(spark, tables_dir, 64), F.col("vec_id") % 20 == 0, 20)
+
+
+def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as a code of four bytes, with its error and that of all vectors of its label."""
+    vectors = stored(whole_vectors(spark, tables_dir, 1024), "whole-vectors")
+    codes, codebooks = vector_codes.train_codes(vectors)
+    coded = stored(codes.join(vectors.select("vec_id", "label"), "vec_id"), "vector-codes")
+    errors = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "name")
+    text = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("name"))).select(
+        "vec_id", text.alias("code"), "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
 
 
 def held_out() -> Column:
