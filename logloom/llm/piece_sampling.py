@@ -7,9 +7,9 @@ reach each byte. Then pieces are drawn from the end backwards, each in
 proportion to the ways that lead to it. Draws depend only on the row's key, the
 unit's place and the seed, so every rerun gives the same segmentation.
 
-A piece's probability falls with its rank in the vocabulary. Any byte is also a
-piece of its own, so each text can be encoded and comes back byte for byte,
-including line breaks, runs of spaces and the character that the model's files
+A piece's probability falls with its rank in the vocabulary. A character that is
+no piece can be written as single bytes, so each text can be encoded and comes
+back byte for byte, including line breaks, runs of spaces and the character that the model's files
 write for a space. Every piece of the vocabulary can be drawn, but for control
 pieces.
 
@@ -18,19 +18,25 @@ A null text has null pieces and decodes to null; an empty one has none.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from logloom.llm.textbytes import mix, slices, span_hasher, span_hashes
 
 TABLE_BITS = 20
 SEED = 17
 #: Bytes of text that share one lattice of distinct units.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
+#: With so few units left that go on, they are followed byte by byte instead of together.
+FEW_UNITS = 16
+#: The log weight of single bytes for a character that is a piece: their probability is 0.
+_NEVER = -1e4
 _SPACE = 32
 _BYTES = mix(np.arange(1001, 1257, dtype=np.uint64))
 
@@ -111,6 +117,26 @@ class Lattice(NamedTuple):
     chances: np.ndarray
 
 
+def _characters_known(data: np.ndarray, at: np.ndarray, size: int, known: np.ndarray) -> np.ndarray:
+    """Which of the known pieces of ``size`` bytes that end at ``at`` are one character."""
+    lead = data[at[known] + 1 - size]
+    return known[(lead >= 0xC0) & (1 + (lead >= 0xC0).astype(int) + (lead >= 0xE0) + (lead >= 0xF0) == size)]
+
+
+def _follow_one_by_one(first: np.ndarray, before: np.ndarray, begins: np.ndarray, ways: np.ndarray, reached: np.ndarray, start: int) -> None:
+    """The forward pass from byte ``start`` on, for lattices that are long and thin."""
+    low = first[start]
+    sums, bounds = reached.tolist(), (first[start:] - low).tolist()
+    own, back, new = ways[low:].tolist(), before[low:].tolist(), begins[low:].tolist()
+    for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]), start):
+        for e in range(a, b):
+            if not new[e]:
+                own[e] += sums[back[e]]
+        top = max(own[a:b])
+        sums[i] = top + math.log(sum(math.exp(x - top) for x in own[a:b]))
+    ways[low:], reached[start:] = own, sums[start:]
+
+
 def _lattice(data: np.ndarray, hashes, starts: np.ndarray, length: np.ndarray, pieces: Pieces) -> Lattice:
     offset = np.cumsum(length) - length
     inside = np.arange(length.sum()) - np.repeat(offset, length)
@@ -119,6 +145,7 @@ def _lattice(data: np.ndarray, hashes, starts: np.ndarray, length: np.ndarray, p
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     ends, ids, sizes, here = [], [], [], np.arange(len(at))
+    covered = np.zeros(len(at), bool)
     for size in range(1, min(pieces.longest, length.max(initial=0)) + 1):
         here = here[inside[here] >= size - 1]
         found = pieces.find(hashes(at[here] + 1 - size, at[here] + 1))
@@ -129,17 +156,26 @@ def _lattice(data: np.ndarray, hashes, starts: np.ndarray, length: np.ndarray, p
         else:
             ids.append(found[known])
             ends.append(place[here[known]])
+            if size <= 4:
+                whole = _characters_known(data, at, size, here[known])
+                for i in range(size):
+                    covered[whole - i] = True
         sizes.append(np.full(len(ids[-1]), size))
+    weights = [pieces.scores[i].astype(np.float64) for i in ids]
+    if weights:
+        weights[0][covered] = _NEVER
     inside = inside[order]
     levels = np.searchsorted(inside, np.arange(length.max(initial=0) + 1))
-    ends, ids, sizes = map(np.concatenate, (ends, ids, sizes)) if ends else (np.zeros(0, np.int64),) * 3
+    ends, ids, sizes, ways = map(np.concatenate, (ends, ids, sizes, weights)) if ends else (*(np.zeros(0, np.int64),) * 3, np.zeros(0))
     by_end = np.argsort(ends, kind="stable")
-    ends, ids, sizes = ends[by_end], ids[by_end], sizes[by_end]
-    ways = pieces.scores[ids].astype(np.float64)
+    ends, ids, sizes, ways = ends[by_end], ids[by_end], sizes[by_end], ways[by_end]
     first = np.concatenate([[0], np.cumsum(np.bincount(ends, minlength=len(at)))])
     before = place[order[ends] - np.minimum(sizes, inside[ends])]
     reached = np.zeros(len(at))
     for low, high in zip(levels[:-1], levels[1:]):
+        if high - low <= FEW_UNITS:
+            _follow_one_by_one(first, before, sizes > inside[ends], ways, reached, low)
+            break
         edges = slice(first[low], first[high])
         ways[edges] += np.where(sizes[edges] <= inside[low], reached[before[edges]], 0)
         top = np.maximum.reduceat(ways[edges], first[low:high] - first[low])
@@ -148,6 +184,33 @@ def _lattice(data: np.ndarray, hashes, starts: np.ndarray, length: np.ndarray, p
     return Lattice(first, place, ids, sizes, np.cumsum(np.exp(ways - reached[ends])))
 
 
+def _draw_one_by_one(lattice: Lattice, begin: int, left: int, draw: int) -> tuple[list[int], list[int]]:
+    """The pieces of the first ``left`` bytes of a unit, last one first, and where each begins."""
+    place = lattice.place[begin:begin + left].tolist()
+    drawn, bytes_left = [], []
+    while left:
+        draw = _mix_one(draw + 1 & _MASK)
+        end = place[left - 1]
+        edge, last = int(lattice.first[end]), int(lattice.first[end + 1]) - 1
+        target = end + (draw >> 11) / 2.0**53
+        while edge < last and lattice.chances[edge] <= target:
+            edge += 1
+        drawn.append(int(lattice.ids[edge]))
+        left -= int(lattice.sizes[edge])
+        bytes_left.append(left)
+    return drawn, bytes_left
+
+
+_MASK = (1 << 64) - 1
+
+
+def _mix_one(x: int) -> int:
+    """``mix`` for a single number."""
+    x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 & _MASK
+    x = (x ^ x >> 27) * 0x94D049BB133111EB & _MASK
+    return x ^ x >> 31
+
+
 def sample_pieces(texts: pa.Array, keys: np.ndarray, pieces: Pieces, seed: int = SEED) -> pa.Array:
     """The sampled piece ids of each text; ``keys`` are whole numbers that name the rows."""
     values, sizes = [np.zeros(0, np.int32)], []
@@ -173,7 +236,7 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, pieces: Pieces, seed: int =
         left = ends - starts
         draw = mix(mix(keys[part.first:part.last].astype(np.uint64) + mix(np.full(1, seed, np.uint64)))[own] + (np.arange(len(own)) - rows[:-1][own]).astype(np.uint64))
         found, where, active = [], [], np.arange(len(starts))
-        while len(active):
+        while len(active) > FEW_UNITS:
             draw = mix(draw + np.uint64(1))
             end = lattice.place[begin[active] + left[active] - 1]
             target = end + (draw >> np.uint64(11)) / 2.0**53
@@ -186,6 +249,10 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, pieces: Pieces, seed: int =
             where.append(starts[active] + left[active])
             keep = left[active] > 0
             active, draw = active[keep], draw[keep]
+        for unit_at, state in zip(active.tolist(), draw.tolist()):
+            drawn, bytes_left = _draw_one_by_one(lattice, int(begin[unit_at]), int(left[unit_at]), state)
+            found.append(np.array(drawn, np.int32))
+            where.append(starts[unit_at] + np.array(bytes_left, np.int64))
         where = np.concatenate([np.zeros(0, np.int64), *where])
         order = np.argsort(where)
         values.append(np.concatenate([np.zeros(0, np.int32), *found])[order])
@@ -209,13 +276,14 @@ def decode_pieces(ids: pa.Array, texts: list[bytes]) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(ids), [pa.py_buffer(known), pa.py_buffer(offsets), pa.py_buffer(data[:bounds[-1]][keep])]).cast(pa.string())
 
 
-def encode(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text: str = "text", name: str = "pieces", seed: int = SEED) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text: str = "text", name: str = "pieces", seed: int = SEED, check: str | None = None) -> DataFrame:
     """``docs`` with ``text`` replaced by ``name``, an array of sampled piece ids.
 
     ``doc_id`` is a whole number or null; rows with equal keys and texts are
-    segmented alike. Another column called ``name`` is replaced.
+    segmented alike. Another column called ``name`` is replaced. ``check`` names
+    a further column that tells whether the pieces decode to the very same text.
     """
-    docs = docs.drop(name) if name != text else docs
+    docs = docs.drop(*(c for c in (name, check) if c and c != text))
     shared = docs.sparkSession.sparkContext.broadcast(load_pieces(model_path))
     key, body = docs.columns.index(doc_id), docs.columns.index(text)
 
@@ -224,9 +292,15 @@ def encode(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text: str =
             keys = batch.column(key).cast(pa.int64()).fill_null(-1).to_numpy()
             columns = list(batch.columns)
             columns[body] = sample_pieces(batch.column(body), keys, shared.value, seed)
-            yield pa.RecordBatch.from_arrays(columns, [name if i == body else c for i, c in enumerate(batch.schema.names)])
+            names = [name if i == body else c for i, c in enumerate(batch.schema.names)]
+            if check:
+                before, after = batch.column(body), decode_pieces(columns[body], shared.value.texts)
+                columns.append(pc.and_(pc.equal(before.fill_null(""), after.fill_null("")), pc.equal(before.is_null(), after.is_null())))
+                names.append(check)
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     fields = [StructField(name, ArrayType(IntegerType())) if i == body else f for i, f in enumerate(docs.schema.fields)]
+    fields += [StructField(check, BooleanType())] if check else []
     return docs.mapInArrow(run, StructType(fields))
 
 

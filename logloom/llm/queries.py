@@ -132,7 +132,6 @@ def piece_model() -> str:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as sampled piece ids, with a check that they decode to its text."""
-    docs = read_documents(spark, tables_dir).select("doc_id", "text", F.crc32(F.encode("text", "UTF-8")).alias("before"))
-    decoded = piece_sampling.decode(piece_sampling.encode(docs, piece_model()), piece_model())
-    same = F.crc32(F.encode("text", "UTF-8")).eqNullSafe(F.col("before"))
-    return decoded.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"), same.alias("lossless"))
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    encoded = piece_sampling.encode(docs, piece_model(), check="lossless")
+    return encoded.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"), "lossless")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import math
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,25 @@ def test_every_piece_is_in_the_lattice(pieces):
     assert {pieces.texts.index(b" " * n) for n in (2, 4, 8)} <= set(drawn.flatten().to_pylist())
 
 
+def test_single_bytes_only_for_characters_without_a_piece(pieces):
+    texts = ["übermäßig größer", "niñez", "déjà été", "a" * 50, "𝄞"]
+    drawn = [set(ids) & set(pieces.single.tolist()) for ids in piece_sampling.sample_pieces(pa.array(texts * 300), np.arange(1500), pieces).to_pylist()]
+    assert not any(ids for i, ids in enumerate(drawn) if i % 5 < 4)
+    assert all(drawn[4::5])
+
+
+def test_long_texts_without_spaces(pieces):
+    """They are followed byte by byte, and give the same pieces as among many others."""
+    text = "中文字符没有空格" * 12_500
+    began = time.monotonic()
+    ids = piece_sampling.sample_pieces(pa.array([text]), np.array([1]), pieces)
+    assert time.monotonic() - began < 10
+    assert piece_sampling.decode_pieces(ids, pieces.texts).to_pylist() == [text]
+    many = ["x" * 40 + str(i) for i in range(50)]
+    together = piece_sampling.sample_pieces(pa.array(many), np.arange(50), pieces).to_pylist()
+    assert together == [piece_sampling.sample_pieces(pa.array([t]), np.array([i]), pieces)[0].as_py() for i, t in enumerate(many)]
+
+
 def test_whole_table(spark, odd):
     rows = queries.document_pieces(spark, odd)
     assert rows.where("not lossless").count() == 0
