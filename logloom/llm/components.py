@@ -22,25 +22,26 @@ def _hook(pairs: DataFrame, keep_smaller: bool) -> DataFrame:
     return joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node of ``edges`` (a, b) has one neighbour ``b`` at most, which has none itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); the component is its smallest node.
 
-    Alternates two steps until the edges stop changing: join larger neighbours
-    to the smallest neighbour, then smaller ones. Both keep the components as
-    they are and shrink every tree towards a star, in a number of passes that
+    Alternates two steps until each component is a star around its smallest node:
+    join larger neighbours to the smallest neighbour, then smaller ones. Both keep
+    the components as they are and shrink every tree, in a number of passes that
     grows with the logarithm of the longest chain. Loops and repeated edges
     are harmless; nodes are non-null longs.
     """
-    def state(df: DataFrame):
-        return df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-
     nodes = edges
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
-    while (now := tuple(state(edges))) != before and now[0]:
+    while not _are_stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = stored(_hook(both, keep_smaller=False).distinct(), "large")
+        large = stored(_hook(both, keep_smaller=False), "large")
         edges = stored(_hook(large, keep_smaller=True).where("a <> b").distinct(), "small")
-        before = now
     own = nodes.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     return own.join(edges.select(F.col("a").alias("node"), "b"), "node", "left").select("node", F.coalesce("b", "node").alias("component"))

@@ -161,7 +161,7 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataF
     nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-documents")
     if nodes.isEmpty():
         return pairs
-    docs = stored(docs.join(nodes, "doc_id", "left_semi"), "paired-texts")
+    docs = stored(docs.where("text is not null").join(nodes, "doc_id", "left_semi"), "paired-texts")
     texts = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     others = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(texts, "a").join(others, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")

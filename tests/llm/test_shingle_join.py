@@ -115,6 +115,14 @@ def test_odd_rows(spark):
     assert shingle_join.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_repeated_id_with_a_null_text(spark):
+    """Made-up texts: the row without text has no shingles, and the others are compared as ever."""
+    base = [f"w{i}" for i in range(80)]
+    rows = [(1, None), (1, " ".join(base)), (2, " ".join(base + ["end"])), (3, " ".join(["start"] + base)), (3, None), (4, "alone")]
+    got = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 0, 1), (1, 76, 1), (2, 77, 1), (3, 0, 3), (3, 77, 1), (4, 1, 4)]
+
+
 def test_whole_table(spark, odd):
     texts = {r.doc_id: r.text for r in queries.read_documents(spark, odd).collect()}
     assert components_of(queries.near_duplicate_documents(spark, odd)) == plain_components(texts)
