@@ -33,6 +33,8 @@ TABLE_BITS = 20
 SEED = 17
 #: Bytes of text that share one lattice of distinct units.
 SLICE_BYTES = 1 << 18
+#: Rows whose pieces are held at a time.
+BATCH_ROWS = 512
 #: With so few units left that go on, they are followed byte by byte instead of together.
 FEW_UNITS = 16
 #: The log weight of single bytes for a character that is a piece: their probability is 0.
@@ -266,12 +268,12 @@ def decode_pieces(ids: pa.Array, texts: list[bytes]) -> pa.Array:
     table = pa.array(texts, pa.binary())
     flat = table.take(ids.flatten())
     data = np.frombuffer(flat.buffers()[2] or b"", np.uint8)
-    ends = np.frombuffer(flat.buffers()[1], np.int32, len(flat) + 1).astype(np.int64) if len(flat) else np.zeros(1, np.int64)
+    ends = np.frombuffer(flat.buffers()[1], np.int32, len(flat) + 1) if len(flat) else np.zeros(1, np.int32)
     counts = ids.value_lengths().fill_null(0).to_numpy()
-    bounds = ends[np.concatenate([[0], np.cumsum(counts)])]
+    bounds = ends[np.concatenate([[0], np.cumsum(counts)])].astype(np.int64)
     keep = np.ones(bounds[-1], bool)
     keep[bounds[:-1][counts > 0]] = False
-    offsets = np.concatenate([[0], np.cumsum(keep)])[bounds].astype(np.int64)
+    offsets = bounds - np.concatenate([[0], np.cumsum(counts > 0)])
     known = np.packbits(ids.is_valid().to_numpy(zero_copy_only=False), bitorder="little")
     return pa.Array.from_buffers(pa.large_string(), len(ids), [pa.py_buffer(known), pa.py_buffer(offsets), pa.py_buffer(data[:bounds[-1]][keep])]).cast(pa.string())
 
@@ -288,7 +290,7 @@ def encode(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text: str =
     key, body = docs.columns.index(doc_id), docs.columns.index(text)
 
     def run(batches):
-        for batch in batches:
+        for batch in (whole.slice(i, BATCH_ROWS) for whole in batches for i in range(0, whole.num_rows, BATCH_ROWS)):
             keys = batch.column(key).cast(pa.int64()).fill_null(-1).to_numpy()
             columns = list(batch.columns)
             columns[body] = sample_pieces(batch.column(body), keys, shared.value, seed)
