@@ -149,6 +149,15 @@ def commit_folder(spark: SparkSession, staged: str, final: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
+def begin_run(spark: SparkSession, folder: str) -> int:
+    """The number of a new run, from 1, after all those noted in ``folder``."""
+    fs, p = _fs(spark, folder)
+    fs.mkdirs(p)
+    run_no = len(fs.listStatus(p)) + 1
+    fs.mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, str(run_no)))
+    return run_no
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create an (empty) folder so a table can be declared over it before data lands."""
     fs, p = _fs(spark, path)

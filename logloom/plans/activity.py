@@ -46,15 +46,15 @@ GROUP BY to_date(event_time), action
 """
 
 
-def stored_log_table(spark: SparkSession, tables_dir: str, reload: bool = False) -> str:
+def stored_log_table(spark: SparkSession, tables_dir: str, reload: bool = False, table: str = STORED_LOG_TABLE) -> str:
     """Declare the stored log folder as an external table (no copy) and return its name.
 
     A version that compaction or dedup wrote stays in place unless ``reload`` is set.
     """
     use_utc(spark)
-    create_database(spark, STORED_LOG_TABLE.split(".")[0])
-    register_table(spark, STORED_LOG_TABLE, table_path(tables_dir, "log_archive"), LOG_SCHEMA, reload=reload)
-    return STORED_LOG_TABLE
+    create_database(spark, table.split(".")[0])
+    register_table(spark, table, table_path(tables_dir, "log_archive"), LOG_SCHEMA, reload=reload)
+    return table
 
 
 def daily_action_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

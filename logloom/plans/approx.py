@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from logloom.functions.text import canonical_text
 from logloom.operators.sketches import heavy_hitters
 from logloom.plans.activity import event_date
 from logloom.sources.tables import read_stored_logs
@@ -57,12 +54,6 @@ def sample_logs_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample_logs(read_stored_logs(spark, tables_dir))
 
 
-@F.pandas_udf(StringType())
-def canonical_text(s: pd.Series) -> pd.Series:
-    """Unicode NFC, outer white space removed, full Unicode lower-casing."""
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
-
-
 def location_canonical_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, spellings and users per location once Unicode form, case and outer spaces are ignored.
 

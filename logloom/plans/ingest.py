@@ -30,7 +30,9 @@ from logloom.schema import LOG_COLUMNS, LOG_SCHEMA, LOG_TOPIC
 from logloom.session import use_utc, work_dir
 from logloom.sources.tables import read_log_table, table_path
 from logloom.sources.topics import RECORD_KEY, distinct_records, of_topic, read_envelope_file_stream, read_envelope_files
+from logloom.streaming.growing import declare_growing_table, start_growing_ingest
 from logloom.streaming.ingest import (
+    log_stream,
     start_exactly_once_ingest,
     start_ingest,
     start_offsets_at,
@@ -61,17 +63,22 @@ def _empty_folder(spark: SparkSession, path: str) -> None:
 
 def ingest_to_table(spark: SparkSession, envelopes_stream: DataFrame, table: str = LOG_TABLE,
                     partition_by_date: bool = False, work: str | None = None) -> DataFrame:
-    """Run the at-least-once ingest to completion and return the registered table."""
+    """Run the at-least-once ingest to completion and return the registered table.
+
+    Without dates, the table's older parts can be compacted while it grows (``streaming.growing``).
+    """
     use_utc(spark)
     work = work or work_dir(spark, "ingest")
     path, ckpt = f"{work}/logs", f"{work}/checkpoint"
-    schema = DATED_SCHEMA if partition_by_date else LOG_SCHEMA
-    parts = ["event_date"] if partition_by_date else None
-    _empty_folder(spark, path)
-    run_to_completion(start_ingest(envelopes_stream, path, ckpt, partition_by_date=partition_by_date))
-    create_database(spark, table.split(".")[0])
-    register_table(spark, table, path, schema, partition_by=parts)
-    return spark.table(table)
+    if partition_by_date:
+        _empty_folder(spark, path)
+        run_to_completion(start_ingest(envelopes_stream, path, ckpt, partition_by_date=True))
+        create_database(spark, table.split(".")[0])
+        register_table(spark, table, path, DATED_SCHEMA, partition_by=["event_date"])
+        return spark.table(table)
+    declare_growing_table(spark, table, path)
+    run_to_completion(start_growing_ingest(log_stream(envelopes_stream), table, path, ckpt))
+    return spark.table(table).select(*LOG_COLUMNS)
 
 
 def ingest_topic_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,13 +28,13 @@ def journey_rows(logs: DataFrame) -> DataFrame:
 
 # -- sessions ------------------------------------------------------------------
 
-def tag_sessions(rows: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
-    """``rows`` with ``session_start``: per user, a new session starts after more than ``gap``.
+def tag_sessions(rows: DataFrame, gap: dt.timedelta = SESSION_GAP, key: Sequence[str] = ("user_id",)) -> DataFrame:
+    """``rows`` with ``session_start``: per ``key``, a new session starts after more than ``gap``.
 
-    One window per user. Callers group repeated rows first: stored times are whole
+    One window per key. Callers group repeated rows first: stored times are whole
     seconds, so a user then has a few rows per second, however many events they sent.
     """
-    order = Window.partitionBy("user_id").orderBy("event_time")
+    order = Window.partitionBy(*key).orderBy("event_time")
     before = F.lag("event_time").over(order)
     starts = before.isNull() | (F.col("event_time") > before + F.lit(gap))
     marked = rows.withColumn("session_start", F.when(starts, F.col("event_time")))

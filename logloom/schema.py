@@ -60,4 +60,6 @@ LOG_TOPIC = "app-logs"
 VIEW = "view"
 CLICK = "click"
 PURCHASE = "purcharse"
+# The second version spells it right.
+PURCHASES = (PURCHASE, "purchase")
 ERROR = "error"

@@ -51,9 +51,15 @@ def start_ingest(
     topic: str = LOG_TOPIC,
     trigger: dict | None = None,
     partition_by_date: bool = False,
+    run_no: int | None = None,
 ) -> StreamingQuery:
-    """At-least-once ingest: decode and append each micro-batch to ``log_path``."""
+    """At-least-once ingest: decode and append each micro-batch to ``log_path``.
+
+    With ``run_no``, a first column of that name tells which run stored a row.
+    """
     rows = log_stream(envelopes, topic)
+    if run_no is not None:
+        rows = rows.select(F.lit(run_no).alias("run_no"), "*")
     if partition_by_date:
         rows = with_event_date(rows)
     parts = ["event_date"] if partition_by_date else None
@@ -101,7 +107,8 @@ def start_exactly_once_ingest(
             staged = f"{log_path}/_staging/{name}"
             with timestamp_encoding(spark):
                 rows.sortWithinPartitions(*RECORD_KEY).write.mode("overwrite").parquet(staged)
-            commit_folder(spark, staged, final)
+            if not commit_folder(spark, staged, final):
+                raise OSError(f"{staged} could not be moved to {final}")
         finally:
             recs.unpersist()
 

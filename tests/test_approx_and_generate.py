@@ -81,7 +81,7 @@ def test_sample_is_reproducible_and_within_bound(spark, sf):
 
 
 def test_canonical_locations_ignore_form_case_and_spaces(spark):
-    from logloom.plans.approx import canonical_text
+    from logloom.functions.text import canonical_text
 
     # Made-up spellings of one city: decomposed accents, case, outer spaces.
     names = ["Huế", "Huế", " HUẾ ", "huế\t", "Other"]

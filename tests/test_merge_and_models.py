@@ -93,6 +93,17 @@ def test_forecast_covers_the_next_day(spark, sf):
     assert all(r.low <= r.predicted_messages <= r.high for r in out)
 
 
+def test_forecast_of_the_last_day_comes_near_its_volume(spark, data_root):
+    """The given history has a few rows of 1969 and a much quieter time before the topic."""
+    series = models.hourly_volume(spark, os.path.join(data_root, "sf0.1")).checkpoint()
+    first, last = series.agg(F.min("hour_start"), F.max("hour_start")).first()
+    assert first.year < 1970
+    day = F.lit(last - dt.timedelta(hours=24))
+    real = series.where(F.col("hour_start") > day).agg(F.sum("n")).first()[0]
+    predicted = models.forecast_next_day(series.where(F.col("hour_start") <= day)).agg(F.sum("predicted_messages")).first()[0]
+    assert abs(predicted / real - 1) < 0.25
+
+
 def test_segments_one_per_user(spark, sf):
     out = models.user_behavior_clusters(spark, sf)
     users = read_stored_logs(spark, sf).where("user_id IS NOT NULL").select("user_id").distinct().count()

@@ -62,7 +62,7 @@ def test_a_rewritten_table_stays_until_asked(spark, tmp_path):
     assert count() == [3]
     assert [r.n_copies for r in storage.dedup_stored_logs(spark, str(tmp_path)).collect()] == [3]
     assert count() == [1]
-    storage.compact_log_table(spark, str(tmp_path))
+    assert storage.compact_log_table(spark, str(tmp_path)).count() == 3
     assert count() == [1]
     activity.stored_log_table(spark, str(tmp_path), reload=True)
     assert count() == [3]
