@@ -22,7 +22,7 @@ WEEK = dt.timedelta(days=7)
 #: What counts as recent, in days before the cut.
 RECENT_DAYS = (1, 3, 7, 14)
 #: Weeks that the model learns to predict, each from the events before it.
-TRAINING_WEEKS = 2
+TRAINING_WEEKS = 3
 
 
 def day_counts(logs: DataFrame) -> DataFrame:

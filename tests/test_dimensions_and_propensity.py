@@ -38,8 +38,9 @@ def test_warehouse(spark, data_root, scale):
 
 
 def test_held_out_week_is_predicted_better_than_by_the_base_rate(spark, data_root):
+    """The last week of the stored history: the users of the topic after it are others."""
     days, end = propensity.all_days(spark, os.path.join(data_root, "sf0.1"))
-    cut = end - propensity.WEEK
+    cut = end - 2 * propensity.WEEK
     before = days.where(F.col("day") < F.lit(cut))
     base = propensity.labelled(before, cut - propensity.WEEK).agg(F.avg("label")).first()[0]
     rows = propensity.score(propensity.train(before, cut), propensity.labelled(days, cut)).select("label", "purchase_probability").collect()
