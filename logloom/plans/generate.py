@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.schema import LOG_COLUMNS
+from logloom.schema import LOG_COLUMNS, LOG_SCHEMA
 from logloom.session import use_utc, work_dir
 from logloom.sources.tables import read_table
 from logloom.streaming.runner import run_to_completion, write_append
@@ -114,6 +114,13 @@ def generate_synthetic_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return synthetic_logs(spark, config, DEFAULT_DURATION_S, DEFAULT_START, DEFAULT_SEED)
 
 
+def keep_evenly(rows: DataFrame, keep: int, of: int) -> DataFrame:
+    """``keep`` of every ``of`` rows, evenly spread over ``value``, which is then numbered anew without gaps."""
+    before = F.floor(F.col("value") * keep / of)
+    after = F.floor((F.col("value") + 1) * keep / of)
+    return rows.where(after > before).withColumn("value", before.cast("long"))
+
+
 def synthetic_log_stream(spark: SparkSession, configs: list, seed: int, start: dt.datetime | None = None,
                          batch_seconds: int = 60) -> DataFrame:
     """The events of all generators in ``configs`` as one endless stream at their rates.
@@ -125,7 +132,9 @@ def synthetic_log_stream(spark: SparkSession, configs: list, seed: int, start: d
     shares = [round(c.log_rate * c.replicas * batch_seconds) for c in configs]
     cycle, parts = sum(shares), sum(int(c.replicas) for c in configs)
     if start is None:
-        rows = spark.readStream.format("rate").option("rowsPerSecond", max(1, round(cycle / batch_seconds))).option("numPartitions", parts).load()
+        # The clock gives whole rows a second, so it runs a little too fast and the rest is left out.
+        per_second = -(-cycle // batch_seconds)
+        rows = keep_evenly(spark.readStream.format("rate").option("rowsPerSecond", per_second).option("numPartitions", parts).load(), cycle, per_second * batch_seconds)
     else:
         rows = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", cycle).option("numPartitions", parts)
                 .option("startTimestamp", int(start.timestamp() * 1000)).option("advanceMillisPerBatch", batch_seconds * 1000).load())
@@ -147,6 +156,8 @@ def generate_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("enabled") & (F.coalesce(F.col("log_rate"), F.lit(0.0)) > 0) & (F.col("replicas") > 0)
         & ~F.isnan(F.col("log_rate")) & (F.size("actions") > 0)
     ).orderBy("generator_id").collect()
+    if not configs:
+        return spark.createDataFrame([], LOG_SCHEMA).withColumn("generator_id", F.lit(None).cast("string"))
     work = work_dir(spark, "generated-stream")
     stream = synthetic_log_stream(spark, configs, DEFAULT_SEED, start=DEFAULT_START)
     run_to_completion(write_append(stream, f"{work}/logs", f"{work}/checkpoint"))

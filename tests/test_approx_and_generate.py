@@ -170,3 +170,16 @@ def test_device_families(spark, tmp_path):
     spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{tmp_path}/log_archive.parquet")
     assert bag(approx.device_family_breakdown(spark, str(tmp_path)).collect()) == bag(
         [("Chrome", "iOS", 3, 2), ("Edge", "Windows", 1, 1), ("Unknown", "Unknown", 1, 0), ("Other", "Other", 2, 1)])
+
+
+def test_fractional_rates_by_the_clock(spark):
+    """At 2.5 events a second, three rows a second are thinned to 150 a minute, evenly."""
+    kept = [r.value for r in generate.keep_evenly(spark.range(3600).toDF("value").withColumn("second", F.floor(F.col("value") / 3)), 150, 180).orderBy("value").collect()]
+    assert kept == list(range(3000))
+    per_second = generate.keep_evenly(spark.range(3600).toDF("value").withColumn("second", F.floor(F.col("value") / 3)), 150, 180).groupBy("second").count().collect()
+    assert {r["count"] for r in per_second} == {2, 3}
+
+
+def test_stream_without_enabled_generators(spark, sf, tmp_path):
+    spark.read.parquet(f"{sf}/generator_configs.parquet").withColumn("enabled", F.lit(False)).write.parquet(f"{tmp_path}/generator_configs.parquet")
+    assert generate.generate_log_stream(spark, str(tmp_path)).count() == 0
