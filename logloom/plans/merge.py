@@ -10,7 +10,8 @@ from logloom.session import use_utc, work_dir
 from logloom.sources.tables import read_stored_logs
 from logloom.streaming.ingest import log_stream
 from logloom.streaming.merge import (
-    HISTORY, combine_day_users, combine_profiles, daily_activity_view, day_user_summary, profile_summary, store_summary,
+    HISTORY, combine_day_users, combine_places, combine_profiles, daily_activity_view, day_user_summary, location_history,
+    place_summary, profile_summary, store_summary,
 )
 from logloom.streaming.runner import run_to_completion, start
 
@@ -37,3 +38,8 @@ def daily_activity_merge(spark: SparkSession, tables_dir: str, work: str | None
     """Daily activity kept current by merging each batch, late rows updating past days."""
     days = _run_summaries(spark, tables_dir, work or work_dir(spark, "daily-merge"), day_user_summary)
     return daily_activity_view(combine_day_users(days))
+
+
+def user_location_history(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Where each user was and when, corrected by every ingested batch, however late its events are."""
+    return location_history(combine_places(_run_summaries(spark, tables_dir, work or work_dir(spark, "places"), place_summary)))

@@ -8,9 +8,12 @@ not depend on how rows were split into batches or in which order they came.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.functions.text import canonical_text
+from logloom.operators.ordered import time_bucket, with_previous
+
 #: Stands for the batch number of rows that were there before the stream began.
 HISTORY = -1
 
@@ -63,3 +66,28 @@ def daily_activity_view(day_users: DataFrame) -> DataFrame:
     return day_users.groupBy("event_date", "action").agg(
         F.sum("n").cast("long").alias("n_events"), F.count("user_id").alias("n_users")
     )
+
+
+# -- where users were -----------------------------------------------------------------
+
+def place_summary(logs: DataFrame) -> DataFrame:
+    """Each user's place at each time; of several at once, the first in byte order."""
+    rows = logs.where("user_id is not null and event_time is not null and location is not null").select("user_id", "event_time", "location").distinct()
+    places = rows.withColumn("location", canonical_text("location")).where(F.col("location") != "")
+    return combine_places(places)
+
+
+def combine_places(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "event_time").agg(F.min("location").alias("location"))
+
+
+def location_history(places: DataFrame) -> DataFrame:
+    """One row per stay of a user in one place, until the next stay begins; the last one is open.
+
+    Each time is compared with the one before it, in time buckets, so that only the
+    moves of a very active user come together.
+    """
+    paired = with_previous(places, ["user_id"], ["event_time"], ["location"], time_bucket(F.col("event_time")))
+    moves = paired.where(~F.col("location").eqNullSafe(F.col("prev_location")))
+    order = Window.partitionBy("user_id").orderBy("event_time")
+    return moves.select("user_id", F.col("event_time").alias("valid_from"), F.lead("event_time").over(order).alias("valid_to"), "location")

@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from logloom.plans import merge, models
@@ -175,3 +176,24 @@ def test_anomaly_scores_find_injected_spikes_only(spark):
     flagged = {r.minute_start for r in models.score_minutes(per_minute).where(
         F.abs("score") > models.ANOMALY_Z).collect()}
     assert flagged == {rows[m][0].replace(tzinfo=None) for m in injected}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_location_history(spark, data_root, scale):
+    import unicodedata
+
+    places = {}
+    for time, user, _, _, location in all_rows(spark, os.path.join(data_root, scale)):
+        location = unicodedata.normalize("NFC", location).strip().lower() if location is not None else None
+        if user is not None and time is not None and location:
+            time = time.replace(tzinfo=None)
+            own = places.setdefault(user, {})
+            own[time] = min(own.get(time, location), location, key=str.encode)
+    want = []
+    for user, own in places.items():
+        times = sorted(own)
+        moves = [(t, own[t]) for i, t in enumerate(times) if i == 0 or own[times[i - 1]] != own[t]]
+        want += [(user, t, after, place) for (t, place), after in zip(moves, [*(m[0] for m in moves[1:]), None])]
+    got = merge.user_location_history(spark, os.path.join(data_root, scale))
+    assert got.columns == ["user_id", "valid_from", "valid_to", "location"]
+    assert bag(got.collect()) == bag(want)
