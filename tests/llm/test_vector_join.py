@@ -30,6 +30,26 @@ def test_equal_vectors_ties_and_clusters(spark, pivots, monkeypatch):
     assert vector_join.top_products(frame.limit(0), F.col("vec_id") == 0, 5, pivots).count() == 0
 
 
+def test_queries_reach_only_the_cells_that_can_hold_their_best(spark, monkeypatch):
+    """Made-up clusters along four axes: queries of one cluster meet no cell of the others."""
+    counts, store = {}, vector_join.stored
+
+    def watch(df, name):
+        out = store(df, name)
+        column = {"vector-cells": "cell", "block-pairs": "block"}.get(name)
+        if column:
+            counts[name] = out.select(column).distinct().count()
+        return out
+
+    monkeypatch.setattr(vector_join, "stored", watch)
+    rng = np.random.default_rng(2)
+    vectors = {i: np.floor(1000 * np.eye(4)[i % 4] + rng.normal(0, 5, 4)) for i in range(800)}
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, vector array<double>")
+    got = vector_join.top_products(frame, F.col("vec_id") % 8 == 0, 3, pivots=40)
+    assert set(map(tuple, got.collect())) == plain_top(vectors, range(0, 800, 8), 3)
+    assert counts["block-pairs"] < counts["vector-cells"] / 2
+
+
 def test_queries_of_regular_ids_are_dealt_evenly():
     counts = np.bincount(vector_join.deal_queries(np.arange(0, 1_600_000, 20), 20), minlength=20)
     assert counts.min() > 3500 and counts.max() < 4500
