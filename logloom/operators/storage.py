@@ -158,6 +158,12 @@ def begin_run(spark: SparkSession, folder: str) -> int:
     return run_no
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, sorted; none if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create an (empty) folder so a table can be declared over it before data lands."""
     fs, p = _fs(spark, path)

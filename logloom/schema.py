@@ -58,6 +58,7 @@ LOG_TOPIC = "app-logs"
 
 # Action values as the first producer version spells them ("purcharse" sic).
 VIEW = "view"
+ADD_TO_CART = "add_to_cart"
 CLICK = "click"
 PURCHASE = "purcharse"
 # The second version spells it right.
