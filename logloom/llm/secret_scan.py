@@ -34,18 +34,20 @@ MOST_OWNERS = 2
 MOST_REPOSITORIES = 20
 
 _SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
+#: Matches whose positions are summed up in one list, before lists are joined.
+_BLOCK = 128
 
 
 def find_spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """The matches of ``pattern`` from left to right, as structs of start, kind rank, end and value.
 
     The pieces between matches give the positions: each match starts where the
-    pieces and matches before it end.
+    pieces and matches before it end. Adding to a list copies it, so matches are
+    taken in short blocks, and a text with very many of them doesn't take long.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, gap: F.struct(m.alias("m"), F.char_length(gap).alias("gap")))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
 
     def add(state, pair):
         start = state["at"] + pair["gap"]
@@ -54,7 +56,15 @@ def find_spans(text: Column, kind: str, pattern: str, group: int, least: int) ->
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), value.alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(pairs, begin, add, lambda state: state["spans"])
+    def add_block(state, block):
+        done = F.aggregate(block, F.struct(state["at"].alias("at"), F.array().cast(_SPAN).alias("spans")), add)
+        return F.struct(done["at"].alias("at"), F.concat(state["blocks"], F.array(done["spans"])).alias("blocks"))
+
+    # The pairs are put into an array of their own, so that they are worked out once and not for each block.
+    starts = lambda pairs: F.sequence(F.lit(1), F.size(pairs) + 1, F.lit(_BLOCK))
+    blocks = F.flatten(F.transform(F.array(pairs), lambda pairs: F.transform(starts(pairs), lambda at: F.slice(pairs, at, _BLOCK))))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("blocks"))
+    spans = F.flatten(F.aggregate(blocks, begin, add_block, lambda state: state["blocks"]))
     kept = F.filter(spans, lambda s: F.char_length(s["value"]) >= least)
     return F.when(text.rlike(pattern), kept).otherwise(F.array().cast(_SPAN))
 

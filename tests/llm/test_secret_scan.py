@@ -68,3 +68,12 @@ def test_example_copied_all_over_one_owner(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
     assert masked == {i: text.replace(f"password={LIVE}", "[secret]").replace(LIVE, "[secret]") for i, text, _ in rows}
+
+
+def test_texts_with_very_many_matches(spark, tmp_path):
+    """Numbers of matches around the length of a block, and several kinds mixed in one long text."""
+    texts = {n: " é ".join(f"token={i:06d}" for i in range(n)) for n in (127, 128, 129, 256, 257)}
+    texts[1] = " ".join(f"{i:030x} secret: v{i:07d} AKIA{i:020d}" for i in range(3000))
+    rows = [(i, text, "made-up") for i, text in texts.items()]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    check(queries.document_secrets(spark, str(tmp_path)).collect(), texts)
