@@ -32,6 +32,7 @@ from logloom.sources.tables import read_log_table, table_path
 from logloom.sources.topics import RECORD_KEY, distinct_records, of_topic, read_envelope_file_stream, read_envelope_files
 from logloom.streaming.growing import declare_growing_table, start_growing_ingest
 from logloom.streaming.ingest import (
+    POSITIONED_SCHEMA,
     log_stream,
     start_exactly_once_ingest,
     start_ingest,
@@ -108,7 +109,7 @@ def ingest_exactly_once(spark: SparkSession, tables_dir: str, work: str | None =
     run_to_completion(
         start_exactly_once_ingest(envelope_stream(spark, tables_dir), path, f"{work}/checkpoint")
     )
-    return spark.read.parquet(path).select(*LOG_COLUMNS, *RECORD_KEY)
+    return spark.read.schema(POSITIONED_SCHEMA).parquet(path).select(*LOG_COLUMNS, *RECORD_KEY)
 
 
 def ingest_with_quarantine(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

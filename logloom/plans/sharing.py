@@ -6,20 +6,19 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from logloom.functions.decode import decode_logs
 from logloom.operators.storage import commit_folder, make_folder, path_exists
 from logloom.plans.progress import locate_batches, read_commits
 from logloom.plans.topic import log_records
-from logloom.schema import LOG_COLUMNS, LOG_SCHEMA
+from logloom.schema import LOG_COLUMNS
 from logloom.session import use_utc, work_dir
 from logloom.sources.tables import read_stored_logs
 from logloom.sources.topics import RECORD_KEY
+from logloom.streaming.ingest import POSITIONED_SCHEMA
 
-PUBLISHED_SCHEMA = StructType([
-    StructField("topic", StringType()), StructField("partition", IntegerType()), StructField("offset", LongType()),
-    *LOG_SCHEMA.fields, StructField("broker_date", DateType())])
+PUBLISHED_SCHEMA = StructType([*POSITIONED_SCHEMA.fields, StructField("broker_date", DateType())])
 
 
 def day_status(records: DataFrame, commits: DataFrame) -> DataFrame:

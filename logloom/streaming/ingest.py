@@ -22,20 +22,28 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from logloom.functions.decode import decode_logs, epoch_to_timestamp, payload_text
 from logloom.functions.payload import with_defect
+from logloom.operators.ordered import offset_bucket
 from logloom.operators.storage import (
     append_parquet,
     commit_folder,
+    folder_names,
     path_exists,
     timestamp_encoding,
     with_event_date,
 )
-from logloom.schema import LOG_COLUMNS, LOG_TOPIC
+from logloom.schema import LOG_COLUMNS, LOG_SCHEMA, LOG_TOPIC
 from logloom.sources.topics import RECORD_KEY, distinct_records
 from logloom.streaming.runner import start
 
+#: Column of the folders that exactly-once rows lie in, and the offsets that each of them covers.
+OFFSET_RANGE, RANGE_OFFSETS = "offset_range", 1 << 24
+POSITIONED_SCHEMA = StructType([
+    *LOG_SCHEMA.fields, StructField("topic", StringType()), StructField("partition", IntegerType()), StructField("offset", LongType())])
+
 REJECT_CLASSES = ("null_payload", "empty_payload", "not_json_object", "bad_event_time")
 
 
@@ -88,7 +96,8 @@ def start_exactly_once_ingest(
     committed and writes nothing, and readers never list the staging area.
     Copies of a record are removed within the batch and against the rows
     already stored for the same partitions and offset span, which is exact and
-    keeps no state that grows with the topic.
+    keeps no state that grows with the topic. Rows lie in folders by range of
+    offsets, so that a batch opens only files of the ranges it spans.
     """
     spark = envelopes.sparkSession
 
@@ -105,9 +114,12 @@ def start_exactly_once_ingest(
             recs_new = recs if seen is None else recs.join(seen, RECORD_KEY, "left_anti")
             rows = decode_logs(recs_new, keep=RECORD_KEY).select(*LOG_COLUMNS, *RECORD_KEY)
             staged = f"{log_path}/_staging/{name}"
+            ranged = rows.withColumn(OFFSET_RANGE, offset_bucket(F.col("offset"), RANGE_OFFSETS))
             with timestamp_encoding(spark):
-                rows.sortWithinPartitions(*RECORD_KEY).write.mode("overwrite").parquet(staged)
-            if not commit_folder(spark, staged, final):
+                ranged.sortWithinPartitions(OFFSET_RANGE, *RECORD_KEY).write.mode("overwrite").partitionBy(OFFSET_RANGE).parquet(staged)
+            # A batch without new rows has no ranges and leaves no folder; replayed, it is empty again.
+            filled = any(name.startswith(OFFSET_RANGE) for name in folder_names(spark, staged))
+            if filled and not commit_folder(spark, staged, final):
                 raise OSError(f"{staged} could not be moved to {final}")
         finally:
             recs.unpersist()
@@ -119,12 +131,14 @@ def start_exactly_once_ingest(
 def _stored_keys(spark, log_path: str, span: DataFrame) -> DataFrame | None:
     """Positions already committed in ``log_path`` within each partition's offset span."""
     try:
-        stored = spark.read.parquet(f"{log_path}/batch=*").select(*RECORD_KEY)
+        stored = spark.read.schema(POSITIONED_SCHEMA).option("basePath", log_path).parquet(f"{log_path}/batch=*")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return stored.join(span, ["topic", "partition"]).where(
+    # One row for each partition of the topic.
+    ranges = sorted({number for s in span.collect() for number in range(s.lo // RANGE_OFFSETS, s.hi // RANGE_OFFSETS + 1)})
+    return stored.where(F.col(OFFSET_RANGE).isin(ranges)).select(*RECORD_KEY).join(span, ["topic", "partition"]).where(
         F.col("offset").between(F.col("lo"), F.col("hi"))).select(*RECORD_KEY)
 
 
