@@ -82,7 +82,8 @@ def store_by_hour(rows: DataFrame, time: str, path: str, batch_id: int) -> list[
     The list has one number for each hour that occurs in the batch.
     """
     spark, out = rows.sparkSession, f"{path}/batch={batch_id}"
-    rows.withColumn("hour", time_bucket(F.col(time), HOUR)).write.mode("overwrite").partitionBy("hour").parquet(out)
+    # Gathered by hour, so that an hour gets one file and not one from each task.
+    rows.withColumn("hour", time_bucket(F.col(time), HOUR)).hint("rebalance", "hour").write.mode("overwrite").partitionBy("hour").parquet(out)
     stored = spark.read.schema(StructType([*rows.schema.fields, StructField("hour", LongType())])).parquet(out)
     return [r.hour for r in stored.select("hour").distinct().collect()]
 
