@@ -36,3 +36,12 @@ def test_repeats_are_removed_across_the_files_of_a_folder(spark, tables):
 
 def test_no_distinct_records_before_any_landed(spark, tmp_path):
     assert live.dedup_within_watermark_stream(spark, str(tmp_path)).collect() == []
+
+
+def test_error_bursts_across_the_files_of_a_folder(spark, tables):
+    bursts = live.error_burst_alerts_stream(spark, tables).collect()
+    assert [(r.location, r.n_errors, r.n_users) for r in bursts] == [("Oslo", 4, 4)]
+
+
+def test_no_alerts_before_any_record_landed(spark, tmp_path):
+    assert live.error_burst_alerts_stream(spark, str(tmp_path)).collect() == []
