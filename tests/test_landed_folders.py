@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from logloom.plans import live
+from logloom.plans import ingest, live
 from logloom.schema import ENVELOPE_SCHEMA
 
 UTC = dt.timezone.utc
@@ -45,3 +45,11 @@ def test_error_bursts_across_the_files_of_a_folder(spark, tables):
 
 def test_no_alerts_before_any_record_landed(spark, tmp_path):
     assert live.error_burst_alerts_stream(spark, str(tmp_path)).collect() == []
+
+
+def test_each_record_of_a_folder_is_stored_once(spark, tables):
+    assert sorted(r.offset for r in ingest.ingest_exactly_once(spark, tables).collect()) == [*range(8)]
+
+
+def test_nothing_is_stored_before_any_record_landed(spark, tmp_path):
+    assert ingest.ingest_exactly_once(spark, str(tmp_path)).collect() == []
