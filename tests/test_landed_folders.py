@@ -53,3 +53,19 @@ def test_each_record_of_a_folder_is_stored_once(spark, tables):
 
 def test_nothing_is_stored_before_any_record_landed(spark, tmp_path):
     assert ingest.ingest_exactly_once(spark, str(tmp_path)).collect() == []
+
+
+def test_pairs_across_the_files_of_a_folder(spark, tables):
+    pairs = live.view_purcharse_join_stream(spark, tables).collect()
+    assert sorted((r.purchase_time - r.view_time).seconds for r in pairs) == [240, 540]
+
+
+def test_no_pairs_before_any_record_landed(spark, tmp_path):
+    assert live.view_purcharse_join_stream(spark, str(tmp_path)).collect() == []
+
+
+def test_pairs_reach_over_slots_of_time_up_to_a_whole_day(spark, tmp_path):
+    views = [record(n, "view", minute) for n, minute in enumerate((-1441, -1440, -700, -1, 0, 1))]
+    spark.createDataFrame([*views, record(9, "purchase", 0)], ENVELOPE_SCHEMA).write.parquet(f"{tmp_path}/log_envelopes.parquet")
+    pairs = live.view_purcharse_join_stream(spark, str(tmp_path)).collect()
+    assert sorted((r.purchase_time - r.view_time).total_seconds() / 60 for r in pairs) == [0, 1, 700, 1440]
