@@ -56,6 +56,27 @@ def test_dedup_keeps_one_copy_with_counts(spark, sf):
     assert bag(spark.table("storage_tests.dedup_me").collect()) == bag(stored.keys())
 
 
+def well_packed_table(spark, name):
+    """20,000 distinct rows that take far fewer bytes than rows usually do."""
+    path = tempfile.mkdtemp(prefix="packed-") + "/logs"
+    rows = spark.range(20_000).selectExpr("timestamp_seconds(id) AS event_time", "'u' AS user_id", "'view' AS action", "'d' AS device", "'Oslo' AS location")
+    append_parquet(rows, path)
+    create_database(spark, "storage_tests")
+    register_table(spark, f"storage_tests.{name}", path, LOG_SCHEMA)
+    return f"storage_tests.{name}"
+
+
+def writing_tasks(folder):
+    """Numbers of the tasks that wrote the files of ``folder``, one for each file."""
+    return sorted(f.rsplit("/part-", 1)[1][:5] for f in glob.glob(f"{folder}/*.parquet"))
+
+
+def test_dedup_writes_each_file_in_a_task_of_its_own(spark):
+    new = tempfile.mkdtemp(prefix="dedup-") + "/v1"
+    dedup_table(spark, well_packed_table(spark, "packed_dedup"), new, target_bytes=6_000 * 96)
+    assert writing_tasks(new) == ["00000", "00001", "00002", "00003"]
+
+
 def decls(spark, rows):
     schema = ("decl_id long, database string, table_name string, "
               "columns array<struct<name:string,type:string>>, file_format string, location string, "
