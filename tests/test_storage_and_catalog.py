@@ -77,6 +77,12 @@ def test_dedup_writes_each_file_in_a_task_of_its_own(spark):
     assert writing_tasks(new) == ["00000", "00001", "00002", "00003"]
 
 
+def test_compaction_writes_each_file_in_a_task_of_its_own(spark):
+    new = tempfile.mkdtemp(prefix="compacted-") + "/v1"
+    assert compact_table(spark, well_packed_table(spark, "packed_compact"), new, target_bytes=6_000 * 96).count() == 20_000
+    assert writing_tasks(new) == ["00000", "00001", "00002", "00003"]
+
+
 def decls(spark, rows):
     schema = ("decl_id long, database string, table_name string, "
               "columns array<struct<name:string,type:string>>, file_format string, location string, "
