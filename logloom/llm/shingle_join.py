@@ -15,10 +15,14 @@ common that the rarest of these is among the rarest of both.
 
 Every candidate pair is then settled on the whole texts by exact counts, unless
 a sketch of both sets shows that they differ too much. Within a signature's
-members the smallest one is tried first. Members that this leaves in different
-components are compared with all others, nearest sketches first, until no
-candidate is left. Members are dealt into blocks for that, so a passage that
-very many texts have in common makes many tasks and not one large one.
+members the smallest one is tried first. Where this leaves members in different
+components, their shingles are counted that other components hold as well. A set
+needs many of these to be similar to a set outside its own component, so a
+passage that very many texts have in common is no reason to compare them. The
+few sets that have enough are compared with the one that can reach furthest,
+then with all those that share one of their rarest such shingles, nearest
+sketches first, until no candidate is left. They are dealt into blocks for that,
+so many of them make many tasks.
 
 A null or empty text has no shingles and is alone. Copies share one class and
 need no candidates. Other columns are not read.
@@ -229,7 +233,8 @@ def nearest_candidates(members: DataFrame, similarity: float, last: int | None)
     def run(table):
         table = table.sort_by("node")
         node, component, n, seeks = (table.column(k).to_numpy() for k in ("node", "component", "n_shingles", "seeks"))
-        sketch = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        # Unsigned, since numpy counts the bits of a negative number's absolute value.
+        sketch = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
         seekers, held = np.flatnonzero(seeks), np.flatnonzero(~seeks)
         others, sizes, names = sketch[held], n[held], component[held]
         found = [np.zeros((3, 0), np.int64)]
@@ -249,21 +254,88 @@ def nearest_candidates(members: DataFrame, similarity: float, last: int | None)
     return members.groupBy("signature", "block", "seek_block").applyInArrow(run, "a long, b long, rank long").groupBy("a", "b").agg(F.max("rank").alias("rank"))
 
 
-def _unsettled(members: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Dealt members, with sketches, of the signatures that hold three sets or more in different components.
-
-    (Of two sets, one is the hub that the other was compared with.) Signatures
-    with the same members are looked at once.
-    """
+def open_members(members: DataFrame, components: DataFrame, least: int = 2) -> DataFrame:
+    """(signature, node, component) of the signatures that hold ``least`` sets or more in different components."""
     labelled = stored(
         members.join(components.withColumnRenamed("component", "known"), "node", "left")
         .select("signature", "node", F.coalesce("known", "node").alias("component")), "labelled-members")
-    open_ = (labelled.groupBy("signature")
+    open_ = (labelled.groupBy("signature").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where(f"n >= {least} and low < high"))
+    return stored(labelled.join(stored(open_.select("signature"), "open-signatures"), "signature"), "open-members")
+
+
+def shingles_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, shingles): the whole shingle sets of ``members``."""
+    def run(batches):
+        for batch in batches:
+            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+                yield pa.RecordBatch.from_arrays([part.column(0), _lists(list(shingle_sets(part.column(1))))], ["node", "shingles"])
+
+    nodes = stored(members.select(F.col("node").alias("doc_id")).distinct(), "open-nodes")
+    return docs.where("text is not null").join(nodes, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(run, "node long, shingles array<long>")
+
+
+def partner_sizes(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(node, size, reach): the size of each set of ``members``, and that of the largest one outside its component that can be similar.
+
+    Two sets of different components have only such shingles in common as
+    members of more than one component hold, so fewer members mean lower reaches.
+    """
+    sets = sets.join(members.select("node", "component").distinct(), "node")
+    each = sets.select("node", "component", F.explode("shingles").alias("shingle"))
+    spread = each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    shared = each.join(spread, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("shared"))
+    sizes = sets.groupBy("node").agg(F.min(F.size("shingles")).alias("size"))
+    return stored(sizes.join(shared, "node").select("node", "size", (F.col("shared") * (1 + 1 / similarity) - F.col("size") + 1e-6).alias("reach")), "partner-sizes")
+
+
+def possible_members(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The open ``members`` that can be similar to one of another component, by ``sizes`` (node, size, reach).
+
+    Each must reach the smallest set of its signature. Those of the signature's
+    commonest component must also reach one of the others, and be reached.
+    Signatures with the same members left are looked at once.
+    """
+    sized = members.join(sizes, "node")
+    smallest = sized.groupBy("signature").agg(F.min("size").alias("smallest"))
+    near = stored(sized.join(smallest, "signature").where("reach >= smallest").drop("smallest"), "reaching-members")
+    parts = near.groupBy("signature", "component").agg(F.count("*").alias("n"), F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
+    most = parts.groupBy("signature").agg(F.max(F.struct("n", "component"))["component"].alias("commonest"))
+    others = (parts.join(most, "signature").where("component <> commonest")
+              .groupBy("signature", "commonest").agg(F.min("smallest").alias("smallest"), F.max("furthest").alias("furthest")))
+    left = stored(near.join(others, "signature").where("component <> commonest or (size <= furthest and reach >= smallest)")
+                  .select("signature", "node", "component", "size", "reach"), "possible-members")
+    open_ = (left.groupBy("signature")
              .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
                   F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("all"))
-             .where("n > 2 and low < high").groupBy("n", "all").agg(F.min("signature").alias("signature")))
-    unsettled = stored(labelled.join(stored(open_.select("signature"), "open-signatures"), "signature"), "open-members")
-    return deal_blocks(unsettled).join(sketches, "node")
+             .where("low < high").groupBy("n", "all").agg(F.min("signature").alias("signature")))
+    return stored(left.join(open_.select("signature"), "signature"), "possible-members")
+
+
+def rarest_shared(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(signature, node, component): ``members`` signed anew, by the rarest shingles that they share with other components.
+
+    A set has so many shingles in common with any similar one that the rarest of
+    them is among the first few of both, in an order that is the same for all.
+    This takes the place of the many signatures that similar sets have in common.
+    """
+    least = members.groupBy("signature").agg(F.min("size").alias("least"))
+    nodes = members.join(least, "signature").groupBy("node", "component").agg(F.min("size").alias("size"), F.min("least").alias("least"))
+    each = stored(sets.join(nodes, "node").select("node", "component", F.explode("shingles").alias("shingle")), "open-shingles")
+    spread = (each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").select("shingle", "n"))
+    # Counted from the commonest: a similar set shares this many at least, so the rarest one has as many from it on.
+    order = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("shingle"))
+    needed = F.ceil((F.col("size") + F.col("least")) * similarity / (1 + similarity) - 1e-9)
+    return (each.join(spread, "shingle").withColumn("place", F.row_number().over(order)).join(nodes.drop("component"), "node")
+            .where(F.col("place") >= needed).select(F.col("shingle").alias("signature"), "node", "component").distinct())
+
+
+def furthest_candidates(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of each member with the one of its signature that reaches furthest, if their components differ."""
+    hubs = members.groupBy("signature").agg(F.max(F.struct("reach", "node", "component")).alias("most"))
+    star = members.join(hubs, "signature").where("component <> most.component").select("node", F.col("most.node").alias("hub")).distinct()
+    return possible_stars(star, sketches, similarity).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 #: Possible partners that each set tries before all the others.
@@ -296,16 +368,28 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
     links = stored(confirm_links(stars, docs, similarity), "links")
     components = stored(connected_components(links), "components")
     tried = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    for last in (NEAREST + 1, None):
-        open_ = _unsettled(members, components, sketches)
-        pairs = stored(nearest_candidates(open_, similarity, last), "candidate-pairs")
+    # Of two sets under a signature, one is the hub that the other was compared with.
+    open_ = open_members(members, components, least=3)
+    whole = stored(shingles_of(open_, docs), "open-sets")
+    for last in (0, NEAREST + 1, None):
+        sizes = partner_sizes(open_, whole, similarity)
+        possible = possible_members(open_, sizes)
+        if possible.isEmpty():
+            break
+        if last == 0:
+            pairs = furthest_candidates(possible, sketches, similarity)
+        else:
+            groups = possible_members(rarest_shared(possible, whole, similarity), sizes)
+            pairs = nearest_candidates(deal_blocks(groups).join(sketches, "node"), similarity, last)
+        pairs = stored(pairs, "candidate-pairs")
         more = stored(confirm_links(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"), docs, similarity), "links")
         tried = tried.union(pairs.select("a", "b"))
         if not more.isEmpty():
             links = links.union(more)
             components = stored(connected_components(links), "components")
-        if pairs.where(F.col("rank") >= NEAREST).isEmpty():
+        if last and pairs.where(F.col("rank") >= NEAREST).isEmpty():
             break
+        open_ = open_members(possible, components)
 
     named = stored(classes.join(components, "node", "left")
                    .select(*prints, F.coalesce("component", "node").alias("component")), "named-sets")

@@ -81,7 +81,7 @@ def test_families_linked_only_by_their_templates(spark):
 
 
 def test_common_passage_makes_no_large_group(spark, monkeypatch):
-    """Made-up texts with one passage in common: short ones aren't signed by it, longer ones meet in small blocks."""
+    """Made-up texts with one passage in common: short ones aren't signed by it, longer ones aren't compared for it."""
     monkeypatch.setattr(shingle_join, "BLOCK_SETS", 10)
     groups, signed, nearest, sign = [], [], shingle_join.nearest_candidates, shingle_join.sign_sets
 
@@ -104,7 +104,34 @@ def test_common_passage_makes_no_large_group(spark, monkeypatch):
     texts |= {400 + i: " ".join(edited(texts[100 + i * 5].split(), 2, rng)) for i in range(20)}
     frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert components_of(shingle_join.near_duplicates(frame)) == plain_components(texts)
-    assert signed[0] < 10 and 10 < max(groups) < 50
+    assert signed[0] < 10 and max(groups, default=0) < 10
+
+
+def test_copies_around_the_threshold_are_dealt_out_once(spark, monkeypatch):
+    """Made-up texts: copies of one template, many of them just too far from it, share up to 60 signatures."""
+    dealt, deal = [], shingle_join.deal_blocks
+
+    def watch(members):
+        out = deal(members)
+        dealt.append(out.count())
+        return out
+
+    monkeypatch.setattr(shingle_join, "deal_blocks", watch)
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    texts = {i: " ".join(edited(base, rng.randrange(1, 9), rng)) for i in range(300)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    want = plain_components(texts)
+    assert 20 < len({component for _, component in want.values()})
+    assert components_of(shingle_join.near_duplicates(frame)) == want
+    assert sum(dealt) < 5 * len(texts)
+
+
+def test_sketches_that_differ_in_the_sign_bit(spark):
+    """Two sets whose sketches differ in two bits, the sign of a number among them."""
+    rows = [(1, 0, 0, seeks, node, node, 100, [first] + [0] * 31) for node, first, seeks in ((1, 0, False), (2, 1 - 2**63, False), (2, 1 - 2**63, True))]
+    members = spark.createDataFrame(rows, "signature long, block long, seek_block long, seeks boolean, node long, component long, n_shingles long, sketch array<long>")
+    assert [tuple(r) for r in shingle_join.nearest_candidates(members, 0.75, None).collect()] == [(2, 1, 0)]
 
 
 def test_odd_rows(spark):
