@@ -1,17 +1,10 @@
-"""Near-duplicate groups by an exact Jaccard join over word shingles.
-
-Candidates come from partition-and-enumerate signatures. Sets are put in
-overlapping size bands so that any two sets that can be similar share a band.
-In a band the feature domain is cut into groups of three partitions, and a
-signature covers two partitions of one group. Two sets whose differences leave
-some group with at most one partition touched share a signature. With 20 groups
-that is certain up to 39 differing shingles. In bands of larger sets the same
-is done on a hashed part of the domain, holding about 96 shingles of the
-band's largest set. There the chance that two sets of the least accepted
-similarity share no signature is below 1e-10, which is of the order of hash
-collisions. In bands of very small sets each shingle is a partition of its own,
-and a set is signed only by its rarest ones: two similar sets have so many in
-common that the rarest of these is among the rarest of both.
+"""Near-duplicate groups by a Jaccard join over word shingles.
+
+Candidates come from signatures of several minimum hashes each. Two sets share
+one minimum hash with a chance equal to their similarity, so a signature of
+six is hardly ever shared by texts that only have a passage in common. There are
+so many signatures that two sets of the least accepted similarity share none
+with a chance below 1e-10, which is of the order of hash collisions.
 
 Every candidate pair is then settled on the whole texts by exact counts, unless
 a sketch of both sets shows that they differ too much. Within a signature's
@@ -19,10 +12,9 @@ members the smallest one is tried first. Where this leaves members in different
 components, their shingles are counted that other components hold as well. A set
 needs many of these to be similar to a set outside its own component, so a
 passage that very many texts have in common is no reason to compare them. The
-few sets that have enough are compared with the one that can reach furthest,
-then with all those that share one of their rarest such shingles, nearest
-sketches first, until no candidate is left. They are dealt into blocks for that,
-so many of them make many tasks.
+few sets that have enough are compared with all those that share one of their
+rarest such shingles, nearest sketches first, until no candidate is left. They
+are dealt into blocks for that, so many of them make many tasks.
 
 A null or empty text has no shingles and is alone. Copies share one class and
 need no candidates. Other columns are not read.
@@ -42,14 +34,13 @@ from logloom.llm.storage import stored
 from logloom.llm.textbytes import FOLDED_BYTE_VALUES, find_words, mix, slices, span_hashes, window_hashes
 
 SHINGLE_WORDS = 5
-GROUPS = 20
-BAND_ELEMENTS = 96
-SINGLETON_LIMIT = 32
 SKETCH_BITS = 2048
-#: Largest differing sets for which the signatures of the whole domain are certain.
-CERTAIN_DIFFERENCE = 2 * GROUPS - 1
-
-_SEEDS = mix(np.arange(1, 4 * GROUPS * 3 + 1, dtype=np.uint64)).reshape(4, GROUPS, 3)
+#: The highest chance that two sets of the least accepted similarity share no signature.
+MISSED = 1e-10
+#: About how likely two such sets share a given signature; lower values make more signatures of more hashes.
+SHARED = 0.18
+#: Shingles whose minimum hashes are taken at once, about; they should fit into a processor's cache.
+CHUNK_SHINGLES = 1 << 16
 
 
 def shingle_sets(texts: pa.Array):
@@ -67,30 +58,39 @@ def shingle_sets(texts: pa.Array):
                 yield np.zeros(0, np.uint64)
 
 
-def bands(size: int, similarity: float) -> range:
-    """The overlapping size bands of a set: band i holds sizes from s**(-2i) to s**(-2i-3)."""
-    place = math.log(size) / -math.log(similarity)
-    return range(max(0, math.ceil((place - 3) / 2 - 1e-9)), math.floor(place / 2 + 1e-9) + 1)
-
-
-def band_signatures(shingles: np.ndarray, band: int, similarity: float) -> np.ndarray:
-    """The signatures of a set in size band ``band``."""
-    largest = _largest(band, similarity)
-    if largest <= SINGLETON_LIMIT:
-        return mix(shingles + np.uint64(band + 1))
-    if _differences(similarity, 2 * largest) > CERTAIN_DIFFERENCE:
-        shingles = shingles[:np.searchsorted(shingles, np.uint64(BAND_ELEMENTS / largest * 2.0**64))]
-    keys = mix(shingles + np.uint64(band + 1))
-    sums = np.zeros(GROUPS * 3, np.uint64)
-    np.add.at(sums, ((keys & np.uint64(0xFFFFFFFF)) * np.uint64(GROUPS * 3) >> np.uint64(32)).astype(np.int64), keys)
-    sums = sums.reshape(GROUPS, 3)
-    other = np.roll(sums, -1, axis=1)
-    signatures = mix(sums * _SEEDS[0] + other * _SEEDS[1] + _SEEDS[2] + np.uint64(band))
-    return signatures[(sums != 0) | (other != 0)]
-
-
-def _largest(band: int, similarity: float) -> float:
-    return similarity ** -(2 * band + 3)
+def signature_shape(similarity: float) -> tuple[int, int]:
+    """How many signatures a set has, and how many minimum hashes each of them covers."""
+    similarity = min(similarity, 0.99)
+    hashes = min(16, max(1, round(math.log(SHARED) / math.log(similarity))))
+    return math.ceil(math.log(MISSED) / math.log1p(-similarity**hashes)), hashes
+
+
+def min_hash_signatures(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """The signatures of each of ``sets``, none of which is empty, as rows."""
+    count, hashes = signature_shape(similarity)
+    factors = (mix(np.arange(1, count * hashes + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    shingles = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
+    starts = np.cumsum([0, *map(len, sets[:-1])])
+    hashed, signatures = np.empty_like(shingles), np.empty((count, len(sets)), np.uint64)
+    for i, own in enumerate(factors.reshape(count, hashes)):
+        signature = np.full(len(sets), i, np.uint64)
+        for factor in own:
+            signature = mix(signature + np.minimum.reduceat(np.multiply(shingles, factor, out=hashed), starts))
+        signatures[i] = signature
+    return signatures.T
+
+
+def _chunks(sets):
+    """Lists of consecutive ``sets`` with about ``CHUNK_SHINGLES`` shingles each."""
+    chunk, size = [], 0
+    for one in sets:
+        chunk.append(one)
+        size += len(one)
+        if size >= CHUNK_SHINGLES:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
 
 
 def _differences(similarity: float, total):
@@ -99,29 +99,29 @@ def _differences(similarity: float, total):
 
 
 def describe_sets(docs: DataFrame, similarity: float) -> DataFrame:
-    """For each document: set size, a fingerprint of the set, its signatures in all its bands, and a sketch.
+    """For each document: set size, a fingerprint of the set, its signatures, and a sketch.
 
-    The first ``n_single`` signatures are single shingles, all those of one band
-    after those of another. The sketch holds the parity of the number of shingles that fall on each bit.
+    The sketch holds the parity of the number of shingles that fall on each bit.
     """
     def run(batches):
         for batch in batches:
-            sizes, prints, singles, signatures, sketches = [], [], [], [], []
-            for shingles in shingle_sets(batch.column(1)):
-                sizes.append(len(shingles))
-                prints.append([int(x) for x in (shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64))])
-                places = bands(len(shingles), similarity) if len(shingles) else ()
-                own = [band_signatures(shingles, band, similarity) for band in places]
-                singles.append(len(shingles) * sum(_largest(band, similarity) <= SINGLETON_LIMIT for band in places))
-                signatures.append(np.concatenate([*own, np.zeros(0, np.uint64)]))
-                parity = np.bincount((mix(shingles) >> np.uint64(53)).astype(np.int64), minlength=SKETCH_BITS) & 1
-                sketches.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
+            sizes, prints, signatures, sketches = [], [], [], []
+            for chunk in _chunks(shingle_sets(batch.column(1))):
+                filled = [shingles for shingles in chunk if len(shingles)]
+                signed = iter(min_hash_signatures(filled, similarity) if filled else ())
+                for shingles in chunk:
+                    mixed = mix(shingles)
+                    sizes.append(len(shingles))
+                    prints.append([int(x) for x in (shingles.sum(dtype=np.uint64), mixed.sum(dtype=np.uint64))])
+                    signatures.append(next(signed) if len(shingles) else np.zeros(0, np.uint64))
+                    parity = np.bincount((mixed >> np.uint64(53)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                    sketches.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
             both = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(singles, pa.int64()), _lists(signatures), _lists(sketches)],
-                ["doc_id", "n_shingles", "print1", "print2", "n_single", "signatures", "sketch"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(both[:, 0]), pa.array(both[:, 1]), _lists(signatures), _lists(sketches)],
+                ["doc_id", "n_shingles", "print1", "print2", "signatures", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, print1 long, print2 long, n_single long, signatures array<long>, sketch array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, print1 long, print2 long, signatures array<long>, sketch array<long>")
 
 
 def _lists(parts: list[np.ndarray]) -> pa.Array:
@@ -130,19 +130,8 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def sign_sets(sets: DataFrame, similarity: float) -> DataFrame:
-    """(node, signature) of ``sets``, of single shingles only the rarest of each set and band.
-
-    Similar sets share at least ``similarity`` of the shingles of either. So the
-    first shared one, in any order that is the same for all sets, is among so
-    many of the first in both that only the others could be shared without it.
-    """
-    each = sets.select(F.col("doc_id").alias("node"), "n_shingles", "n_single", F.posexplode("signatures").alias("place", "signature"))
-    single = stored(each.where("place < n_single").select("node", "signature", "n_shingles", F.expr("place div n_shingles").alias("band")), "single-shingles")
-    counts = single.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
-    order = Window.partitionBy("node", "band").orderBy(F.coalesce("n", F.lit(1)), "signature")
-    most = F.col("n_shingles") - F.ceil(similarity * F.col("n_shingles") - 1e-9) + 1
-    rare = single.join(counts, "signature", "left").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-    return each.where("place >= n_single").select("node", "signature").union(stored(rare.select("node", "signature"), "rarest-shingles"))
+    """(node, signature) of ``sets``, which :func:`describe_sets` made for ``similarity``."""
+    return sets.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
 
 
 def confirm_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -256,12 +245,16 @@ def nearest_candidates(members: DataFrame, similarity: float, last: int | None)
 
 def open_members(members: DataFrame, components: DataFrame, least: int = 2) -> DataFrame:
     """(signature, node, component) of the signatures that hold ``least`` sets or more in different components."""
-    labelled = stored(
-        members.join(components.withColumnRenamed("component", "known"), "node", "left")
-        .select("signature", "node", F.coalesce("known", "node").alias("component")), "labelled-members")
-    open_ = (labelled.groupBy("signature").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-             .where(f"n >= {least} and low < high"))
-    return stored(labelled.join(stored(open_.select("signature"), "open-signatures"), "signature"), "open-members")
+    labelled = (members.join(components.withColumnRenamed("component", "known"), "node", "left")
+                .select("signature", "node", F.coalesce("known", "node").alias("component")))
+    return stored(_spread(labelled, "signature").where(f"n >= {least}").drop("n"), "open-members")
+
+
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in more than one component, with the number ``n`` of all rows of that key."""
+    same = Window.partitionBy(key)
+    return (rows.withColumns({"n": F.count("*").over(same), "low": F.min("component").over(same), "high": F.max("component").over(same)})
+            .where("low < high").drop("low", "high"))
 
 
 def shingles_of(members: DataFrame, docs: DataFrame) -> DataFrame:
@@ -282,11 +275,9 @@ def partner_sizes(members: DataFrame, sets: DataFrame, similarity: float) -> Dat
     members of more than one component hold, so fewer members mean lower reaches.
     """
     sets = sets.join(members.select("node", "component").distinct(), "node")
-    each = sets.select("node", "component", F.explode("shingles").alias("shingle"))
-    spread = each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    shared = each.join(spread, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("shared"))
-    sizes = sets.groupBy("node").agg(F.min(F.size("shingles")).alias("size"))
-    return stored(sizes.join(shared, "node").select("node", "size", (F.col("shared") * (1 + 1 / similarity) - F.col("size") + 1e-6).alias("reach")), "partner-sizes")
+    each = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = _spread(each, "shingle").groupBy("node").agg(F.min("size").alias("size"), F.count("*").alias("shared"))
+    return stored(shared.select("node", "size", (F.col("shared") * (1 + 1 / similarity) - F.col("size") + 1e-6).alias("reach")), "partner-sizes")
 
 
 def possible_members(members: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -294,22 +285,23 @@ def possible_members(members: DataFrame, sizes: DataFrame) -> DataFrame:
 
     Each must reach the smallest set of its signature. Those of the signature's
     commonest component must also reach one of the others, and be reached.
-    Signatures with the same members left are looked at once.
     """
-    sized = members.join(sizes, "node")
-    smallest = sized.groupBy("signature").agg(F.min("size").alias("smallest"))
-    near = stored(sized.join(smallest, "signature").where("reach >= smallest").drop("smallest"), "reaching-members")
-    parts = near.groupBy("signature", "component").agg(F.count("*").alias("n"), F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
-    most = parts.groupBy("signature").agg(F.max(F.struct("n", "component"))["component"].alias("commonest"))
-    others = (parts.join(most, "signature").where("component <> commonest")
-              .groupBy("signature", "commonest").agg(F.min("smallest").alias("smallest"), F.max("furthest").alias("furthest")))
-    left = stored(near.join(others, "signature").where("component <> commonest or (size <= furthest and reach >= smallest)")
-                  .select("signature", "node", "component", "size", "reach"), "possible-members")
-    open_ = (left.groupBy("signature")
-             .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-                  F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("all"))
-             .where("low < high").groupBy("n", "all").agg(F.min("signature").alias("signature")))
-    return stored(left.join(open_.select("signature"), "signature"), "possible-members")
+    same = Window.partitionBy("signature")
+    near = (members.select("signature", "node", "component").join(sizes, "node")
+            .withColumn("least", F.min("size").over(same)).where("reach >= least")
+            .withColumn("n", F.count("*").over(Window.partitionBy("signature", "component")))
+            .withColumn("commonest", F.max(F.struct("n", "component")).over(same)["component"]))
+    other = lambda name: F.when(F.col("component") != F.col("commonest"), F.col(name))
+    left = (near.withColumns({"smallest": F.min(other("size")).over(same), "furthest": F.max(other("reach")).over(same)})
+            .where("component <> commonest or (size <= furthest and reach >= smallest)"))
+    return _spread(left.select("signature", "node", "component", "size", "least"), "signature").drop("n")
+
+
+def merge_same_groups(members: DataFrame) -> DataFrame:
+    """(signature, node, component) of ``members``, with one signature in place of all those that have the same members."""
+    same = Window.partitionBy("signature")
+    group = F.xxhash64(F.count("*").over(same), F.bit_xor(F.xxhash64("node")).over(same))
+    return members.select(group.alias("signature"), "node", "component").distinct()
 
 
 def rarest_shared(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -319,23 +311,13 @@ def rarest_shared(members: DataFrame, sets: DataFrame, similarity: float) -> Dat
     them is among the first few of both, in an order that is the same for all.
     This takes the place of the many signatures that similar sets have in common.
     """
-    least = members.groupBy("signature").agg(F.min("size").alias("least"))
-    nodes = members.join(least, "signature").groupBy("node", "component").agg(F.min("size").alias("size"), F.min("least").alias("least"))
-    each = stored(sets.join(nodes, "node").select("node", "component", F.explode("shingles").alias("shingle")), "open-shingles")
-    spread = (each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-              .where("low < high").select("shingle", "n"))
+    nodes = members.groupBy("node", "component").agg(F.min("size").alias("size"), F.min("least").alias("least"))
+    needed = F.ceil((F.col("size") + F.col("least")) * similarity / (1 + similarity) - 1e-9)
+    each = sets.join(nodes, "node").select("node", "component", needed.alias("needed"), F.explode("shingles").alias("shingle"))
     # Counted from the commonest: a similar set shares this many at least, so the rarest one has as many from it on.
     order = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("shingle"))
-    needed = F.ceil((F.col("size") + F.col("least")) * similarity / (1 + similarity) - 1e-9)
-    return (each.join(spread, "shingle").withColumn("place", F.row_number().over(order)).join(nodes.drop("component"), "node")
-            .where(F.col("place") >= needed).select(F.col("shingle").alias("signature"), "node", "component").distinct())
-
-
-def furthest_candidates(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of each member with the one of its signature that reaches furthest, if their components differ."""
-    hubs = members.groupBy("signature").agg(F.max(F.struct("reach", "node", "component")).alias("most"))
-    star = members.join(hubs, "signature").where("component <> most.component").select("node", F.col("most.node").alias("hub")).distinct()
-    return possible_stars(star, sketches, similarity).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return (_spread(each, "shingle").withColumn("place", F.row_number().over(order)).where("place >= needed")
+            .select(F.col("shingle").alias("signature"), "node", "component").distinct())
 
 
 #: Possible partners that each set tries before all the others.
@@ -357,10 +339,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
     classes = stored(usable.groupBy(*prints).agg(F.min("doc_id").alias("node")), "distinct-sets")
     copies = stored(usable.select("doc_id", *prints).join(classes, prints).where("doc_id <> node").select("doc_id"), "copies")
     signed = sign_sets(usable.join(copies, "doc_id", "left_anti"), similarity)
-    hubs = stored(signed.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
-                  .where("hub < other").drop("other"), "shared-signatures")
-    members = stored(signed.join(hubs, "signature"), "signature-members")
-    nodes = stored(members.select(F.col("node").alias("doc_id")).distinct(), "candidates")
+    same = Window.partitionBy("signature")
+    members = stored(signed.withColumns({"hub": F.min("node").over(same), "other": F.max("node").over(same)})
+                     .where("hub < other").select("signature", "node", "hub"), "signature-members")
+    nodes = members.select(F.col("node").alias("doc_id")).distinct()
     sketches = stored(usable.select("doc_id", "n_shingles", "sketch").join(nodes, "doc_id", "left_semi").withColumnRenamed("doc_id", "node"), "sketches")
 
     star = members.where("node <> hub").select("node", "hub").distinct()
@@ -371,24 +353,20 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
     # Of two sets under a signature, one is the hub that the other was compared with.
     open_ = open_members(members, components, least=3)
     whole = stored(shingles_of(open_, docs), "open-sets")
-    for last in (0, NEAREST + 1, None):
+    for last in (NEAREST + 1, None):
         sizes = partner_sizes(open_, whole, similarity)
-        possible = possible_members(open_, sizes)
+        possible = stored(possible_members(open_, sizes), "possible-members")
         if possible.isEmpty():
             break
-        if last == 0:
-            pairs = furthest_candidates(possible, sketches, similarity)
-        else:
-            groups = possible_members(rarest_shared(possible, whole, similarity), sizes)
-            pairs = nearest_candidates(deal_blocks(groups).join(sketches, "node"), similarity, last)
-        pairs = stored(pairs, "candidate-pairs")
+        groups = stored(merge_same_groups(possible_members(rarest_shared(possible, whole, similarity), sizes)), "candidate-groups")
+        pairs = stored(nearest_candidates(deal_blocks(groups).join(sketches, "node"), similarity, last), "candidate-pairs")
         more = stored(confirm_links(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"), docs, similarity), "links")
-        tried = tried.union(pairs.select("a", "b"))
         if not more.isEmpty():
             links = links.union(more)
             components = stored(connected_components(links), "components")
-        if last and pairs.where(F.col("rank") >= NEAREST).isEmpty():
+        if pairs.where(F.col("rank") >= NEAREST).isEmpty():
             break
+        tried = tried.union(pairs.select("a", "b"))
         open_ = open_members(possible, components)
 
     named = stored(classes.join(components, "node", "left")

@@ -80,6 +80,18 @@ def test_families_linked_only_by_their_templates(spark):
     assert components_of(shingle_join.near_duplicates(frame)) == want
 
 
+def test_texts_with_a_common_passage_hardly_share_signatures(spark):
+    """Made-up texts of 60 words, a quarter of which is the same in all; two are near copies of others."""
+    rng = random.Random(8)
+    common = [f"common{i}" for i in range(15)]
+    texts = {i: " ".join(common + [f"w{rng.randrange(10**6)}" for _ in range(45)]) for i in range(200)}
+    texts |= {200 + i: texts[i] + " end" for i in range(2)}
+    sets = shingle_join.describe_sets(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 0.75)
+    groups = shingle_join.sign_sets(sets, 0.75).groupBy("signature").agg(F.collect_set("node").alias("nodes")).where("size(nodes) > 1")
+    found = {node for r in groups.collect() for node in r.nodes}
+    assert {0, 1, 200, 201} <= found and len(found) < 30
+
+
 def test_common_passage_makes_no_large_group(spark, monkeypatch):
     """Made-up texts with one passage in common: short ones aren't signed by it, longer ones aren't compared for it."""
     monkeypatch.setattr(shingle_join, "BLOCK_SETS", 10)
