@@ -130,8 +130,8 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def sign_sets(sets: DataFrame, similarity: float) -> DataFrame:
-    """(node, signature) of ``sets``, which :func:`describe_sets` made for ``similarity``."""
-    return sets.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
+    """(node, size, signature) of ``sets``, which :func:`describe_sets` made for ``similarity``."""
+    return sets.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), F.explode("signatures").alias("signature"))
 
 
 def confirm_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -243,11 +243,20 @@ def nearest_candidates(members: DataFrame, similarity: float, last: int | None)
     return members.groupBy("signature", "block", "seek_block").applyInArrow(run, "a long, b long, rank long").groupBy("a", "b").agg(F.max("rank").alias("rank"))
 
 
-def open_members(members: DataFrame, components: DataFrame, least: int = 2) -> DataFrame:
-    """(signature, node, component) of the signatures that hold ``least`` sets or more in different components."""
-    labelled = (members.join(components.withColumnRenamed("component", "known"), "node", "left")
-                .select("signature", "node", F.coalesce("known", "node").alias("component")))
-    return stored(_spread(labelled, "signature").where(f"n >= {least}").drop("n"), "open-members")
+def open_members(members: DataFrame, components: DataFrame) -> DataFrame:
+    """(node, component, size, least): the sets that share a signature with one of another component.
+
+    ``least`` is the size of the smallest set under these signatures. Of two sets
+    alone under a signature, one is the hub that the other was compared with.
+    """
+    labelled = label(members, components).withColumn("least", F.min("size").over(Window.partitionBy("signature")))
+    return _spread(labelled, "signature").where("n > 2").groupBy("node", "component").agg(F.min("size").alias("size"), F.min("least").alias("least"))
+
+
+def label(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """``nodes`` with their component, which is the node itself if ``components`` has none."""
+    known = components.withColumnRenamed("component", "known")
+    return nodes.join(known, "node", "left").withColumn("component", F.coalesce("known", "node")).drop("known")
 
 
 def _spread(rows: DataFrame, key: str) -> DataFrame:
@@ -264,37 +273,36 @@ def shingles_of(members: DataFrame, docs: DataFrame) -> DataFrame:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
                 yield pa.RecordBatch.from_arrays([part.column(0), _lists(list(shingle_sets(part.column(1))))], ["node", "shingles"])
 
-    nodes = stored(members.select(F.col("node").alias("doc_id")).distinct(), "open-nodes")
+    nodes = members.select(F.col("node").alias("doc_id"))
     return docs.where("text is not null").join(nodes, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(run, "node long, shingles array<long>")
 
 
-def partner_sizes(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """(node, size, reach): the size of each set of ``members``, and that of the largest one outside its component that can be similar.
+def reaching_members(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The ``members`` that can be similar to one of another component, with ``reach``, the size of the largest such set.
 
     Two sets of different components have only such shingles in common as
     members of more than one component hold, so fewer members mean lower reaches.
     """
-    sets = sets.join(members.select("node", "component").distinct(), "node")
-    each = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = _spread(each, "shingle").groupBy("node").agg(F.min("size").alias("size"), F.count("*").alias("shared"))
-    return stored(shared.select("node", "size", (F.col("shared") * (1 + 1 / similarity) - F.col("size") + 1e-6).alias("reach")), "partner-sizes")
+    each = sets.join(members, "node").select("node", "component", F.explode("shingles").alias("shingle"))
+    shared = _spread(each, "shingle").groupBy("node").agg(F.count("*").alias("shared"))
+    reach = F.col("shared") * (1 + 1 / similarity) - F.col("size") + 1e-6
+    return members.join(shared, "node").withColumn("reach", reach).drop("shared").where("reach >= least")
 
 
-def possible_members(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The open ``members`` that can be similar to one of another component, by ``sizes`` (node, size, reach).
+def possible_members(members: DataFrame) -> DataFrame:
+    """The ``members`` (signature, node, component, size, reach) that can be similar to one of another component under their signature.
 
     Each must reach the smallest set of its signature. Those of the signature's
     commonest component must also reach one of the others, and be reached.
     """
     same = Window.partitionBy("signature")
-    near = (members.select("signature", "node", "component").join(sizes, "node")
-            .withColumn("least", F.min("size").over(same)).where("reach >= least")
+    near = (members.withColumn("least", F.min("size").over(same)).where("reach >= least")
             .withColumn("n", F.count("*").over(Window.partitionBy("signature", "component")))
             .withColumn("commonest", F.max(F.struct("n", "component")).over(same)["component"]))
     other = lambda name: F.when(F.col("component") != F.col("commonest"), F.col(name))
     left = (near.withColumns({"smallest": F.min(other("size")).over(same), "furthest": F.max(other("reach")).over(same)})
             .where("component <> commonest or (size <= furthest and reach >= smallest)"))
-    return _spread(left.select("signature", "node", "component", "size", "least"), "signature").drop("n")
+    return _spread(left.select("signature", "node", "component"), "signature").drop("n")
 
 
 def merge_same_groups(members: DataFrame) -> DataFrame:
@@ -305,19 +313,18 @@ def merge_same_groups(members: DataFrame) -> DataFrame:
 
 
 def rarest_shared(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """(signature, node, component): ``members`` signed anew, by the rarest shingles that they share with other components.
+    """(signature, node, component, size, reach): ``members`` signed anew, by the rarest shingles that they share with other components.
 
     A set has so many shingles in common with any similar one that the rarest of
     them is among the first few of both, in an order that is the same for all.
     This takes the place of the many signatures that similar sets have in common.
     """
-    nodes = members.groupBy("node", "component").agg(F.min("size").alias("size"), F.min("least").alias("least"))
     needed = F.ceil((F.col("size") + F.col("least")) * similarity / (1 + similarity) - 1e-9)
-    each = sets.join(nodes, "node").select("node", "component", needed.alias("needed"), F.explode("shingles").alias("shingle"))
+    each = sets.join(members, "node").select("node", "component", "size", "reach", needed.alias("needed"), F.explode("shingles").alias("shingle"))
     # Counted from the commonest: a similar set shares this many at least, so the rarest one has as many from it on.
     order = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("shingle"))
     return (_spread(each, "shingle").withColumn("place", F.row_number().over(order)).where("place >= needed")
-            .select(F.col("shingle").alias("signature"), "node", "component").distinct())
+            .select(F.col("shingle").alias("signature"), "node", "component", "size", "reach").distinct())
 
 
 #: Possible partners that each set tries before all the others.
@@ -341,7 +348,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
     signed = sign_sets(usable.join(copies, "doc_id", "left_anti"), similarity)
     same = Window.partitionBy("signature")
     members = stored(signed.withColumns({"hub": F.min("node").over(same), "other": F.max("node").over(same)})
-                     .where("hub < other").select("signature", "node", "hub"), "signature-members")
+                     .where("hub < other").select("signature", "node", "size", "hub"), "signature-members")
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     sketches = stored(usable.select("doc_id", "n_shingles", "sketch").join(nodes, "doc_id", "left_semi").withColumnRenamed("doc_id", "node"), "sketches")
 
@@ -350,15 +357,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
     links = stored(confirm_links(stars, docs, similarity), "links")
     components = stored(connected_components(links), "components")
     tried = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    # Of two sets under a signature, one is the hub that the other was compared with.
-    open_ = open_members(members, components, least=3)
+    open_ = stored(open_members(members, components), "open-members")
     whole = stored(shingles_of(open_, docs), "open-sets")
     for last in (NEAREST + 1, None):
-        sizes = partner_sizes(open_, whole, similarity)
-        possible = stored(possible_members(open_, sizes), "possible-members")
-        if possible.isEmpty():
+        reaching = stored(reaching_members(open_, whole, similarity), "reaching-members")
+        groups = stored(merge_same_groups(possible_members(rarest_shared(reaching, whole, similarity))), "candidate-groups")
+        if groups.isEmpty():
             break
-        groups = stored(merge_same_groups(possible_members(rarest_shared(possible, whole, similarity), sizes)), "candidate-groups")
         pairs = stored(nearest_candidates(deal_blocks(groups).join(sketches, "node"), similarity, last), "candidate-pairs")
         more = stored(confirm_links(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"), docs, similarity), "links")
         if not more.isEmpty():
@@ -367,7 +372,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "do
         if pairs.where(F.col("rank") >= NEAREST).isEmpty():
             break
         tried = tried.union(pairs.select("a", "b"))
-        open_ = open_members(possible, components)
+        open_ = label(reaching.drop("component", "reach"), components)
 
     named = stored(classes.join(components, "node", "left")
                    .select(*prints, F.coalesce("component", "node").alias("component")), "named-sets")
